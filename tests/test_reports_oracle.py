@@ -3,7 +3,7 @@ regular tables and on the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from bandwise.plans import gaps, workforce
+from bandwise.plans import bands, gaps, grading, sectors, trends, workforce
 from tests.oracle import assert_matches
 
 CASES = [
@@ -18,6 +18,36 @@ CASES = [
     (gaps.run_top_hire_gap_per_sector, gaps.TOP_HIRE_GAP_PER_SECTOR_SQL),
     (gaps.run_downgrade_risk, gaps.DOWNGRADE_RISK_SQL),
     (gaps.run_downgrade_risk_history, gaps.DOWNGRADE_RISK_HISTORY_SQL),
+    (bands.run_company_bands, bands.COMPANY_BANDS_SQL),
+    (bands.run_band_distribution, bands.BAND_DISTRIBUTION_SQL),
+    (bands.run_band_distribution_history, bands.BAND_DISTRIBUTION_HISTORY_SQL),
+    (bands.run_compliance_summary, bands.COMPLIANCE_SUMMARY_SQL),
+    (bands.run_sector_band_matrix, bands.SECTOR_BAND_MATRIX_SQL),
+    (bands.run_share_histogram, bands.SHARE_HISTOGRAM_SQL),
+    (grading.run_classify_band, grading.CLASSIFY_BAND_SQL),
+    (grading.run_band_consistency, grading.BAND_CONSISTENCY_SQL),
+    (grading.run_policy_change_impact, grading.POLICY_CHANGE_IMPACT_SQL),
+    (sectors.run_sector_benchmark, sectors.SECTOR_BENCHMARK_SQL),
+    (sectors.run_noncompliance_by_sector, sectors.NONCOMPLIANCE_BY_SECTOR_SQL),
+    (sectors.run_sector_compliance_rate, sectors.SECTOR_COMPLIANCE_RATE_SQL),
+    (sectors.run_sector_compliance_by_month, sectors.SECTOR_COMPLIANCE_BY_MONTH_SQL),
+    (sectors.run_compliance_by_size, sectors.COMPLIANCE_BY_SIZE_SQL),
+    (sectors.run_compliance_by_city, sectors.COMPLIANCE_BY_CITY_SQL),
+    (sectors.run_sector_monthly_trend, sectors.SECTOR_MONTHLY_TREND_SQL),
+    (sectors.run_sector_median_share, sectors.SECTOR_MEDIAN_SHARE_SQL),
+    (trends.run_monthly_trend, trends.MONTHLY_TREND_SQL),
+    (trends.run_month_over_month, trends.MONTH_OVER_MONTH_SQL),
+    (trends.run_band_movement, trends.BAND_MOVEMENT_SQL),
+    (trends.run_band_transition_matrix, trends.BAND_TRANSITION_MATRIX_SQL),
+    (trends.run_best_worst_month, trends.BEST_WORST_MONTH_SQL),
+    (trends.run_current_company_status, trends.CURRENT_COMPANY_STATUS_SQL),
+    (trends.run_band_tenure, trends.BAND_TENURE_SQL),
+    (trends.run_noncompliant_streaks, trends.NONCOMPLIANT_STREAKS_SQL),
+    (trends.run_rolling_share_12m, trends.ROLLING_SHARE_12M_SQL),
+    (trends.run_year_over_year_change, trends.YEAR_OVER_YEAR_CHANGE_SQL),
+    (trends.run_national_net_hires, trends.NATIONAL_NET_HIRES_SQL),
+    (trends.run_company_entries_exits, trends.COMPANY_ENTRIES_EXITS_SQL),
+    (trends.run_share_trend_slope, trends.SHARE_TREND_SLOPE_SQL),
 ]
 
 
