@@ -62,18 +62,25 @@ def rule_band(national="national_headcount", total="total_headcount", yellow_bp=
     """Band of the exact ratio ``national / total`` under the given thresholds.
 
     ``r >= t`` is tested as ``BP * national >= t * total``, so no ratio is ever
-    rounded.  NULL when a count is NULL or the total is not positive.
+    rounded.  NULL when a count or a threshold is NULL or the total is not
+    positive.
     """
     national, total = _col(national), _col(total)
     scaled = national * BP
 
-    def at_least(bound):
-        bound = bound if isinstance(bound, Column) else (F.col(bound) if isinstance(bound, str) else F.lit(bound))
-        return scaled >= bound * total
-
-    return (F.when(national.isNull() | total.isNull() | (total <= 0), F.lit(None).cast("string"))
-            .when(at_least(platinum_bp), F.lit("Platinum"))
-            .when(at_least(high_green_bp), F.lit("High Green"))
-            .when(at_least(green_bp), F.lit("Green"))
-            .when(at_least(yellow_bp), F.lit("Yellow"))
+    def as_column(bound):
+        if isinstance(bound, Column):
+            return bound
+        return F.col(bound) if isinstance(bound, str) else F.lit(bound)
+
+    bounds = [as_column(b) for b in (platinum_bp, high_green_bp, green_bp, yellow_bp)]
+    undefined = national.isNull() | total.isNull() | (total <= 0)
+    for bound in bounds:
+        undefined = undefined | bound.isNull()
+    platinum, high_green, green, yellow = (scaled >= b * total for b in bounds)
+    return (F.when(undefined, F.lit(None).cast("string"))
+            .when(platinum, F.lit("Platinum"))
+            .when(high_green, F.lit("High Green"))
+            .when(green, F.lit("Green"))
+            .when(yellow, F.lit("Yellow"))
             .otherwise(F.lit("Red")))
