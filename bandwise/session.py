@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "bandwise",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution and skew handling on and no web UI."""
+    """A session with adaptive execution, skew-join handling and the RocksDB
+    streaming state store on, and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,7 +25,9 @@ def build_session(master: str | None = None, app_name: str = "bandwise",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

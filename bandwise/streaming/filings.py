@@ -232,9 +232,11 @@ def start_current_filings(stream: DataFrame, out: StreamTables, derived: Derived
 
 def intake_updates(stream: DataFrame) -> DataFrame:
     """Deliveries per filing (repeats of a filing_id are identical copies, so
-    the filing fixes its day, channel and company)."""
-    return (stream.groupBy(F.to_date("filed_at").alias("filed_date"), "channel", "filing_id",
-                           "company_id")
+    the filing fixes its day, channel and company), with the filing month
+    that partitions the intake tables."""
+    day = F.to_date("filed_at")
+    return (stream.groupBy(F.trunc(day, "month").alias("filed_month"), day.alias("filed_date"),
+                           "channel", "filing_id", "company_id")
             .agg(F.count("*").alias("deliveries")))
 
 
@@ -242,15 +244,16 @@ def _intake_sink(out: StreamTables):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.checkpoint()
-        days = [r[0] for r in batch.select("filed_date").distinct().collect()]
-        if days:
+        # Touched filing months: one value per calendar month.
+        months = [r[0] for r in batch.select("filed_month").distinct().collect()]
+        if months:
             upsert_partitions(batch, out.intake_detail, ["filed_date", "channel", "filing_id",
-                                                         "company_id"], "filed_date", days)
-            detail = spark.read.parquet(out.intake_detail).where(F.col("filed_date").isin(days))
-            summary = detail.groupBy("filed_date", "channel").agg(
+                                                         "company_id"], "filed_month", months)
+            detail = spark.read.parquet(out.intake_detail).where(F.col("filed_month").isin(months))
+            summary = detail.groupBy("filed_month", "filed_date", "channel").agg(
                 F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
                 F.count_distinct("company_id").alias("companies"))
-            overwrite_partitions(summary, out.intake, "filed_date")
+            overwrite_partitions(summary, out.intake, "filed_month")
     return sink
 
 
