@@ -42,7 +42,8 @@ def merge_filings_into_snapshots(t: Tables, out: str) -> DataFrame:
     """
     write_table(filing_rejections(t), f"{out}/quarantine")
     merged = current_rows(t.snapshots, t.filings).select(*MERGED_COLUMNS)
-    return write_table(merged, f"{out}/snapshots", partition_by="snapshot_month")
+    return write_table(merged, f"{out}/snapshots", partition_by="snapshot_month",
+                       cluster_by=("company_id",))
 
 
 def current_compliance_summary(t: Tables) -> DataFrame:

@@ -64,7 +64,8 @@ def load_graded_snapshots(t: Tables, out: str) -> DataFrame:
     A rerun on the same input writes the same table.  Returns the graded table.
     """
     rows = grading_reasons(t, t.snapshots)
-    graded = write_table(graded_rows(rows), f"{out}/graded", partition_by="snapshot_month")
+    graded = write_table(graded_rows(rows), f"{out}/graded", partition_by="snapshot_month",
+                         cluster_by=("company_id",))
     quarantine = write_table(quarantined_rows(rows), f"{out}/quarantine")
     spark = t.spark
     report = spark.createDataFrame(

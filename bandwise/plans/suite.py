@@ -43,16 +43,30 @@ def compliance_reports(t: Tables, month=DEFAULT_MONTH, prev=DEFAULT_PREV, start=
     }
 
 
-def report_suite(t: Tables, out: str, **months) -> DataFrame:
-    """Writes every report to ``out/<name>`` and returns (report, path, num_rows)."""
+def report_suite(t: Tables, out: str, parallelism: int = 4, **months) -> DataFrame:
+    """Writes every report to ``out/<name>`` and returns (report, path, num_rows).
+
+    The reports are independent jobs, so up to ``parallelism`` of them are
+    submitted at once from separate threads; Spark schedules their tasks side
+    by side instead of leaving cores idle at the tail of each small job.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = t.spark
-    written = []
-    for name, report in compliance_reports(t, **months).items():
+    reports = compliance_reports(t, **months)
+
+    def write(item):
+        name, report = item
         path = f"{out}/{name}"
         report.write.mode("overwrite").parquet(path)
-        written.append(spark.read.parquet(path).agg(F.count("*").alias("num_rows"))
-                       .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "num_rows"))
-    return reduce(DataFrame.unionByName, written)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(write, reports.items()))
+    counts = [spark.read.parquet(path).agg(F.count("*").alias("num_rows"))
+              .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "num_rows")
+              for name, path in written]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_report_suite(spark: SparkSession, path: str) -> DataFrame:

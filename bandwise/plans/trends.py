@@ -38,14 +38,29 @@ def monthly_trend(t: Tables, start=None, end=None) -> DataFrame:
 
 def month_over_month(t: Tables, start=None, end=None) -> DataFrame:
     """Per company row: share, change from the company's previous row (which
-    may be months earlier) and stored band."""
+    may be months earlier) and stored band.
+
+    A company's rows are ordered by month, then share (NULL first), then band
+    (NULL first).  The previous row of a month's first row is the last row of
+    the company's previous month, whose share is that month's greatest share
+    (NULL when it has none).  So the ordering window only spans one
+    company-month, and the per-company window sees one row per month: no task
+    ever holds all rows of a company.
+    """
     rows = attach_companies(in_span(t.snapshots, start, end), t.companies, ("company_name",))
     rows = rows.withColumn("share_bp", share_bp())
-    order = Window.partitionBy("company_id").orderBy(
-        "snapshot_month", F.asc_nulls_first("share_bp"), F.asc_nulls_first("band"))
+    key = ["company_id", "snapshot_month"]
+    within = Window.partitionBy(*key).orderBy(F.asc_nulls_first("share_bp"), F.asc_nulls_first("band"))
+    rows = (rows.withColumn("prev_in_month", F.lag("share_bp").over(within))
+            .withColumn("pos", F.row_number().over(within)))
+    months = rows.groupBy(*key).agg(F.max("share_bp").alias("last_bp"))
+    months = months.select(*key, F.lag("last_bp").over(
+        Window.partitionBy("company_id").orderBy("snapshot_month")).alias("prev_month_bp"))
+    rows = rows.join(months, key)
+    prev = F.when(F.col("pos") == 1, F.col("prev_month_bp")).otherwise(F.col("prev_in_month"))
     return rows.select(
         "company_id", "company_name", "snapshot_month", bp_pct("share_bp").alias("national_pct"),
-        change_pp("share_bp", F.lag("share_bp").over(order)).alias("change_pp"), "band")
+        change_pp("share_bp", prev).alias("change_pp"), "band")
 
 
 def _period_pairs(t: Tables, start, month, company_cols=(), sector_cols=()) -> DataFrame:

@@ -10,10 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def clustered(df: DataFrame, partition_by: str, cluster_by=()) -> DataFrame:
+    """``df`` range-partitioned by the table partition column and then
+    ``cluster_by``, so each task writes a contiguous run of partitions (few
+    files per partition) while a large partition still spreads over several
+    tasks by the secondary columns."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, partition_by, *cluster_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None,
+                cluster_by=()) -> DataFrame:
     """Writes ``df`` to ``path`` (replacing an earlier build there) and returns
-    the stored table with the columns in their original order."""
-    writer = df.write.mode("overwrite")
+    the stored table with the columns in their original order.  A partitioned
+    table is written clustered by its partition column and ``cluster_by``."""
+    writer = (clustered(df, partition_by, cluster_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

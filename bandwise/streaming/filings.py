@@ -38,6 +38,7 @@ from bandwise.operators.enrich import company_sectors
 from bandwise.operators.filings import FILED, KEY
 from bandwise.schema import FILINGS
 from bandwise.session import fresh_dir, shared_dir
+from bandwise.sources.sinks import clustered
 from bandwise.sources.tables import TABLE_FILES, read_table
 
 CURRENT_COLUMNS = [*KEY, "filing_id", "total_headcount", "national_headcount", "band", "filed_at",
@@ -73,7 +74,7 @@ def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replaces the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
