@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bandwise.functions import sqltext as q
 from bandwise.functions.bands import COMPLIANT_BANDS, rule_band
+from bandwise.functions.exact import ratio_pct
 from bandwise.functions.validity import is_valid_counts, rejection_reason
 from bandwise.operators.enrich import attach_company_sectors
 from bandwise.operators.filings import (FILED, KEY, current_rows, distinct_filings,
@@ -125,6 +126,27 @@ def approx_frequent_filers(t: Tables, phi: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_rows").cast("decimal(38,0)") > bound)
 
 
+def filing_channel_quality(t: Tables) -> DataFrame:
+    """Per filing month and channel: distinct filings, those failing a
+    validity rule and their percent, and repeated deliveries, to see which
+    intake path brings bad data."""
+    month = F.trunc(F.to_date("filed_at"), "month").alias("filed_month")
+    per_channel = (t.filings.groupBy(month, "channel").agg(F.count("*").alias("deliveries"))
+                   .join(distinct_filings(t.filings)
+                         .groupBy(F.trunc(F.to_date("filed_at"), "month").alias("filed_month"), "channel")
+                         .agg(F.count("*").alias("filings"),
+                              F.count_if(rejection_reason().isNotNull()).alias("rejected_filings")),
+                         ["filed_month", "channel"]))
+    return per_channel.select(
+        "filed_month", "channel", "filings", "rejected_filings",
+        ratio_pct("rejected_filings", "filings").alias("rejected_pct"),
+        (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"))
+
+
+def run_filing_channel_quality(spark: SparkSession, path: str) -> DataFrame:
+    return filing_channel_quality(read_tables(spark, path))
+
+
 def run_filing_rejections(spark: SparkSession, path: str) -> DataFrame:
     return filing_rejections(read_tables(spark, path))
 
@@ -253,3 +275,16 @@ WHERE company_id IS NOT NULL
 GROUP BY company_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM headcount_filings)
 """
+
+FILING_CHANNEL_QUALITY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM headcount_filings),
+f AS (SELECT CAST(date_trunc('month', filed_at) AS DATE) AS filed_month, channel, count(*) AS filings,
+             count(*) FILTER (WHERE NOT {_VALID}) AS rejected_filings
+      FROM d GROUP BY 1, 2),
+r AS (SELECT CAST(date_trunc('month', filed_at) AS DATE) AS filed_month, channel, count(*) AS deliveries
+      FROM headcount_filings GROUP BY 1, 2)
+SELECT f.filed_month, f.channel, f.filings, f.rejected_filings,
+       {q.ratio_pct('f.rejected_filings', 'f.filings')} AS rejected_pct,
+       r.deliveries - f.filings AS repeated_deliveries
+FROM f JOIN r USING (filed_month, channel)
+"""

@@ -83,6 +83,28 @@ def parse_filing_uploads(t: Tables, out: str | None = None) -> DataFrame:
     return write_table(parsed, f"{out}/parsed")
 
 
+REASONS = ["field_count", "bad_company_id", "bad_month", "bad_count", "nonpositive_total",
+           "national_out_of_range"]
+
+
+def upload_file_summary(t: Tables) -> DataFrame:
+    """Per uploaded file: its lines, the blank and header lines skipped, the
+    rows parsed and the lines quarantined, with a count per quarantine reason,
+    so senders of malformed files can be followed up."""
+    lines = classified_lines(t.uploads)
+    blank = F.col("skip") & (F.col("text") == "")
+    return lines.groupBy("file_name").agg(
+        F.min("uploaded_at").alias("uploaded_at"), F.count("*").alias("lines"),
+        F.count_if(blank).alias("blank_lines"), F.count_if(F.col("skip") & ~blank).alias("header_lines"),
+        F.count_if(~F.col("skip") & F.col("reason").isNull()).alias("parsed_rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+
+
+def run_upload_file_summary(spark: SparkSession, path: str) -> DataFrame:
+    return upload_file_summary(read_tables(spark, path))
+
+
 def run_parse_filing_uploads(spark: SparkSession, path: str) -> DataFrame:
     return parse_filing_uploads(read_tables(spark, path), fresh_dir(spark, "uploads"))
 
@@ -110,3 +132,42 @@ WHERE n = 5 AND regexp_full_match(v[1], '-?[0-9]+') AND regexp_full_match(v[3],
   AND TRY_CAST(v[3] AS BIGINT) > 0 AND TRY_CAST(v[4] AS BIGINT) >= 0
   AND TRY_CAST(v[4] AS BIGINT) <= TRY_CAST(v[3] AS BIGINT)
 """
+
+UPLOAD_FILE_SUMMARY_SQL = r"""
+WITH l AS (
+  SELECT file_name, uploaded_at,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS text
+  FROM filing_uploads),
+p AS (SELECT *, string_split(text, ',') AS parts FROM l),
+f AS (
+  SELECT *, len(parts) AS n, text = '' AS blank,
+         text <> '' AND lower(trim(parts[1], ' ')) = 'company_id' AS header,
+         [CASE WHEN length(trim(x, ' ')) >= 2 AND starts_with(trim(x, ' '), '"') AND ends_with(trim(x, ' '), '"')
+               THEN substr(trim(x, ' '), 2, length(trim(x, ' ')) - 2) ELSE trim(x, ' ') END
+          FOR x IN parts] AS v
+  FROM p),
+c AS (
+  SELECT *,
+    CASE WHEN blank OR header THEN NULL
+         WHEN n <> 5 THEN 'field_count'
+         WHEN NOT regexp_full_match(v[1], '-?[0-9]+') OR TRY_CAST(v[1] AS BIGINT) IS NULL THEN 'bad_company_id'
+         WHEN NOT regexp_full_match(v[2], '[0-9]{4}-(0[1-9]|1[0-2])-01') THEN 'bad_month'
+         WHEN NOT regexp_full_match(v[3], '-?[0-9]+') OR NOT regexp_full_match(v[4], '-?[0-9]+')
+              OR TRY_CAST(v[3] AS BIGINT) IS NULL OR TRY_CAST(v[4] AS BIGINT) IS NULL THEN 'bad_count'
+         WHEN TRY_CAST(v[3] AS BIGINT) <= 0 THEN 'nonpositive_total'
+         WHEN TRY_CAST(v[4] AS BIGINT) < 0 OR TRY_CAST(v[4] AS BIGINT) > TRY_CAST(v[3] AS BIGINT)
+              THEN 'national_out_of_range'
+    END AS reason
+  FROM f)
+SELECT file_name, min(uploaded_at) AS uploaded_at, count(*) AS lines,
+       count(*) FILTER (WHERE blank) AS blank_lines, count(*) FILTER (WHERE header) AS header_lines,
+       count(*) FILTER (WHERE NOT blank AND NOT header AND reason IS NULL) AS parsed_rows,
+       count(reason) AS quarantined_lines,
+       count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+       count(*) FILTER (WHERE reason = 'bad_company_id') AS bad_company_id,
+       count(*) FILTER (WHERE reason = 'bad_month') AS bad_month,
+       count(*) FILTER (WHERE reason = 'bad_count') AS bad_count,
+       count(*) FILTER (WHERE reason = 'nonpositive_total') AS nonpositive_total,
+       count(*) FILTER (WHERE reason = 'national_out_of_range') AS national_out_of_range
+FROM c GROUP BY file_name
+"""

@@ -14,6 +14,7 @@ CASES = [
     (filings.run_late_filings, filings.LATE_FILINGS_SQL),
     (filings.run_filing_intake_by_day, filings.FILING_INTAKE_BY_DAY_SQL),
     (filings.run_approx_frequent_filers, filings.APPROX_FREQUENT_FILERS_SQL),
+    (filings.run_filing_channel_quality, filings.FILING_CHANNEL_QUALITY_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (loads.run_load_graded_snapshots, loads.LOAD_GRADED_SNAPSHOTS_SQL),
     (loads.run_append_month, loads.APPEND_MONTH_SQL),
     (uploads.run_parse_filing_uploads, uploads.PARSE_FILING_UPLOADS_SQL),
+    (uploads.run_upload_file_summary, uploads.UPLOAD_FILE_SUMMARY_SQL),
 ]
 
 
