@@ -18,6 +18,7 @@ from bandwise.functions.validity import is_first_of_month
 from bandwise.operators.enrich import attach_company_sectors, company_sectors
 from bandwise.operators import markov
 from bandwise.plans.trends import company_month_sums, month_number
+from bandwise.session import shared_dir
 from bandwise.sources.tables import Tables, read_tables
 
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
@@ -60,17 +61,16 @@ def company_month_features(t: Tables) -> DataFrame:
              .when(F.col("rank") == 3, F.col("green_bp")).when(F.col("rank") == 4, F.col("yellow_bp"))
              .otherwise(F.lit(0)))
     by_company = Window.partitionBy("company_id").orderBy("snapshot_month")
-    rows = rows.select(
+    next_is_following_month = (F.lead("snapshot_month").over(by_company)
+                               == F.add_months("snapshot_month", 1))
+    return rows.select(
         "company_id", "snapshot_month", "rule_band", "rank", "share_bp",
         (F.col("share_bp") - lower).cast("double").alias("margin_bp"),
         F.coalesce(F.col("share_bp") - F.lag("share_bp").over(by_company), F.lit(0)).cast("double")
         .alias("change_bp"),
-        F.log1p("total_headcount").alias("log_total"))
-    following = rows.select("company_id", F.add_months("snapshot_month", -1).alias("snapshot_month"),
-                            F.col("rank").alias("next_rank"))
-    return (rows.join(following, ["company_id", "snapshot_month"], "left")
-            .withColumn("label", F.when(F.col("next_rank").isNotNull(),
-                                        (F.col("next_rank") > F.col("rank")).cast("double"))))
+        F.log1p("total_headcount").alias("log_total"),
+        F.when(next_is_following_month,
+               (F.lead("rank").over(by_company) > F.col("rank")).cast("double")).alias("label"))
 
 
 FEATURES = ["share_bp", "margin_bp", "change_bp", "log_total", "rank"]
@@ -85,20 +85,26 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 def fit_band_drop_model(features: DataFrame, until=None):
     """Logistic regression of the label on the features, fitted on labelled
-    months up to ``until`` (all when None)."""
+    months up to ``until`` (all when None).  The assembled training rows are
+    kept in memory only while the optimizer passes over them."""
     from pyspark.ml.classification import LogisticRegression
     train = features.where(F.col("label").isNotNull())
     if until is not None:
         train = train.where(F.col("snapshot_month") <= F.lit(until))
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                              regParam=0.001).fit(_assembled(train))
+    train = _assembled(train).select("features", "label").persist()
+    try:
+        return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                                  regParam=0.001).fit(train)
+    finally:
+        train.unpersist()
 
 
 def holdout_auc(t: Tables, holdout_months: int = 12) -> float:
     """Area under the ROC curve on the last ``holdout_months`` labelled months
     of a model fitted on the months before them."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    features = company_month_features(t).where(F.col("label").isNotNull())
+    shared_dir(t.spark)
+    features = company_month_features(t).where(F.col("label").isNotNull()).checkpoint()
     last = features.agg(F.max("snapshot_month")).first()[0]
     cutoff = features.select(F.add_months(F.lit(last), -holdout_months)).first()[0]
     model = fit_band_drop_model(features, cutoff)
@@ -111,7 +117,9 @@ def band_drop_classifier(t: Tables) -> DataFrame:
     its rule band is worse the month after, from a model fitted on all
     labelled months."""
     from pyspark.ml.functions import vector_to_array
-    features = company_month_features(t)
+    # Fitting and scoring both read the features: compute them once.
+    shared_dir(t.spark)
+    features = company_month_features(t).checkpoint()
     model = fit_band_drop_model(features)
     latest = features.groupBy("company_id").agg(F.max("snapshot_month").alias("snapshot_month"))
     scored = model.transform(_assembled(features.join(latest, ["company_id", "snapshot_month"])))

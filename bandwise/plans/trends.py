@@ -173,17 +173,17 @@ def rolling_share_12m(t: Tables) -> DataFrame:
 
 
 def year_over_year_change(t: Tables) -> DataFrame:
-    """Per company-month: share against the same month a year earlier, by an
-    equi-join on (company, month)."""
+    """Per company-month: share against the same month a year earlier, read
+    from a per-company window whose frame is exactly twelve months back."""
     sums = company_month_sums(t.snapshots).select(
-        "company_id", "snapshot_month", half_up(F.col("national") * 10000, "total").alias("bp"))
+        "company_id", "snapshot_month", month_number().alias("n"),
+        half_up(F.col("national") * 10000, "total").alias("bp"))
     sums = sums.where(F.col("bp").isNotNull())
-    earlier = sums.select("company_id", F.add_months("snapshot_month", 12).alias("snapshot_month"),
-                          F.col("bp").alias("prev_bp"))
-    pairs = sums.join(earlier, ["company_id", "snapshot_month"])
-    return pairs.select("company_id", "snapshot_month", bp_pct("prev_bp").alias("prev_year_pct"),
-                        bp_pct("bp").alias("national_pct"),
-                        change_pp("bp", "prev_bp").alias("change_pp"))
+    year_ago = Window.partitionBy("company_id").orderBy("n").rangeBetween(-12, -12)
+    rows = sums.withColumn("prev_bp", F.first("bp").over(year_ago)).where(F.col("prev_bp").isNotNull())
+    return rows.select("company_id", "snapshot_month", bp_pct("prev_bp").alias("prev_year_pct"),
+                       bp_pct("bp").alias("national_pct"),
+                       change_pp("bp", "prev_bp").alias("change_pp"))
 
 
 def national_net_hires(t: Tables) -> DataFrame:
