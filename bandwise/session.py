@@ -49,3 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/bandwise/{name}-{uuid.uuid4().hex}"
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())

@@ -9,18 +9,24 @@ Its state (every filing id seen, and each key's best filing) lives in the
 query's checkpoint, so a stopped and restarted query neither loses nor
 double-counts a filing, and a late filing of any age still lands: there is no
 watermark.  Each micro-batch emits the keys it changed (update mode) to a
-``foreachBatch`` sink that
-
-1. upserts them into the ``current`` table, rewriting only the month
-   partitions the batch touched, and
-2. rebuilds the derived per-month tables (band counts, monthly trend,
-   downgrade alerts) for those months from the current table, so a replaced
-   filing no longer counts anywhere.
-
-A replayed batch rewrites the same partitions with the same rows, so the
-sinks are idempotent.  Invalid filings go, with their reason, to a quarantine
-written by a second, stateless query with its own checkpoint.  Daily intake
-counts run as a third query of the same shape.
+``foreachBatch`` sink.
+
+The sink keeps its tables partitioned by month and by a hash bucket of the
+company id.  A batch rewrites only the (month, bucket) partitions it touched,
+so a batch of late filings scattered over every month still rewrites only a
+small part of the current table, not all of it.  The sink
+
+1. upserts the changed keys into the ``current`` table, and
+2. recomputes the derived tables (band counts, monthly trend, downgrade
+   alerts) for the touched partitions from the current table.  Band counts and
+   the trend are stored as per-bucket partial sums and added up when read; a
+   company's months share one bucket, so its alerts need only its own bucket.
+
+A replaced filing therefore no longer counts anywhere.  A replayed batch
+rewrites the same partitions with the same rows, so the sinks are idempotent.
+Invalid filings go, with their reason, to a quarantine written by a second,
+stateless query with its own checkpoint.  Daily intake counts run as a third
+query of the same shape.
 """
 
 from __future__ import annotations
@@ -37,12 +43,13 @@ from bandwise.functions.validity import is_valid_counts, rejection_reason
 from bandwise.operators.enrich import company_sectors
 from bandwise.operators.filings import FILED, KEY
 from bandwise.schema import FILINGS
-from bandwise.session import fresh_dir, shared_dir
+from bandwise.session import fresh_dir, shared_dir, stored_bytes
 from bandwise.sources.sinks import clustered
 from bandwise.sources.tables import TABLE_FILES, read_table
 
 CURRENT_COLUMNS = [*KEY, "filing_id", "total_headcount", "national_headcount", "band", "filed_at",
                    "revisions"]
+MONTH_PARTS = ["snapshot_month", "key_bucket"]
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 
 
@@ -65,44 +72,30 @@ def current_filing_updates(stream: DataFrame) -> DataFrame:
                     "w.filed_at", "revisions"))
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+# Filing bytes per company bucket: with five years of months, a month of one
+# bucket is then on the order of a hundred megabytes.
+BYTES_PER_BUCKET = 8 << 30
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replaces the partitions of ``path`` that ``df`` has rows for."""
-    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-
-
-def upsert_partitions(updates: DataFrame, path: str, key: list[str], partition: str,
-                      values: list) -> None:
-    """Upserts ``updates`` into the table at ``path`` by ``key``, rewriting
-    only the partitions in ``values``.  Key columns compare NULL-safely."""
-    spark = updates.sparkSession
-    existing = _read_if_exists(spark, path, updates.schema)
-    merged = updates
-    if existing is not None:
-        touched = existing.where(F.col(partition).isin(values))
-        same = [touched[k].eqNullSafe(updates[k]) for k in key]
-        condition = same[0]
-        for c in same[1:]:
-            condition = condition & c
-        kept = touched.join(updates, condition, "left_anti")
-        merged = kept.unionByName(updates)
-        # Cut the lineage to the target folder before overwriting it.
-        merged = merged.checkpoint()
-    overwrite_partitions(merged, path, partition)
+def buckets_for(feed_bytes: int, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """Company hash buckets for a feed of ``feed_bytes``: one per
+    ``bytes_per_bucket``, at least one."""
+    return max(1, -(-feed_bytes // bytes_per_bucket))
 
 
 @dataclass
 class StreamTables:
-    """Folders of one streaming job: its checkpoints and the tables it keeps."""
+    """Folders of one streaming job (its checkpoints and the tables it keeps)
+    and the number of company hash buckets that partition them by month.
+    Size the buckets with :func:`buckets_for`; it cannot change once the
+    tables exist."""
 
     root: str
+    buckets: int = 1
+
+    def bucket(self, company="company_id"):
+        """The hash bucket of a company id (NULL ids share one bucket)."""
+        return F.pmod(F.xxhash64(F.col(company)), F.lit(self.buckets)).cast("int")
 
     @property
     def current(self) -> str:
@@ -138,7 +131,7 @@ class StreamTables:
 
 @dataclass
 class DerivedTables:
-    """Which per-month tables to keep beside the current filings, and the
+    """Which derived tables to keep beside the current filings, and the
     static company and sector tables the rule band needs."""
 
     companies: DataFrame | None = None
@@ -146,66 +139,104 @@ class DerivedTables:
     names: tuple = field(default_factory=tuple)
 
 
-def _refresh_band_counts(spark, out: StreamTables, derived: DerivedTables, months) -> None:
-    rows = spark.read.parquet(out.current).where(F.col("snapshot_month").isin(months))
-    policy = company_sectors(derived.companies, derived.sectors, sector_cols=_THRESHOLDS)
-    graded = rows.join(policy, "company_id", "left").withColumn("rule_band", rule_band())
-    # Rows of unknown companies form a NULL band group, so a touched month
-    # always has rows and its partition is always rewritten.
-    counts = graded.groupBy("snapshot_month", "rule_band").agg(F.count("*").alias("num_companies"))
-    overwrite_partitions(counts, out.band_counts, "snapshot_month")
+def _read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def _refresh_monthly_trend(spark, out: StreamTables, months) -> None:
-    rows = spark.read.parquet(out.current).where(F.col("snapshot_month").isin(months))
-    trend = rows.groupBy("snapshot_month").agg(
-        F.count("*").alias("companies"), F.sum("total_headcount").alias("total_workers"),
-        F.sum("national_headcount").alias("national_workers"))
-    overwrite_partitions(trend, out.monthly_trend, "snapshot_month")
+def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replaces the partitions of ``path`` that ``df`` has rows for."""
+    (clustered(df, partitions[0], partitions[1:]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+
 
+def rows_in(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame:
+    """The rows of the partitions listed in ``parts`` (a small table of
+    partition values), read through a broadcast join on the partition columns
+    so that only those partitions are scanned."""
+    table = spark.read.parquet(path)
+    return table.join(F.broadcast(parts), parts.columns)
 
-def _refresh_downgrade_alerts(spark, out: StreamTables, derived: DerivedTables, months) -> None:
-    import datetime as dt
 
-    def next_month(d):
-        return dt.date(d.year + d.month // 12, d.month % 12 + 1, 1)
+def upsert_partitions(updates: DataFrame, path: str, key: list[str], parts: DataFrame) -> None:
+    """Upserts ``updates`` into the table at ``path`` by ``key`` (NULL-safe),
+    rewriting only the partitions in ``parts``."""
+    spark = updates.sparkSession
+    merged = updates
+    if _read_if_exists(spark, path) is not None:
+        touched = rows_in(spark, path, parts).select(*updates.columns)
+        same = [touched[k].eqNullSafe(updates[k]) for k in key]
+        condition = same[0]
+        for c in same[1:]:
+            condition = condition & c
+        merged = touched.join(updates, condition, "left_anti").unionByName(updates)
+        # Cut the lineage to the target folder before overwriting it.
+        merged = merged.checkpoint()
+    overwrite_partitions(merged, path, parts.columns)
 
-    def prev_month(d):
-        return dt.date(d.year - (d.month == 1), (d.month - 2) % 12 + 1, 1)
 
-    affected = sorted(set(months) | {next_month(m) for m in months})
-    needed = sorted(set(affected) | {prev_month(m) for m in affected})
-    rows = spark.read.parquet(out.current).where(F.col("snapshot_month").isin(needed))
+def _graded(rows: DataFrame, derived: DerivedTables, how: str = "inner") -> DataFrame:
     policy = company_sectors(derived.companies, derived.sectors, sector_cols=_THRESHOLDS)
-    graded = rows.join(policy, "company_id").select(*KEY, "filing_id",
-                                                    rule_band().alias("band"))
-    curr = graded.where(F.col("snapshot_month").isin(affected))
+    return rows.join(policy, "company_id", how).withColumn("rule_band", rule_band())
+
+
+def _refresh_band_counts(spark, out: StreamTables, derived: DerivedTables, parts) -> None:
+    # Rows of unknown companies form a NULL band group, so a touched partition
+    # always has rows and is always rewritten.
+    rows = _graded(rows_in(spark, out.current, parts), derived, "left")
+    counts = rows.groupBy(*MONTH_PARTS, "rule_band").agg(F.count("*").alias("num_companies"))
+    overwrite_partitions(counts, out.band_counts, MONTH_PARTS)
+
+
+def _refresh_monthly_trend(spark, out: StreamTables, parts) -> None:
+    rows = rows_in(spark, out.current, parts)
+    trend = rows.groupBy(*MONTH_PARTS).agg(
+        F.count("*").alias("companies"), F.sum("total_headcount").alias("total_workers"),
+        F.sum("national_headcount").alias("national_workers"))
+    overwrite_partitions(trend, out.monthly_trend, MONTH_PARTS)
+
+
+def _refresh_downgrade_alerts(spark, out: StreamTables, derived: DerivedTables, parts) -> None:
+    # A month's alerts depend on it and on the month before, so the touched
+    # partitions and those one month later are recomputed, reading each of
+    # them together with the month before it.
+    shift = lambda months: parts.select(F.add_months("snapshot_month", months).alias("snapshot_month"),
+                                        "key_bucket")
+    affected = parts.unionByName(shift(1)).distinct()
+    needed = affected.unionByName(
+        affected.select(F.add_months("snapshot_month", -1).alias("snapshot_month"), "key_bucket")).distinct()
+    graded = _graded(rows_in(spark, out.current, needed), derived).select(
+        *KEY, "key_bucket", "filing_id", F.col("rule_band").alias("band"))
+    curr = graded.join(F.broadcast(affected), MONTH_PARTS)
     prev = graded.select("company_id", F.add_months("snapshot_month", 1).alias("snapshot_month"),
                          F.col("band").alias("prev_band"))
-    # Every current row of an affected month is kept with a flag, so a month
-    # whose last drop was corrected away is still rewritten.
+    # Every current row of an affected partition is kept with a flag, so a
+    # partition whose last drop was corrected away is still rewritten.
     flagged = curr.join(prev, KEY, "left").withColumn(
         "dropped", F.coalesce(band_rank("band") > band_rank("prev_band"), F.lit(False)))
-    overwrite_partitions(flagged.select(*KEY, "prev_band", "band", "filing_id", "dropped"),
-                         out.downgrade_alerts, "snapshot_month")
+    overwrite_partitions(flagged.select(*KEY, "key_bucket", "prev_band", "band", "filing_id", "dropped"),
+                         out.downgrade_alerts, MONTH_PARTS)
 
 
 def _current_sink(out: StreamTables, derived: DerivedTables):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Materialize the micro-batch once; its rows are read several times.
-        batch = batch.checkpoint()
-        # The touched months: at most one value per calendar month.
-        months = [r[0] for r in batch.select("snapshot_month").distinct().collect()]
-        if months:
-            upsert_partitions(batch.select(*CURRENT_COLUMNS), out.current, KEY,
-                              "snapshot_month", months)
-            if "band_counts" in derived.names:
-                _refresh_band_counts(spark, out, derived, months)
-            if "monthly_trend" in derived.names:
-                _refresh_monthly_trend(spark, out, months)
-            if "downgrade_alerts" in derived.names:
-                _refresh_downgrade_alerts(spark, out, derived, months)
+        batch = batch.withColumn("key_bucket", out.bucket()).checkpoint()
+        if batch.isEmpty():
+            return
+        # The touched partitions: at most one row per month and bucket.
+        parts = batch.select(*MONTH_PARTS).distinct().checkpoint()
+        upsert_partitions(batch.select(*CURRENT_COLUMNS, "key_bucket"), out.current, KEY, parts)
+        if "band_counts" in derived.names:
+            _refresh_band_counts(spark, out, derived, parts)
+        if "monthly_trend" in derived.names:
+            _refresh_monthly_trend(spark, out, parts)
+        if "downgrade_alerts" in derived.names:
+            _refresh_downgrade_alerts(spark, out, derived, parts)
     return sink
 
 
@@ -231,6 +262,9 @@ def start_current_filings(stream: DataFrame, out: StreamTables, derived: Derived
     return [updates.start(), quarantine.start(out.quarantine)]
 
 
+INTAKE_PARTS = ["filed_month", "key_bucket"]
+
+
 def intake_updates(stream: DataFrame) -> DataFrame:
     """Deliveries per filing (repeats of a filing_id are identical copies, so
     the filing fixes its day, channel and company), with the filing month
@@ -244,17 +278,19 @@ def intake_updates(stream: DataFrame) -> DataFrame:
 def _intake_sink(out: StreamTables):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.checkpoint()
-        # Touched filing months: one value per calendar month.
-        months = [r[0] for r in batch.select("filed_month").distinct().collect()]
-        if months:
-            upsert_partitions(batch, out.intake_detail, ["filed_date", "channel", "filing_id",
-                                                         "company_id"], "filed_month", months)
-            detail = spark.read.parquet(out.intake_detail).where(F.col("filed_month").isin(months))
-            summary = detail.groupBy("filed_month", "filed_date", "channel").agg(
-                F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
-                F.count_distinct("company_id").alias("companies"))
-            overwrite_partitions(summary, out.intake, "filed_month")
+        batch = batch.withColumn("key_bucket", out.bucket()).checkpoint()
+        if batch.isEmpty():
+            return
+        parts = batch.select(*INTAKE_PARTS).distinct().checkpoint()
+        upsert_partitions(batch, out.intake_detail,
+                          ["filed_date", "channel", "filing_id", "company_id"], parts)
+        # A company, and so each of its filings, lies in one bucket: distinct
+        # counts per bucket add up to distinct counts per day.
+        detail = rows_in(spark, out.intake_detail, parts)
+        summary = detail.groupBy(*INTAKE_PARTS, "filed_date", "channel").agg(
+            F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
+            F.count_distinct("company_id").alias("companies"))
+        overwrite_partitions(summary, out.intake, INTAKE_PARTS)
     return sink
 
 
@@ -281,13 +317,14 @@ def current_filings(spark: SparkSession, out: StreamTables) -> DataFrame:
 
 def band_counts(spark: SparkSession, out: StreamTables) -> DataFrame:
     return (spark.read.parquet(out.band_counts).where(F.col("rule_band").isNotNull())
-            .select("snapshot_month", "rule_band", "num_companies"))
+            .groupBy("snapshot_month", "rule_band").agg(F.sum("num_companies").alias("num_companies")))
 
 
 def monthly_trend(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.monthly_trend)
-            .select("snapshot_month", "companies", "total_workers", "national_workers",
-                    ratio_pct("national_workers", "total_workers", 2).alias("national_pct")))
+    return (spark.read.parquet(out.monthly_trend).groupBy("snapshot_month").agg(
+        F.sum("companies").alias("companies"), F.sum("total_workers").alias("total_workers"),
+        F.sum("national_workers").alias("national_workers"))
+        .withColumn("national_pct", ratio_pct("national_workers", "total_workers", 2)))
 
 
 def downgrade_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -296,14 +333,20 @@ def downgrade_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
 
 
 def filing_intake(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.intake)
-            .select("filed_date", "channel", "deliveries", "filings",
-                    (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"),
-                    "companies"))
+    return (spark.read.parquet(out.intake).groupBy("filed_date", "channel").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("filings").alias("filings"),
+        F.sum("companies").alias("companies"))
+        .select("filed_date", "channel", "deliveries", "filings",
+                (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"), "companies"))
+
+
+def _stream_tables(spark: SparkSession, path: str) -> StreamTables:
+    feed = f"{path.rstrip('/')}/{TABLE_FILES['filings']}.parquet"
+    return StreamTables(fresh_dir(spark, "stream"), buckets_for(stored_bytes(spark, feed)))
 
 
 def _run(spark: SparkSession, path: str, names: tuple) -> StreamTables:
-    out = StreamTables(fresh_dir(spark, "stream"))
+    out = _stream_tables(spark, path)
     stream = filing_stream(spark, path, f"{TABLE_FILES['filings']}.parquet")
     derived = DerivedTables(read_table(spark, path, "companies"), read_table(spark, path, "sectors"),
                             names)
@@ -328,7 +371,7 @@ def run_stream_downgrade_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stream_filing_intake(spark: SparkSession, path: str) -> DataFrame:
-    out = StreamTables(fresh_dir(spark, "stream"))
+    out = _stream_tables(spark, path)
     stream = filing_stream(spark, path, f"{TABLE_FILES['filings']}.parquet")
     start_filing_intake(stream, out).awaitTermination()
     return filing_intake(spark, out)

@@ -39,7 +39,8 @@ def _split_feed(spark, path, parts):
 
 def test_restarts_lose_and_double_nothing(spark, odd):
     feed = _split_feed(spark, odd, 4)
-    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"))
+    # Several buckets, so per-bucket partial counts are exercised too.
+    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"), buckets=4)
     staging = tempfile.mkdtemp(prefix="arrivals-")
     derived = fs.DerivedTables(read_table(spark, odd, "companies"), read_table(spark, odd, "sectors"),
                                ("band_counts", "monthly_trend", "downgrade_alerts"))
@@ -61,3 +62,9 @@ def test_restarts_lose_and_double_nothing(spark, odd):
     # The quarantine query is stateless: every invalid delivery is kept once.
     invalid = read_table(spark, odd, "filings").where(~is_valid_counts()).count()
     assert spark.read.parquet(out.quarantine).count() == invalid
+
+
+def test_bucket_count_follows_feed_size():
+    assert fs.buckets_for(0) == 1 and fs.buckets_for(5 << 20) == 1
+    assert fs.buckets_for(fs.BYTES_PER_BUCKET + 1) == 2
+    assert fs.buckets_for(100 << 40) == 12800
