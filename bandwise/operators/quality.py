@@ -22,12 +22,22 @@ def _tag(rows: DataFrame, rule: str, column: str) -> DataFrame:
                        F.to_json(F.struct(*rows.columns)).alias("row"))
 
 
-def not_null_violations(df: DataFrame) -> list[DataFrame]:
-    return [_tag(df.where(F.col(c).isNull()), "not_null", c) for c in df.columns]
+def row_violations(df: DataFrame, domain: list[tuple[str, object]] = ()) -> DataFrame:
+    """Every NULL column (``not_null``) and every failed ``(column, allowed)``
+    domain rule of each row, in one pass over ``df``: the failed checks of a
+    row are gathered into an array and exploded.  A NULL outcome of ``allowed``
+    passes, so NULL values fail only ``not_null``."""
+    checks = [(F.col(c).isNull(), "not_null", c) for c in df.columns]
+    checks += [(~F.coalesce(allowed, F.lit(True)), "domain", c) for c, allowed in domain]
+    failed = F.filter(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"),
+                                                       F.lit(col).alias("column_name")))
+                                 for cond, rule, col in checks]), lambda x: x.isNotNull())
+    rows = df.select(F.explode(failed).alias("v"), F.to_json(F.struct(*df.columns)).alias("row"))
+    return rows.select("v.rule", "v.column_name", "row")
 
 
 def duplicate_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of key values (all parts non-NULL) that occur more than once."""
+    """Key values (all parts non-NULL) that occur more than once, one row each."""
     present = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     repeated = present.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
     return _tag(repeated, "duplicate_key", ",".join(keys))
@@ -39,30 +49,27 @@ def orphan_violations(child: DataFrame, parent: DataFrame, key: str) -> DataFram
     return _tag(rows.select(*child.columns), "orphan", key)
 
 
-def domain_violations(df: DataFrame, column: str, allowed) -> DataFrame:
-    """Rows where ``allowed`` is false (a NULL outcome passes)."""
-    return _tag(df.where(~F.coalesce(allowed, F.lit(True))), "domain", column)
-
-
 def input_violations(sectors: DataFrame, companies: DataFrame,
                      snapshots: DataFrame) -> dict[str, list[DataFrame]]:
-    """All violations of the three tables, by table name."""
+    """All violations of the three tables, by table name: per table one pass
+    for the row checks, one aggregate for duplicate keys and one anti-join for
+    orphans."""
     return {
-        "sectors": [*not_null_violations(sectors), duplicate_key_violations(sectors, ["sector_id"])],
+        "sectors": [row_violations(sectors), duplicate_key_violations(sectors, ["sector_id"])],
         "companies": [
-            *not_null_violations(companies), duplicate_key_violations(companies, ["company_id"]),
+            row_violations(companies, [("size_cat", F.col("size_cat").isin(SIZE_LABELS))]),
+            duplicate_key_violations(companies, ["company_id"]),
             orphan_violations(companies, sectors, "sector_id"),
-            domain_violations(companies, "size_cat", F.col("size_cat").isin(SIZE_LABELS)),
         ],
         "monthly_snapshots": [
-            *not_null_violations(snapshots),
+            row_violations(snapshots, [
+                ("total_headcount", F.col("total_headcount") > 0),
+                ("national_headcount", (F.col("national_headcount") >= 0)
+                 & (F.col("national_headcount") <= F.col("total_headcount"))),
+                ("snapshot_month", is_first_of_month()),
+            ]),
             duplicate_key_violations(snapshots, ["company_id", "snapshot_month"]),
             orphan_violations(snapshots, companies, "company_id"),
-            domain_violations(snapshots, "total_headcount", F.col("total_headcount") > 0),
-            domain_violations(snapshots, "national_headcount",
-                              (F.col("national_headcount") >= 0)
-                              & (F.col("national_headcount") <= F.col("total_headcount"))),
-            domain_violations(snapshots, "snapshot_month", is_first_of_month()),
         ],
     }
 
