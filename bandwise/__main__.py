@@ -15,7 +15,8 @@ import importlib
 MODULES = ["bandwise.plans.workforce", "bandwise.plans.bands", "bandwise.plans.gaps",
            "bandwise.plans.sectors", "bandwise.plans.trends", "bandwise.plans.grading",
            "bandwise.plans.filings", "bandwise.plans.quality", "bandwise.plans.loads",
-           "bandwise.plans.approx", "bandwise.plans.models", "bandwise.plans.suite",
+           "bandwise.plans.approx", "bandwise.plans.models", "bandwise.plans.scorecard",
+           "bandwise.plans.suite",
            "bandwise.sources.uploads", "bandwise.streaming.filings"]
 
 

@@ -3,7 +3,7 @@ regular tables and on the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from bandwise.plans import bands, gaps, grading, sectors, trends, workforce
+from bandwise.plans import bands, gaps, grading, scorecard, sectors, trends, workforce
 from tests.oracle import assert_matches
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (trends.run_national_net_hires, trends.NATIONAL_NET_HIRES_SQL),
     (trends.run_company_entries_exits, trends.COMPANY_ENTRIES_EXITS_SQL),
     (trends.run_share_trend_slope, trends.SHARE_TREND_SLOPE_SQL),
+    (scorecard.run_company_scorecard, scorecard.COMPANY_SCORECARD_SQL),
 ]
 
 
