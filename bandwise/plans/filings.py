@@ -99,9 +99,16 @@ def late_filings(t: Tables, deadline_days: int = 30) -> DataFrame:
 
 
 def intake_counts(filings: DataFrame) -> DataFrame:
-    """Deliveries, distinct filings, repeats and companies per filing day and channel."""
-    return (filings.groupBy(F.to_date("filed_at").alias("filed_date"), "channel").agg(
-        F.count("*").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
+    """Deliveries, distinct filings, repeats and companies per filing day and channel.
+
+    Deliveries of one filing id are identical copies, so they are first
+    reduced to one row per filing (a combinable aggregate that also collapses
+    bulk resends); filings and companies are then counted on those rows."""
+    per_filing = (filings.groupBy(F.to_date("filed_at").alias("filed_date"), "channel", "filing_id",
+                                  "company_id")
+                  .agg(F.count("*").alias("n")))
+    return (per_filing.groupBy("filed_date", "channel").agg(
+        F.sum("n").alias("deliveries"), F.count("*").alias("filings"),
         F.count_distinct("company_id").alias("companies"))
         .select("filed_date", "channel", "deliveries", "filings",
                 (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"), "companies"))
