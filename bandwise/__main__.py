@@ -1,7 +1,6 @@
 """Command line: run one query on a folder of tables and write its result.
 
-    spark-submit --py-files bandwise.zip -m bandwise hire_gap \\
-        --data s3://bucket/quota --out s3://bucket/reports/hire_gap
+    python -m bandwise hire_gap --data s3://bucket/quota --out s3://bucket/reports/hire_gap
 
 The query name is that of a ``run_<name>`` function in one of the query
 modules.  Without ``--out`` the first rows are printed instead.
