@@ -68,3 +68,56 @@ def test_bucket_count_follows_feed_size():
     assert fs.buckets_for(0) == 1 and fs.buckets_for(5 << 20) == 1
     assert fs.buckets_for(fs.BYTES_PER_BUCKET + 1) == 2
     assert fs.buckets_for(100 << 40) == 12800
+
+
+def _feed_file(spark, folder, name, rows):
+    from bandwise.schema import FILINGS
+    spark.createDataFrame(rows, FILINGS).coalesce(1).write.parquet(os.path.join(folder, name))
+    src = os.path.join(folder, name)
+    return os.path.join(src, next(f for f in os.listdir(src) if f.endswith(".parquet")))
+
+
+def test_correction_after_restart_retracts_alert_and_counts(spark):
+    import datetime as dt
+    from tests.builders import POLICY
+    from bandwise.schema import COMPANIES, SECTORS
+    companies = spark.createDataFrame([(1, "Co 1", "City", 1, "Small"), (2, "Co 2", "City", 1, "Small")],
+                                      COMPANIES)
+    sectors = spark.createDataFrame(POLICY, SECTORS)
+    nov, dec, old = dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2020, 1, 1)
+    at = dt.datetime(2024, 1, 5)
+
+    def filing(fid, company, month, national, filed):
+        return (fid, company, month, 100, national, "x", filed, "api", None)
+
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    arrivals = tempfile.mkdtemp(prefix="arrivals-")
+    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"), buckets=2)
+    derived = fs.DerivedTables(companies, sectors, ("band_counts", "downgrade_alerts"))
+    first = [filing(1, 1, nov, 12, at), filing(2, 1, dec, 3, at), filing(2, 1, dec, 3, at),
+             filing(3, 2, dec, 12, at)]
+    # A correction filed later turns December back to Green; a filing for a month
+    # four years back arrives with it.
+    second = [filing(4, 1, dec, 12, at + dt.timedelta(days=20)), filing(5, 2, old, 50, at),
+              filing(2, 1, dec, 3, at)]
+    for name, rows in [("a", first), ("b", second)]:
+        os.link(_feed_file(spark, scratch, name, rows), os.path.join(arrivals, f"{name}.parquet"))
+        stream = fs.filing_stream(spark, arrivals)
+        fs.await_all(fs.start_current_filings(stream, out, derived)
+                     + [fs.start_filing_intake(stream, out)])
+        alerts = {(r.company_id, r.snapshot_month) for r in fs.downgrade_alerts(spark, out).collect()}
+        counts = {(r.snapshot_month, r.rule_band): r.num_companies
+                  for r in fs.band_counts(spark, out).collect()}
+        if name == "a":
+            assert alerts == {(1, dec)}
+            assert counts == {(nov, "Green"): 1, (dec, "Red"): 1, (dec, "Green"): 1}
+    assert alerts == set()
+    assert counts == {(nov, "Green"): 1, (dec, "Green"): 2, (old, "Platinum"): 1}
+    current = {(r.company_id, r.snapshot_month): (r.filing_id, r.revisions)
+               for r in fs.current_filings(spark, out).collect()}
+    assert current[(1, dec)] == (4, 2) and current[(2, old)] == (5, 1)
+    intake = {r.filed_date: (r.deliveries, r.filings, r.repeated_deliveries, r.companies)
+              for r in fs.filing_intake(spark, out).collect()}
+    # Six deliveries on 5 January over both runs: four filings, filing 2 delivered three times.
+    assert intake[dt.date(2024, 1, 5)] == (6, 4, 2, 2)
+    assert intake[dt.date(2024, 1, 25)] == (1, 1, 0, 1)
