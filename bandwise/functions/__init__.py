@@ -1,0 +1 @@
+"""Column expressions: exact share arithmetic, the band rule and row validity."""

@@ -1,0 +1 @@
+"""Typed table scans, upload-line parsing and table writers."""

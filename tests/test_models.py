@@ -122,3 +122,19 @@ def test_forecast_interval_covers_held_out_month(t):
 def test_report_suite_writes_all_reports(spark, t, tmp_path):
     summary = {r.report: r.num_rows for r in suite.report_suite(t, str(tmp_path)).collect()}
     assert len(summary) == 16 and summary["hire_gap"] > 0 and summary["largest_employers"] == 5
+
+
+@pytest.mark.parametrize("query", [approx.approx_sector_share_quantiles, approx.approx_distinct_companies_by_city,
+                                   approx.approx_headcount_quantiles_by_size, models.band_stationary_shares,
+                                   models.band_drop_classifier, models.headcount_forecast],
+                         ids=lambda f: f.__name__)
+def test_runs_on_odd_rows(spark, odd, query):
+    rows = query(read_tables(spark, odd)).collect()
+    assert rows
+    if query is models.headcount_forecast:
+        assert all(r.national_forecast <= r.total_forecast for r in rows)
+    if query is models.band_stationary_shares:
+        totals = {}
+        for r in rows:
+            totals[r.sector_name] = totals.get(r.sector_name, 0) + r.long_run_share
+        assert all(abs(v - 1) < 1e-9 for v in totals.values())
