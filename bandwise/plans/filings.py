@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.functions import sqltext as q
-from bandwise.functions.bands import COMPLIANT_BANDS, rule_band
+from bandwise.functions.bands import COMPLIANT_BANDS, band_rank, rule_band
 from bandwise.functions.exact import ratio_pct
 from bandwise.functions.validity import is_valid_counts, rejection_reason
 from bandwise.operators.enrich import attach_company_sectors
@@ -154,6 +154,38 @@ def run_filing_channel_quality(spark: SparkSession, path: str) -> DataFrame:
     return filing_channel_quality(read_tables(spark, path))
 
 
+def correction_impact_by_month(t: Tables) -> DataFrame:
+    """Per month: valid loaded rows whose rule band the current filing
+    changes, and how many of those it improves or worsens."""
+    changes = correction_band_changes(t)
+    before, after = band_rank("loaded_band"), band_rank("filed_band")
+    return changes.groupBy("snapshot_month").agg(
+        F.count("*").alias("changed_rows"), F.count_if(after < before).alias("improved"),
+        F.count_if(after > before).alias("declined"))
+
+
+def late_filing_rate_by_month(t: Tables, deadline_days: int = 30) -> DataFrame:
+    """Per month: filed company-months and the percent first filed after the
+    deadline (``deadline_days`` after the month ends)."""
+    filed = (t.filings.where(F.col("company_id").isNotNull() & F.col("snapshot_month").isNotNull())
+             .groupBy(*KEY).agg(F.count("*").alias("deliveries"))
+             .groupBy("snapshot_month").agg(F.count("*").alias("company_months")))
+    late = late_filings(t, deadline_days).groupBy("snapshot_month").agg(
+        F.count("*").alias("late_company_months"))
+    return (filed.join(late, "snapshot_month", "left")
+            .select("snapshot_month", "company_months",
+                    F.coalesce("late_company_months", F.lit(0).cast("long")).alias("late_company_months"))
+            .withColumn("late_pct", ratio_pct("late_company_months", "company_months")))
+
+
+def run_correction_impact_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return correction_impact_by_month(read_tables(spark, path))
+
+
+def run_late_filing_rate_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return late_filing_rate_by_month(read_tables(spark, path))
+
+
 def run_filing_rejections(spark: SparkSession, path: str) -> DataFrame:
     return filing_rejections(read_tables(spark, path))
 
@@ -295,3 +327,24 @@ SELECT f.filed_month, f.channel, f.filings, f.rejected_filings,
        r.deliveries - f.filings AS repeated_deliveries
 FROM f JOIN r USING (filed_month, channel)
 """
+
+_RANK = """CASE {0} WHEN 'Platinum' THEN 1 WHEN 'High Green' THEN 2 WHEN 'Green' THEN 3
+             WHEN 'Yellow' THEN 4 WHEN 'Red' THEN 5 END"""
+
+CORRECTION_IMPACT_BY_MONTH_SQL = f"""
+SELECT snapshot_month, count(*) AS changed_rows,
+       count(*) FILTER (WHERE {_RANK.format('filed_band')} < {_RANK.format('loaded_band')}) AS improved,
+       count(*) FILTER (WHERE {_RANK.format('filed_band')} > {_RANK.format('loaded_band')}) AS declined
+FROM ({CORRECTION_BAND_CHANGES_SQL}) GROUP BY snapshot_month
+"""
+
+LATE_FILING_RATE_BY_MONTH_SQL = f"""
+WITH filed AS (SELECT snapshot_month, count(*) AS company_months
+               FROM (SELECT DISTINCT company_id, snapshot_month FROM headcount_filings
+                     WHERE company_id IS NOT NULL AND snapshot_month IS NOT NULL)
+               GROUP BY snapshot_month),
+late AS (SELECT snapshot_month, count(*) AS n FROM ({LATE_FILINGS_SQL}) GROUP BY snapshot_month)
+SELECT f.snapshot_month, f.company_months, coalesce(l.n, 0) AS late_company_months,
+       {q.ratio_pct('coalesce(l.n, 0)', 'f.company_months')} AS late_pct
+FROM filed f LEFT JOIN late l USING (snapshot_month)
+"""

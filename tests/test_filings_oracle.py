@@ -15,6 +15,8 @@ CASES = [
     (filings.run_filing_intake_by_day, filings.FILING_INTAKE_BY_DAY_SQL),
     (filings.run_approx_frequent_filers, filings.APPROX_FREQUENT_FILERS_SQL),
     (filings.run_filing_channel_quality, filings.FILING_CHANNEL_QUALITY_SQL),
+    (filings.run_correction_impact_by_month, filings.CORRECTION_IMPACT_BY_MONTH_SQL),
+    (filings.run_late_filing_rate_by_month, filings.LATE_FILING_RATE_BY_MONTH_SQL),
 ]
 
 

@@ -26,7 +26,8 @@ WHOLE_TABLE = [bands.band_distribution_history, gaps.hire_gap_trend, gaps.downgr
                trends.share_trend_slope, filings.filing_rejections, filings.current_compliance_summary,
                filings.correction_band_changes, filings.filing_revisions, filings.late_filings,
                filings.filing_intake_by_day, filings.approx_frequent_filers,
-               filings.filing_channel_quality, quality.duplicate_company_months,
+               filings.filing_channel_quality, filings.correction_impact_by_month,
+               filings.late_filing_rate_by_month, quality.duplicate_company_months,
                quality.duplicate_company_names, quality.city_name_variants, quality.panel_grid,
                quality.load_summary, approx.approx_distinct_companies_by_city,
                approx.approx_headcount_quantiles_by_size]
