@@ -17,7 +17,6 @@ from bandwise.functions.validity import is_valid_counts, rejection_reason
 from bandwise.operators.enrich import attach_company_sectors
 from bandwise.operators.filings import (FILED, KEY, current_rows, distinct_filings,
                                         latest_valid_filings)
-from bandwise.schema import FILINGS
 from bandwise.session import fresh_dir
 from bandwise.sources.sinks import write_table
 from bandwise.sources.tables import Tables, read_tables
@@ -168,7 +167,7 @@ def late_filing_rate_by_month(t: Tables, deadline_days: int = 30) -> DataFrame:
     """Per month: filed company-months and the percent first filed after the
     deadline (``deadline_days`` after the month ends)."""
     filed = (t.filings.where(F.col("company_id").isNotNull() & F.col("snapshot_month").isNotNull())
-             .groupBy(*KEY).agg(F.count("*").alias("deliveries"))
+             .select(*KEY).distinct()
              .groupBy("snapshot_month").agg(F.count("*").alias("company_months")))
     late = late_filings(t, deadline_days).groupBy("snapshot_month").agg(
         F.count("*").alias("late_company_months"))

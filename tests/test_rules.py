@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from bandwise.plans import (bands, filings, gaps, grading, loads, quality, sectors, trends,
                             workforce)
