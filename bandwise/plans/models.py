@@ -26,14 +26,19 @@ _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 
 def band_transitions(t: Tables) -> DataFrame:
     """Per sector: counts of stored-band moves from month m to month m + 1 of
-    one company (both labels exact bands; repeated rows multiply)."""
+    one company (both labels exact bands; repeated rows multiply).  Rows are
+    counted per (company, month, band) first and the counts multiplied, so no
+    pair rows are built."""
     first = t.snapshots.where(is_first_of_month() & F.col("band").isin(BANDS))
-    start = attach_company_sectors(first, t.companies, t.sectors, sector_cols=("sector_name",))
-    start = start.select("company_id", "snapshot_month", "sector_name", F.col("band").alias("from_band"))
-    after = first.select("company_id", F.add_months("snapshot_month", -1).alias("snapshot_month"),
-                         F.col("band").alias("to_band"))
+    counts = first.groupBy("company_id", "snapshot_month", "band").agg(F.count("*").alias("n"))
+    start = attach_company_sectors(counts, t.companies, t.sectors, sector_cols=("sector_name",))
+    start = start.select("company_id", "snapshot_month", "sector_name",
+                         F.col("band").alias("from_band"), F.col("n").alias("n_from"))
+    after = counts.select("company_id", F.add_months("snapshot_month", -1).alias("snapshot_month"),
+                          F.col("band").alias("to_band"), F.col("n").alias("n_to"))
     return (start.join(after, ["company_id", "snapshot_month"])
-            .groupBy("sector_name", "from_band", "to_band").agg(F.count("*").alias("n")))
+            .groupBy("sector_name", "from_band", "to_band")
+            .agg(F.sum(F.col("n_from") * F.col("n_to")).alias("n")))
 
 
 def band_stationary_shares(t: Tables) -> DataFrame:

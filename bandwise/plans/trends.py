@@ -87,9 +87,18 @@ def band_movement(t: Tables, start=DEFAULT_START, month=DEFAULT_MONTH) -> DataFr
 
 
 def band_transition_matrix(t: Tables, start=DEFAULT_START, month=DEFAULT_MONTH) -> DataFrame:
-    """Company pairs per (start band, end band) of stored labels."""
-    return (_period_pairs(t, start, month).groupBy("start_band", "end_band")
-            .agg(F.count("*").alias("num_pairs")))
+    """Company row pairs per (start band, end band) of stored labels.
+
+    Pairs are counted, not built: each month's rows are first counted per
+    (company, band), and a company's pair count for two labels is the product
+    of its two counts, so repeated rows never multiply into pair rows."""
+    def per_band(m, name):
+        return (in_month(t.snapshots, m).groupBy("company_id", F.col("band").alias(name))
+                .agg(F.count("*").alias(f"n_{name}")))
+    pairs = per_band(start, "start_band").join(per_band(month, "end_band"), "company_id")
+    pairs = attach_company_sectors(pairs, t.companies, t.sectors)
+    return (pairs.groupBy("start_band", "end_band")
+            .agg(F.sum(F.col("n_start_band") * F.col("n_end_band")).alias("num_pairs")))
 
 
 def best_worst_month(t: Tables, start=None, end=None) -> DataFrame:

@@ -138,3 +138,21 @@ def test_runs_on_odd_rows(spark, odd, query):
         for r in rows:
             totals[r.sector_name] = totals.get(r.sector_name, 0) + r.long_run_share
         assert all(abs(v - 1) < 1e-9 for v in totals.values())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_transition_counts_equal_explicit_pairs(spark, request, which):
+    path = request.getfixturevalue(which)
+    got = {(r.sector_name, r.from_band, r.to_band): r.n
+           for r in models.band_transitions(read_tables(spark, path)).collect()}
+    bands_ = "('Platinum', 'High Green', 'Green', 'Yellow', 'Red')"
+    expected = {(s, a, b): n for s, a, b, n in duck(path).sql(f"""
+        SELECT k.sector_name, x.band, y.band, count(*)
+        FROM monthly_snapshots x
+        JOIN monthly_snapshots y ON y.company_id = x.company_id
+         AND y.snapshot_month = CAST(x.snapshot_month + INTERVAL 1 MONTH AS DATE)
+        JOIN companies c ON c.company_id = x.company_id JOIN sectors k ON k.sector_id = c.sector_id
+        WHERE day(x.snapshot_month) = 1 AND day(y.snapshot_month) = 1
+          AND x.band IN {bands_} AND y.band IN {bands_}
+        GROUP BY 1, 2, 3""").fetchall()}
+    assert got == expected
