@@ -1,11 +1,11 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is the set of its distinct shingles of five words.  Documents with equal
-sets are one from the start.  Of the ``MINIMA`` smallest hashes of a set under as many
-hash functions only the lowest ``BITS`` bits are kept, packed into a few numbers.  Sets
-that agree on all minima of a band are candidates; counting equal bits, and taking off
-those equal by chance, estimates their similarity, and candidates that pass are confirmed
-on their full sets.
+sets are one from the start.  Sets that agree on the smallest hashes of a band, under as
+many hash functions, are candidates.  Of the ``MINIMA`` smallest hashes of a candidate only
+the lowest bit is kept, packed into a few numbers; counting equal bits, less those
+equal by chance, estimates how similar two sets are, and pairs that pass are
+confirmed on their full sets.
 
 A band may bring thousands of sets together, so its pairs are not written out: each set is
 first compared with the band's smallest one, and then only sets of a band that are still in
@@ -25,11 +25,11 @@ from bandwise.llm.words import mix, text_slices, window_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 75
-MINIMA, BANDS, BITS = 128, 32, 2
-# Estimates lie within 0.25 of the similarity but for one pair in millions.
-ESTIMATE_MARGIN = 0.25
+BANDS, BAND_MINIMA = 32, 4
+MINIMA = 1024
+# Over three standard deviations of an estimate at the threshold.
+ESTIMATE_MARGIN = 0.07
 _FACTORS = (mix(np.arange(1, MINIMA + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = np.arange(0, 64, BITS, dtype=np.uint64)
 
 
 def shingle_set(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
@@ -38,18 +38,26 @@ def shingle_set(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed low bits of the minima, and a key for each band of minima."""
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest hash of a set under each of ``count`` hash functions."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    least = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(count, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(values), 256):
-        np.minimum(least, (values[start:start + 256] * _FACTORS).min(axis=0), out=least)
-    low = (least & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(-1, len(_SHIFTS))
-    rows = least.astype(np.uint64).reshape(BANDS, -1)
+        np.minimum(least, (values[start:start + 256] * _FACTORS[:count]).min(axis=0), out=least)
+    return least
+
+
+def band_keys(shingles: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in rows.T:
+    for column in minima(shingles, BANDS * BAND_MINIMA).astype(np.uint64).reshape(BANDS, -1).T:
         keys = mix(keys + column)
-    return np.bitwise_or.reduce(low << _SHIFTS, axis=1).view(np.int64), keys.view(np.int64)
+    return keys.view(np.int64)
+
+
+def packed_minima(shingles: np.ndarray) -> np.ndarray:
+    """The lowest bit of each minimum, once all its bits bear on it, side by side."""
+    low = minima(shingles, MINIMA) * np.uint32(0x9E3779B1) >> np.uint32(31)
+    return np.packbits(low.astype(np.uint8)).view(np.int64)
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -65,44 +73,41 @@ def _sets(column: pa.Array):
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """Per document, the size of its set, the set's number (null if empty), its packed
-    minima and its band keys."""
+    """Per document, the size of its set, the set's number (null if empty) and its bands."""
     def sign(batches):
         for batch in text_slices(batches, "text"):
             sets = list(_sets(batch["text"]))
-            signed = [signature(s) if len(s) else (_NO_KEYS, _NO_KEYS) for s, _ in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array([len(s) for s, _ in sets], pa.int64()),
                  pa.array([k if len(s) else None for s, k in sets], pa.int64()),
-                 _lists([s for s, _ in signed]), _lists([k for _, k in signed])],
-                ["doc_id", "text_key", "n_shingles", "set_id", "minima", "bands"])
+                 _lists([band_keys(s) if len(s) else _NO_KEYS for s, _ in sets])],
+                ["doc_id", "text_key", "n_shingles", "set_id", "bands"])
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sign, "doc_id long, text_key long, n_shingles long, set_id long, minima array<long>, bands array<long>")
+        sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>")
 
 
 _NO_KEYS = np.empty(0, np.int64)
 
 
 def list_shingles(docs: DataFrame) -> DataFrame:
-    """The full set behind each ``set_id`` of ``docs``."""
+    """The full set behind each ``set_id`` of ``docs``, and its packed minima."""
     def shingles(batches):
         for batch in text_slices(batches, "text"):
             sets = [(s, k) for s, k in _sets(batch["text"]) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([k for _, k in sets], pa.int64()),
-                                              _lists([s.view(np.int64) for s, _ in sets])], ["set_id", "shingles"])
-    return docs.select("text").mapInArrow(shingles, "set_id long, shingles array<long>")
+                                              _lists([s.view(np.int64) for s, _ in sets]),
+                                              _lists([packed_minima(s) for s, _ in sets])],
+                                             ["set_id", "shingles", "minima"])
+    return docs.select("text").mapInArrow(shingles, "set_id long, shingles array<long>, minima array<long>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two sets from their packed minima: the share of minima with equal
-    bits, less those equal by chance."""
-    equal = F.lit(0)
-    for k in range(MINIMA * BITS // 64):
-        differs = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        low_bits = F.lit(0x5555555555555555)
-        equal = equal + (64 // BITS - F.bit_count(differs.bitwiseOR(F.shiftright(differs, 1)).bitwiseAND(low_bits)))
-    chance = 2.0 ** -BITS
-    return (equal / MINIMA - chance) / (1 - chance)
+    """Similarity of two sets from their packed minima: the share of equal bits, less
+    those equal by chance."""
+    differing = F.lit(0)
+    for k in range(MINIMA // 64):
+        differing = differing + F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k))))
+    return 1 - 2 * differing / MINIMA  # half of the minima that differ have equal bits
 
 
 def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -116,27 +121,26 @@ def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every set linked to another one; ``sets`` has one row per
-    set_id with its minima, bands and the ``first_id`` of its documents."""
+    set_id with its bands and the ``first_id`` of its documents."""
     close = lambda a, b: estimated_similarity(F.col(a), F.col(b)) >= SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("set_id").alias("leader")).where("members > 1")
     members = stored(banded.join(shared.drop("members"), "band"), "band-members")
-    involved = members.select("set_id").distinct().join(sets.select("set_id", "minima", "first_id"), "set_id")
-    involved = stored(involved, "band-sets")
+    involved = stored(members.select("set_id").distinct().join(sets.select("set_id", "first_id"), "set_id"), "band-sets")
     texts = docs.join(involved.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     shingles = stored(list_shingles(texts).join(involved.select("set_id"), "set_id", "left_semi")
                       .dropDuplicates(["set_id"]), "shingle-sets")
 
-    minima = lambda name: involved.select(F.col("set_id").alias(name), F.col("minima").alias(f"of_{name}"))
+    signed = lambda name: shingles.select(F.col("set_id").alias(name), F.col("minima").alias(f"of_{name}"))
     led = members.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    led = led.join(minima("a"), "a").join(minima("b"), "b").where(close("of_a", "of_b")).select("a", "b")
+    led = led.join(signed("a"), "a").join(signed("b"), "b").where(close("of_a", "of_b")).select("a", "b")
     links = confirm_links(led, shingles).checkpoint()
     groups = components(links)
 
     placed = (members.select("band", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = placed.join(mixed.select("band"), "band").join(involved.select("set_id", "minima"), "set_id")
+    open_ = placed.join(mixed.select("band"), "band").join(shingles.select("set_id", "minima"), "set_id")
     side = lambda name: open_.select("band", F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"),
                                      F.col("minima").alias(f"of_{name}"))
     rest = side("a").join(side("b"), "band").where(F.col("a") < F.col("b")).where("root_a != root_b").where(
@@ -153,7 +157,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rows each get a row.  A null doc_id never names a group.  Extra columns are left out."""
     signed = stored(sign_documents(docs), "signed-documents")
     sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("minima").alias("minima"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     sets = stored(sets, "document-sets")
     groups = link_sets(sets, docs.select("doc_id", "text"))
     rooted = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
