@@ -27,7 +27,7 @@ from bandwise.llm.words import BLOCK, text_slices, utf8, word_spans
 
 STATE, CLASSES, HEAD_WORDS = 16, 64, 4096
 KNOWN_WORDS = 1 << 18  # counts that every task holds; those of rarer words are joined
-WINDOW, LANES, RATE = 16, 256, 0.1
+WINDOW, LANES, RATE = 16, 512, 0.1
 ROUNDS = (range(0, 1), range(1, 8))  # eighths of the training documents in each round
 END = np.uint64(1)
 SLICE = 48 * BLOCK
