@@ -127,8 +127,11 @@ def keep_good_documents(docs: DataFrame, rules: list[Rule] | None = None) -> Dat
     """The documents that pass, with all their columns."""
     rows = word_columns(docs, [F.struct(*(docs[c] for c in docs.columns)).alias("document")])
     ordered = order_rules(rows, default_rules() if rules is None else rules)
-    return (with_base_verdict(with_repeated_words(rows)).where(~F.col("base_failed") & cascade(ordered))
-            .select("document.*"))
+    passes = ~F.col("base_failed") & cascade(ordered)
+    # A filter would be moved below the steps that count repeated words and take them all
+    # into one condition, evaluated anew for every word; exploding a list of none or one isn't.
+    kept = F.explode(F.when(passes, F.array("document")))
+    return with_base_verdict(with_repeated_words(rows)).select(kept.alias("document")).select("document.*")
 
 
 def run_text_quality(spark: SparkSession, path: str) -> DataFrame:
