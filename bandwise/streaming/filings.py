@@ -6,24 +6,17 @@ One stateful query keeps the current filing of every company-month:
                   → max(struct(filed_at, filing_id, ...)), count(*)
 
 Its state (every filing id seen, and each key's best filing) lives in the
-query's checkpoint, so a stopped and restarted query neither loses nor
-double-counts a filing, and a late filing of any age still lands: there is no
-watermark.  Each micro-batch emits the keys it changed (update mode) to a
-``foreachBatch`` sink.
-
-The sink keeps its tables partitioned by month and by a hash bucket of the
-company id.  A batch rewrites only the (month, bucket) partitions it touched,
-so a batch of late filings scattered over every month still rewrites only a
-small part of the current table, not all of it.  The sink
-
-1. upserts the changed keys into the ``current`` table, and
-2. recomputes the derived tables (band counts, monthly trend, downgrade
-   alerts) for the touched partitions from the current table.  Band counts and
-   the trend are stored as per-bucket partial sums and added up when read; a
-   company's months share one bucket, so its alerts need only its own bucket.
-
-A replaced filing therefore no longer counts anywhere.  A replayed batch
-rewrites the same partitions with the same rows, so the sinks are idempotent.
+query's checkpoint, so a late filing of any age still lands: there is no
+watermark.  Each micro-batch emits the keys it changed (update mode).
+
+The sink writes each micro-batch to a folder named by its batch id.  A batch
+that is replayed after a stop replaces its own folder, so nothing is lost or
+counted twice, and writing a batch costs what the batch holds, whatever the
+table has grown to.  The current row of a key is that of its latest batch; band
+counts, the trend and downgrade alerts are computed from the current rows when
+read, so a replaced filing counts nowhere.  :func:`compact` merges the batches
+so far into one folder, from time to time, to keep reading cheap.
+
 Invalid filings go, with their reason, to a quarantine written by a second,
 stateless query with its own checkpoint.  Daily intake counts run as a third
 query of the same shape.
@@ -31,11 +24,10 @@ query of the same shape.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bandwise.functions.bands import band_rank, rule_band
 from bandwise.functions.exact import ratio_pct
@@ -43,23 +35,23 @@ from bandwise.functions.validity import is_valid_counts, rejection_reason
 from bandwise.operators.enrich import company_sectors
 from bandwise.operators.filings import FILED, KEY
 from bandwise.schema import FILINGS
-from bandwise.session import fresh_dir, shared_dir, stored_bytes
-from bandwise.sources.sinks import clustered
-from bandwise.sources.tables import TABLE_FILES, read_table
+from bandwise.session import fresh_dir, shared_dir
+from bandwise.sources.tables import read_table, table_path
 
-CURRENT_COLUMNS = [*KEY, "filing_id", "total_headcount", "national_headcount", "band", "filed_at",
-                   "revisions"]
-MONTH_PARTS = ["snapshot_month", "key_bucket"]
+INTAKE_KEY = ["filed_date", "channel", "filing_id", "company_id"]
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 
 
-def filing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The filing files of ``folder`` (those matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(FILINGS).option("pathGlobFilter", file_glob)
+def filing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The filing table at ``path``, one file or a folder of files, as a stream.
+    ``max_files_per_trigger`` bounds a micro-batch; without it the first one takes
+    all there is."""
+    reader = spark.readStream.schema(FILINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = path.rstrip("/")
+    # Spark only streams from a folder or a pattern; as a pattern the path may be one file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def current_filing_updates(stream: DataFrame) -> DataFrame:
@@ -72,172 +64,74 @@ def current_filing_updates(stream: DataFrame) -> DataFrame:
                     "w.filed_at", "revisions"))
 
 
-# Filing bytes per company bucket: with five years of months, a month of one
-# bucket is then on the order of a hundred megabytes.
-BYTES_PER_BUCKET = 8 << 30
-
-
-def buckets_for(feed_bytes: int, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
-    """Company hash buckets for a feed of ``feed_bytes``: one per
-    ``bytes_per_bucket``, at least one."""
-    return max(1, -(-feed_bytes // bytes_per_bucket))
+def intake_updates(stream: DataFrame) -> DataFrame:
+    """Deliveries per filing; repeats of a filing_id are identical copies, so the
+    filing fixes its day, channel and company."""
+    return (stream.groupBy(F.to_date("filed_at").alias("filed_date"), "channel", "filing_id", "company_id")
+            .agg(F.count("*").alias("deliveries")))
 
 
 @dataclass
 class StreamTables:
-    """Folders of one streaming job (its checkpoints and the tables it keeps)
-    and the number of company hash buckets that partition them by month.
-    Size the buckets with :func:`buckets_for`; it cannot change once the
-    tables exist."""
+    """Folders of one streaming job: its checkpoints and the tables it keeps."""
 
     root: str
-    buckets: int = 1
-
-    def bucket(self, company="company_id"):
-        """The hash bucket of a company id (NULL ids share one bucket)."""
-        return F.pmod(F.xxhash64(F.col(company)), F.lit(self.buckets)).cast("int")
 
     @property
     def current(self) -> str:
         return f"{self.root}/current"
 
+    @property
+    def intake(self) -> str:
+        return f"{self.root}/intake"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def band_counts(self) -> str:
-        return f"{self.root}/band_counts"
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
 
-    @property
-    def monthly_trend(self) -> str:
-        return f"{self.root}/monthly_trend"
 
-    @property
-    def downgrade_alerts(self) -> str:
-        return f"{self.root}/downgrade_alerts"
+def _complete(spark: SparkSession, table: str, kind: str) -> dict[int, str]:
+    """The folders ``<kind>=<batch id>`` of a table that were written to the end,
+    which the marker file Spark writes last tells."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{kind}=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    folders = [str(f.getPath().getParent()) for f in found or []]
+    return {int(f.rpartition("=")[2]): f for f in folders}
 
-    @property
-    def intake_detail(self) -> str:
-        return f"{self.root}/intake_detail"
 
-    @property
-    def intake(self) -> str:
-        return f"{self.root}/intake"
+def latest_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """The current row of every key: the one from its latest batch."""
+    merged = _complete(spark, table, "merged")
+    upto = max(merged, default=-1)
+    parts = {k: f for k, f in _complete(spark, table, "batch").items() if k > upto}
+    if merged:
+        parts[upto] = merged[upto]
+    if not parts:
+        raise ValueError(f"no batch has been written to {table}")
+    rows = None
+    for number, folder in sorted(parts.items()):
+        part = spark.read.parquet(folder).withColumn("batch", F.lit(number).cast("long"))
+        rows = part if rows is None else rows.unionByName(part)
+    columns = [c for c in rows.columns if c not in (*key, "batch")]
+    return (rows.groupBy(*key).agg(F.max(F.struct("batch", *columns)).alias("latest"))
+            .select(*key, *(f"latest.{c}" for c in columns)))
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
 
+def compact(spark: SparkSession, table: str, key: list[str]) -> None:
+    """Merges all batches so far into one folder.  Readers turn to it once it is
+    complete; until then, and if this is interrupted, they read the batches."""
+    upto = max(_complete(spark, table, "batch"), default=None)
+    if upto is not None and upto not in _complete(spark, table, "merged"):
+        latest_rows(spark, table, key).write.mode("overwrite").parquet(f"{table}/merged={upto}")
 
-@dataclass
-class DerivedTables:
-    """Which derived tables to keep beside the current filings, and the
-    static company and sector tables the rule band needs."""
-
-    companies: DataFrame | None = None
-    sectors: DataFrame | None = None
-    names: tuple = field(default_factory=tuple)
-
-
-def _read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Replaces the partitions of ``path`` that ``df`` has rows for."""
-    (clustered(df, partitions[0], partitions[1:]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
-
-
-def rows_in(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame:
-    """The rows of the partitions listed in ``parts`` (a small table of
-    partition values), read through a broadcast join on the partition columns
-    so that only those partitions are scanned."""
-    table = spark.read.parquet(path)
-    return table.join(F.broadcast(parts), parts.columns)
-
-
-def upsert_partitions(updates: DataFrame, path: str, key: list[str], parts: DataFrame) -> None:
-    """Upserts ``updates`` into the table at ``path`` by ``key`` (NULL-safe),
-    rewriting only the partitions in ``parts``."""
-    spark = updates.sparkSession
-    merged = updates
-    if _read_if_exists(spark, path) is not None:
-        touched = rows_in(spark, path, parts).select(*updates.columns)
-        same = [touched[k].eqNullSafe(updates[k]) for k in key]
-        condition = same[0]
-        for c in same[1:]:
-            condition = condition & c
-        merged = touched.join(updates, condition, "left_anti").unionByName(updates)
-        # Cut the lineage to the target folder before overwriting it.
-        merged = merged.checkpoint()
-    overwrite_partitions(merged, path, parts.columns)
-
-
-def _graded(rows: DataFrame, derived: DerivedTables, how: str = "inner") -> DataFrame:
-    policy = company_sectors(derived.companies, derived.sectors, sector_cols=_THRESHOLDS)
-    return rows.join(policy, "company_id", how).withColumn("rule_band", rule_band())
-
-
-def _refresh_band_counts(spark, out: StreamTables, derived: DerivedTables, parts) -> None:
-    # Rows of unknown companies form a NULL band group, so a touched partition
-    # always has rows and is always rewritten.
-    rows = _graded(rows_in(spark, out.current, parts), derived, "left")
-    counts = rows.groupBy(*MONTH_PARTS, "rule_band").agg(F.count("*").alias("num_companies"))
-    overwrite_partitions(counts, out.band_counts, MONTH_PARTS)
-
-
-def _refresh_monthly_trend(spark, out: StreamTables, parts) -> None:
-    rows = rows_in(spark, out.current, parts)
-    trend = rows.groupBy(*MONTH_PARTS).agg(
-        F.count("*").alias("companies"), F.sum("total_headcount").alias("total_workers"),
-        F.sum("national_headcount").alias("national_workers"))
-    overwrite_partitions(trend, out.monthly_trend, MONTH_PARTS)
-
-
-def _refresh_downgrade_alerts(spark, out: StreamTables, derived: DerivedTables, parts) -> None:
-    # A month's alerts depend on it and on the month before, so the touched
-    # partitions and those one month later are recomputed, reading each of
-    # them together with the month before it.
-    shift = lambda months: parts.select(F.add_months("snapshot_month", months).alias("snapshot_month"),
-                                        "key_bucket")
-    affected = parts.unionByName(shift(1)).distinct()
-    needed = affected.unionByName(
-        affected.select(F.add_months("snapshot_month", -1).alias("snapshot_month"), "key_bucket")).distinct()
-    graded = _graded(rows_in(spark, out.current, needed), derived).select(
-        *KEY, "key_bucket", "filing_id", F.col("rule_band").alias("band"))
-    curr = graded.join(F.broadcast(affected), MONTH_PARTS)
-    prev = graded.select("company_id", F.add_months("snapshot_month", 1).alias("snapshot_month"),
-                         F.col("band").alias("prev_band"))
-    # Every current row of an affected partition is kept with a flag, so a
-    # partition whose last drop was corrected away is still rewritten.
-    flagged = curr.join(prev, KEY, "left").withColumn(
-        "dropped", F.coalesce(band_rank("band") > band_rank("prev_band"), F.lit(False)))
-    overwrite_partitions(flagged.select(*KEY, "key_bucket", "prev_band", "band", "filing_id", "dropped"),
-                         out.downgrade_alerts, MONTH_PARTS)
-
-
-def _current_sink(out: StreamTables, derived: DerivedTables):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Materialize the micro-batch once; its rows are read several times.
-        batch = batch.withColumn("key_bucket", out.bucket()).checkpoint()
-        if batch.isEmpty():
-            return
-        # The touched partitions: at most one row per month and bucket.
-        parts = batch.select(*MONTH_PARTS).distinct().checkpoint()
-        upsert_partitions(batch.select(*CURRENT_COLUMNS, "key_bucket"), out.current, KEY, parts)
-        if "band_counts" in derived.names:
-            _refresh_band_counts(spark, out, derived, parts)
-        if "monthly_trend" in derived.names:
-            _refresh_monthly_trend(spark, out, parts)
-        if "downgrade_alerts" in derived.names:
-            _refresh_downgrade_alerts(spark, out, derived, parts)
-    return sink
+
+def _batches_to(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    return write
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -246,13 +140,12 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def start_current_filings(stream: DataFrame, out: StreamTables, derived: DerivedTables | None = None,
-                          available_now: bool = True, processing_time: str | None = None):
+def start_current_filings(stream: DataFrame, out: StreamTables, available_now: bool = True,
+                          processing_time: str | None = None):
     """Starts the current-filings query and the quarantine query; returns both."""
     shared_dir(stream.sparkSession)
-    derived = derived or DerivedTables()
     updates = _trigger(current_filing_updates(stream).writeStream.outputMode("update")
-                       .foreachBatch(_current_sink(out, derived))
+                       .foreachBatch(_batches_to(out.current))
                        .option("checkpointLocation", out.checkpoint("current")),
                        available_now, processing_time)
     rejected = stream.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
@@ -262,47 +155,14 @@ def start_current_filings(stream: DataFrame, out: StreamTables, derived: Derived
     return [updates.start(), quarantine.start(out.quarantine)]
 
 
-INTAKE_PARTS = ["filed_month", "key_bucket"]
-
-
-def intake_updates(stream: DataFrame) -> DataFrame:
-    """Deliveries per filing (repeats of a filing_id are identical copies, so
-    the filing fixes its day, channel and company), with the filing month
-    that partitions the intake tables."""
-    day = F.to_date("filed_at")
-    return (stream.groupBy(F.trunc(day, "month").alias("filed_month"), day.alias("filed_date"),
-                           "channel", "filing_id", "company_id")
-            .agg(F.count("*").alias("deliveries")))
-
-
-def _intake_sink(out: StreamTables):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.withColumn("key_bucket", out.bucket()).checkpoint()
-        if batch.isEmpty():
-            return
-        parts = batch.select(*INTAKE_PARTS).distinct().checkpoint()
-        upsert_partitions(batch, out.intake_detail,
-                          ["filed_date", "channel", "filing_id", "company_id"], parts)
-        # A company, and so each of its filings, lies in one bucket: distinct
-        # counts per bucket add up to distinct counts per day.
-        detail = rows_in(spark, out.intake_detail, parts)
-        summary = detail.groupBy(*INTAKE_PARTS, "filed_date", "channel").agg(
-            F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
-            F.count_distinct("company_id").alias("companies"))
-        overwrite_partitions(summary, out.intake, INTAKE_PARTS)
-    return sink
-
-
 def start_filing_intake(stream: DataFrame, out: StreamTables, available_now: bool = True,
                         processing_time: str | None = None):
     """Starts the daily intake query; returns it."""
     shared_dir(stream.sparkSession)
-    writer = _trigger(intake_updates(stream).writeStream.outputMode("update")
-                      .foreachBatch(_intake_sink(out))
-                      .option("checkpointLocation", out.checkpoint("intake")),
-                      available_now, processing_time)
-    return writer.start()
+    return _trigger(intake_updates(stream).writeStream.outputMode("update")
+                    .foreachBatch(_batches_to(out.intake))
+                    .option("checkpointLocation", out.checkpoint("intake")),
+                    available_now, processing_time).start()
 
 
 def await_all(queries) -> None:
@@ -312,68 +172,69 @@ def await_all(queries) -> None:
 
 def current_filings(spark: SparkSession, out: StreamTables) -> DataFrame:
     """The current filing of each company-month as kept by the stream."""
-    return spark.read.parquet(out.current).select(*CURRENT_COLUMNS)
+    return latest_rows(spark, out.current, KEY)
+
 
+def _graded(current: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    policy = company_sectors(companies, sectors, sector_cols=_THRESHOLDS)
+    return current.join(policy, "company_id").withColumn("rule_band", rule_band())
 
-def band_counts(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.band_counts).where(F.col("rule_band").isNotNull())
-            .groupBy("snapshot_month", "rule_band").agg(F.sum("num_companies").alias("num_companies")))
 
+def band_counts(current: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Companies per month and rule band."""
+    return (_graded(current, companies, sectors).where(F.col("rule_band").isNotNull())
+            .groupBy("snapshot_month", "rule_band").agg(F.count("*").alias("num_companies")))
 
-def monthly_trend(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.monthly_trend).groupBy("snapshot_month").agg(
-        F.sum("companies").alias("companies"), F.sum("total_workers").alias("total_workers"),
-        F.sum("national_workers").alias("national_workers"))
+
+def monthly_trend(current: DataFrame) -> DataFrame:
+    """Companies, staff and national share per month."""
+    return (current.groupBy("snapshot_month").agg(
+        F.count("*").alias("companies"), F.sum("total_headcount").alias("total_workers"),
+        F.sum("national_headcount").alias("national_workers"))
         .withColumn("national_pct", ratio_pct("national_workers", "total_workers", 2)))
 
 
-def downgrade_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.downgrade_alerts).where("dropped")
+def downgrade_alerts(current: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Company-months whose rule band is worse than the month before."""
+    graded = _graded(current, companies, sectors).select(*KEY, "filing_id", F.col("rule_band").alias("band"))
+    before = graded.select("company_id", F.add_months("snapshot_month", 1).alias("snapshot_month"),
+                           F.col("band").alias("prev_band"))
+    return (graded.join(before, KEY).where(band_rank("band") > band_rank("prev_band"))
             .select("company_id", "snapshot_month", "prev_band", "band", "filing_id"))
 
 
 def filing_intake(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return (spark.read.parquet(out.intake).groupBy("filed_date", "channel").agg(
-        F.sum("deliveries").alias("deliveries"), F.sum("filings").alias("filings"),
-        F.sum("companies").alias("companies"))
+    """Deliveries, filings and companies per day and channel."""
+    return (latest_rows(spark, out.intake, INTAKE_KEY).groupBy("filed_date", "channel").agg(
+        F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
+        F.count_distinct("company_id").alias("companies"))
         .select("filed_date", "channel", "deliveries", "filings",
                 (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"), "companies"))
 
 
-def _stream_tables(spark: SparkSession, path: str) -> StreamTables:
-    feed = f"{path.rstrip('/')}/{TABLE_FILES['filings']}.parquet"
-    return StreamTables(fresh_dir(spark, "stream"), buckets_for(stored_bytes(spark, feed)))
-
-
-def _run(spark: SparkSession, path: str, names: tuple) -> StreamTables:
-    out = _stream_tables(spark, path)
-    stream = filing_stream(spark, path, f"{TABLE_FILES['filings']}.parquet")
-    derived = DerivedTables(read_table(spark, path, "companies"), read_table(spark, path, "sectors"),
-                            names)
-    await_all(start_current_filings(stream, out, derived))
-    return out
-
-
 def run_stream_filings_upsert(spark: SparkSession, path: str) -> DataFrame:
-    return current_filings(spark, _run(spark, path, ()))
+    out = StreamTables(fresh_dir(spark, "stream"))
+    await_all(start_current_filings(filing_stream(spark, table_path(path, "filings")), out))
+    return current_filings(spark, out)
 
 
 def run_stream_band_counts(spark: SparkSession, path: str) -> DataFrame:
-    return band_counts(spark, _run(spark, path, ("band_counts",)))
+    return band_counts(run_stream_filings_upsert(spark, path), read_table(spark, path, "companies"),
+                       read_table(spark, path, "sectors"))
 
 
 def run_stream_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
-    return monthly_trend(spark, _run(spark, path, ("monthly_trend",)))
+    return monthly_trend(run_stream_filings_upsert(spark, path))
 
 
 def run_stream_downgrade_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return downgrade_alerts(spark, _run(spark, path, ("downgrade_alerts",)))
+    return downgrade_alerts(run_stream_filings_upsert(spark, path), read_table(spark, path, "companies"),
+                            read_table(spark, path, "sectors"))
 
 
 def run_stream_filing_intake(spark: SparkSession, path: str) -> DataFrame:
-    out = _stream_tables(spark, path)
-    stream = filing_stream(spark, path, f"{TABLE_FILES['filings']}.parquet")
-    start_filing_intake(stream, out).awaitTermination()
+    out = StreamTables(fresh_dir(spark, "stream"))
+    start_filing_intake(filing_stream(spark, table_path(path, "filings")), out).awaitTermination()
     return filing_intake(spark, out)
 
 

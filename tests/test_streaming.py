@@ -39,11 +39,9 @@ def _split_feed(spark, path, parts):
 
 def test_restarts_lose_and_double_nothing(spark, odd):
     feed = _split_feed(spark, odd, 4)
-    # Several buckets, so per-bucket partial counts are exercised too.
-    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"), buckets=4)
+    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"))
     staging = tempfile.mkdtemp(prefix="arrivals-")
-    derived = fs.DerivedTables(read_table(spark, odd, "companies"), read_table(spark, odd, "sectors"),
-                               ("band_counts", "monthly_trend", "downgrade_alerts"))
+    lookups = read_table(spark, odd, "companies"), read_table(spark, odd, "sectors")
     # Files arrive two at a time; the query stops after each arrival and restarts.
     for step, files in enumerate([["batch3", "batch0"], ["batch2", "batch1"]]):
         for name in files:
@@ -51,12 +49,14 @@ def test_restarts_lose_and_double_nothing(spark, odd):
             part = next(f for f in os.listdir(src) if f.endswith(".parquet"))
             os.link(os.path.join(src, part), os.path.join(staging, f"{name}.parquet"))
         stream = fs.filing_stream(spark, staging, max_files_per_trigger=1)
-        fs.await_all(fs.start_current_filings(stream, out, derived))
-    con = duck(odd)
-    for result, sql in [(fs.current_filings(spark, out), fs.STREAM_FILINGS_UPSERT_SQL),
-                        (fs.band_counts(spark, out), fs.STREAM_BAND_COUNTS_SQL),
-                        (fs.monthly_trend(spark, out), fs.STREAM_MONTHLY_TREND_SQL),
-                        (fs.downgrade_alerts(spark, out), fs.STREAM_DOWNGRADE_ALERTS_SQL)]:
+        fs.await_all(fs.start_current_filings(stream, out))
+        if not step:
+            fs.compact(spark, out.current, fs.KEY)
+    con, current = duck(odd), fs.current_filings(spark, out)
+    for result, sql in [(current, fs.STREAM_FILINGS_UPSERT_SQL),
+                        (fs.band_counts(current, *lookups), fs.STREAM_BAND_COUNTS_SQL),
+                        (fs.monthly_trend(current), fs.STREAM_MONTHLY_TREND_SQL),
+                        (fs.downgrade_alerts(current, *lookups), fs.STREAM_DOWNGRADE_ALERTS_SQL)]:
         _, _, expected = sql_rows(con, sql)
         assert rows_of(result) == expected
     # The quarantine query is stateless: every invalid delivery is kept once.
@@ -64,10 +64,33 @@ def test_restarts_lose_and_double_nothing(spark, odd):
     assert spark.read.parquet(out.quarantine).count() == invalid
 
 
-def test_bucket_count_follows_feed_size():
-    assert fs.buckets_for(0) == 1 and fs.buckets_for(5 << 20) == 1
-    assert fs.buckets_for(fs.BYTES_PER_BUCKET + 1) == 2
-    assert fs.buckets_for(100 << 40) == 12800
+def test_interrupted_and_replayed_batches_lose_nothing(spark, tmp_path):
+    table = str(tmp_path)
+    write = fs._batches_to(table)
+    rows = lambda *values: spark.createDataFrame(values, "k long, v long")
+    write(rows((1, 10), (2, 20)), 0)
+    write(rows((2, 21), (3, 30)), 1)
+    # A write that stopped halfway has left data but no marker of its end.
+    os.remove(os.path.join(table, "batch=1", "_SUCCESS"))
+    assert sorted(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == [(1, 10), (2, 20)]
+    write(rows((2, 21), (3, 30)), 1)
+    expected = [(1, 10), (2, 21), (3, 30)]
+    assert sorted(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == expected
+    fs.compact(spark, table, ["k"])
+    write(rows((3, 31)), 2)
+    assert sorted(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == [(1, 10), (2, 21), (3, 31)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_feed_may_be_a_file_or_a_folder(spark, odd, tmp_path, files):
+    feed = read_table(spark, odd, "filings")
+    path = str(tmp_path / "headcount_filings.parquet")
+    feed.repartition(files).write.parquet(path)
+    if files == 1:
+        path = os.path.join(path, next(f for f in os.listdir(path) if f.endswith(".parquet")))
+    out = fs.StreamTables(str(tmp_path / "out"))
+    fs.start_filing_intake(fs.filing_stream(spark, path), out).awaitTermination()
+    assert fs.filing_intake(spark, out).agg(F.sum("deliveries")).first()[0] == feed.count()
 
 
 def _feed_file(spark, folder, name, rows):
@@ -92,8 +115,7 @@ def test_correction_after_restart_retracts_alert_and_counts(spark):
 
     scratch = tempfile.mkdtemp(prefix="feed-")
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
-    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"), buckets=2)
-    derived = fs.DerivedTables(companies, sectors, ("band_counts", "downgrade_alerts"))
+    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"))
     first = [filing(1, 1, nov, 12, at), filing(2, 1, dec, 3, at), filing(2, 1, dec, 3, at),
              filing(3, 2, dec, 12, at)]
     # A correction filed later turns December back to Green; a filing for a month
@@ -103,11 +125,12 @@ def test_correction_after_restart_retracts_alert_and_counts(spark):
     for name, rows in [("a", first), ("b", second)]:
         os.link(_feed_file(spark, scratch, name, rows), os.path.join(arrivals, f"{name}.parquet"))
         stream = fs.filing_stream(spark, arrivals)
-        fs.await_all(fs.start_current_filings(stream, out, derived)
+        fs.await_all(fs.start_current_filings(stream, out)
                      + [fs.start_filing_intake(stream, out)])
-        alerts = {(r.company_id, r.snapshot_month) for r in fs.downgrade_alerts(spark, out).collect()}
+        rows = fs.current_filings(spark, out)
+        alerts = {(r.company_id, r.snapshot_month) for r in fs.downgrade_alerts(rows, companies, sectors).collect()}
         counts = {(r.snapshot_month, r.rule_band): r.num_companies
-                  for r in fs.band_counts(spark, out).collect()}
+                  for r in fs.band_counts(rows, companies, sectors).collect()}
         if name == "a":
             assert alerts == {(1, dec)}
             assert counts == {(nov, "Green"): 1, (dec, "Red"): 1, (dec, "Green"): 1}
