@@ -1,7 +1,8 @@
 """Constraint checks that the Parquet inputs cannot enforce themselves.
 
 Each check returns the offending rows with a ``rule`` and ``column_name``, so
-the same rows can be counted and written to a quarantine.  NULL values fail
+the same rows can be counted and written to a quarantine.  Rows of a repeated key
+carry that ``key``, so keys can be counted too.  NULL values fail
 only ``not_null``; the other checks treat them as passing.
 """
 
@@ -17,9 +18,13 @@ from bandwise.functions.validity import is_first_of_month
 SIZE_LABELS = ["Small", "Medium", "Large"]
 
 
-def _tag(rows: DataFrame, rule: str, column: str) -> DataFrame:
-    return rows.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-                       F.to_json(F.struct(*rows.columns)).alias("row"))
+def _json(columns: list[str]):
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row")
+
+
+def _tag(rows: DataFrame, rule: str, column: str, columns: list[str], key=None) -> DataFrame:
+    return rows.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), _json(columns),
+                       (F.lit(None).cast("string") if key is None else key).alias("key"))
 
 
 def row_violations(df: DataFrame, domain: list[tuple[str, object]] = ()) -> DataFrame:
@@ -32,21 +37,21 @@ def row_violations(df: DataFrame, domain: list[tuple[str, object]] = ()) -> Data
     failed = F.filter(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"),
                                                        F.lit(col).alias("column_name")))
                                  for cond, rule, col in checks]), lambda x: x.isNotNull())
-    rows = df.select(F.explode(failed).alias("v"), F.to_json(F.struct(*df.columns)).alias("row"))
-    return rows.select("v.rule", "v.column_name", "row")
+    rows = df.select(F.explode(failed).alias("v"), _json(df.columns))
+    return rows.select("v.rule", "v.column_name", "row", F.lit(None).cast("string").alias("key"))
 
 
 def duplicate_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values (all parts non-NULL) that occur more than once, one row each."""
+    """All rows whose key (all parts non-NULL) occurs more than once."""
     present = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    repeated = present.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return _tag(repeated, "duplicate_key", ",".join(keys))
+    repeated = present.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).select(*keys)
+    return _tag(present.join(repeated, keys), "duplicate_key", ",".join(keys), df.columns, _json(keys))
 
 
 def orphan_violations(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL key is missing from the parent."""
     rows = child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
-    return _tag(rows.select(*child.columns), "orphan", key)
+    return _tag(rows, "orphan", key, child.columns)
 
 
 def input_violations(sectors: DataFrame, companies: DataFrame,
@@ -75,7 +80,7 @@ def input_violations(sectors: DataFrame, companies: DataFrame,
 
 
 def tagged(violations: dict[str, list[DataFrame]]) -> DataFrame:
-    """All violations as one table of (table_name, rule, column_name, row)."""
-    parts = [v.select(F.lit(table).alias("table_name"), "rule", "column_name", "row")
+    """All violations as one table of (table_name, rule, column_name, row, key)."""
+    parts = [v.select(F.lit(table).alias("table_name"), "rule", "column_name", "row", "key")
              for table, checks in violations.items() for v in checks]
     return reduce(DataFrame.unionByName, parts)

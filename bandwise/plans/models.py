@@ -17,7 +17,7 @@ from bandwise.functions.exact import half_up
 from bandwise.functions.validity import is_first_of_month
 from bandwise.operators.enrich import attach_company_sectors, company_sectors
 from bandwise.operators import markov
-from bandwise.plans.trends import company_month_sums, month_number
+from bandwise.plans.trends import company_month_statement, month_number
 from bandwise.session import shared_dir
 from bandwise.sources.tables import Tables, read_tables
 
@@ -56,7 +56,7 @@ def company_month_features(t: Tables) -> DataFrame:
     band and its margin above the band's lower bound, change since the
     previous month, size, and the label: a worse rule band in month m + 1
     (NULL when month m + 1 is not reported)."""
-    sums = company_month_sums(t.snapshots).withColumnsRenamed(
+    sums = company_month_statement(t.snapshots).withColumnsRenamed(
         {"total": "total_headcount", "national": "national_headcount"})
     rows = sums.join(company_sectors(t.companies, t.sectors, sector_cols=_THRESHOLDS), "company_id")
     rows = (rows.withColumn("share_bp", half_up(F.col("national_headcount") * 10000, "total_headcount"))
@@ -146,9 +146,10 @@ def headcount_forecast(t: Tables) -> DataFrame:
     error than trend, smoothing and seasonal variants, as headcounts move
     like random walks.  The interval adds the company's own 10th and 90th
     percentile month-to-month change (an 80 percent band), when it has at
-    least three changes between consecutive months.
+    least three changes between consecutive months.  Companies that no longer
+    report keep the forecast for the month after their last one.
     """
-    sums = company_month_sums(t.snapshots).withColumn("n", month_number())
+    sums = company_month_statement(t.snapshots).withColumn("n", month_number())
     by_company = Window.partitionBy("company_id").orderBy("n")
     consecutive = (F.col("n") - F.lag("n").over(by_company)) == 1
     sums = (sums.withColumn("d_total", F.when(consecutive, F.col("total") - F.lag("total").over(by_company)))

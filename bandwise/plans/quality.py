@@ -21,14 +21,16 @@ def validate_inputs(t: Tables, quarantine: str | None = None) -> DataFrame:
     """Violations per (table, rule, column) of sectors, companies and snapshots.
 
     With ``quarantine`` set, every violating row is first written there with
-    its table, rule and column (the row itself as JSON).
+    its table, rule and column (the row itself as JSON).  A repeated key counts
+    once, but all rows that hold it are in the quarantine.
     """
     violations = tagged(input_violations(t.sectors, t.companies, t.snapshots))
     if quarantine:
         violations.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
         violations = t.spark.read.parquet(quarantine)
     return (violations.groupBy("table_name", "rule", "column_name")
-            .agg(F.count("*").alias("violations")))
+            .agg(F.when(F.col("rule") == "duplicate_key", F.count_distinct("key"))
+                 .otherwise(F.count("*")).alias("violations")))
 
 
 def duplicate_company_months(t: Tables) -> DataFrame:
@@ -53,9 +55,9 @@ def duplicate_company_names(t: Tables) -> DataFrame:
 
 
 def normalized_city(city="city"):
-    """Trimmed, inner spaces collapsed, lower-cased."""
+    """White space of any kind collapsed, then trimmed, lower-cased."""
     c = F.col(city) if isinstance(city, str) else city
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
 def city_name_variants(t: Tables) -> DataFrame:
@@ -177,7 +179,7 @@ GROUP BY company_name HAVING count(*) >= 2
 """
 
 CITY_NAME_VARIANTS_SQL = """
-SELECT lower(regexp_replace(trim(city), '\\s+', ' ', 'g')) AS city_key,
+SELECT lower(trim(regexp_replace(city, '\\s+', ' ', 'g'))) AS city_key,
        list_sort(list(DISTINCT city)) AS spellings, count(*) AS num_companies
 FROM companies WHERE city IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT city) >= 2

@@ -15,7 +15,7 @@ from bandwise.functions.bands import BELOW_GREEN_BANDS, is_compliant, rule_band
 from bandwise.functions.exact import ratio_pct, replacement_gap
 from bandwise.functions.validity import is_first_of_month
 from bandwise.operators.enrich import attach_company_sectors, company_sectors
-from bandwise.plans.trends import company_month_sums, noncompliant_streaks
+from bandwise.plans.trends import company_month_statement, noncompliant_streaks
 from bandwise.sources.tables import Tables, read_tables
 
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
@@ -24,8 +24,8 @@ _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 def company_scorecard(t: Tables) -> DataFrame:
     """Per company of a known sector with snapshot rows: rows and the percent
     with a compliant stored band, first-of-month months reported, the latest
-    reported month's rule band and replacement hire gap (from its summed
-    counts; 0 when Green or better), and the longest run of consecutive
+    reported month's rule band and replacement hire gap (0 when Green or
+    better), and the longest run of consecutive
     non-compliant months (0 when none)."""
     rows = attach_company_sectors(t.snapshots, t.companies, t.sectors,
                                   ("company_name",), ("sector_name",))
@@ -33,7 +33,7 @@ def company_scorecard(t: Tables) -> DataFrame:
         F.count("*").alias("observations"),
         F.count_if(is_compliant("band")).alias("compliant_rows"),
         F.count_distinct(F.when(is_first_of_month(), F.col("snapshot_month"))).alias("months_reported"))
-    latest = (company_month_sums(t.snapshots).groupBy("company_id")
+    latest = (company_month_statement(t.snapshots).groupBy("company_id")
               .agg(F.max(F.struct("snapshot_month", "total", "national")).alias("l"))
               .select("company_id", F.col("l.snapshot_month").alias("latest_month"),
                       F.col("l.total").alias("total_headcount"),
@@ -70,17 +70,17 @@ history AS (
          count(*) FILTER (WHERE band IN ('Platinum', 'High Green', 'Green')) AS compliant_rows,
          count(DISTINCT CASE WHEN day(snapshot_month) = 1 THEN snapshot_month END) AS months_reported
   FROM wide GROUP BY 1, 2, 3),
-sums AS (
-  SELECT company_id, snapshot_month, sum(total_headcount) AS total, sum(national_headcount) AS national
+stated AS (
+  SELECT company_id, snapshot_month, total_headcount AS total, national_headcount AS national
   FROM monthly_snapshots
-  WHERE day(snapshot_month) = 1 AND total_headcount IS NOT NULL AND national_headcount IS NOT NULL
-  GROUP BY 1, 2),
+  WHERE day(snapshot_month) = 1 AND total_headcount IS NOT NULL AND national_headcount IS NOT NULL),
 latest AS (
   SELECT l.company_id, l.snapshot_month AS latest_month, {_RULE} AS latest_rule_band,
          CASE WHEN {_RULE} IN ('Yellow', 'Red') THEN greatest(0, {_NEEDED} - l.national)
               WHEN {_RULE} IS NOT NULL THEN 0 END AS latest_hire_gap
-  FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY snapshot_month DESC) AS pos
-        FROM sums) l
+  FROM (SELECT *, row_number() OVER (PARTITION BY company_id
+                                           ORDER BY snapshot_month DESC, total DESC, national DESC) AS pos
+        FROM stated) l
   JOIN companies c ON c.company_id = l.company_id JOIN sectors k ON k.sector_id = c.sector_id
   WHERE l.pos = 1),
 bad AS (

@@ -168,6 +168,16 @@ def company_month_sums(snapshots: DataFrame) -> DataFrame:
                 F.sum("national_headcount").alias("national")))
 
 
+def company_month_statement(snapshots: DataFrame) -> DataFrame:
+    """One statement per company and first-of-month date, over rows with both counts:
+    where a month was loaded twice, the one of higher total, then national count."""
+    stated = F.max(F.struct(F.col("total_headcount").alias("total"), F.col("national_headcount").alias("national")))
+    return (snapshots.where(is_first_of_month() & F.col("total_headcount").isNotNull()
+                            & F.col("national_headcount").isNotNull())
+            .groupBy("company_id", "snapshot_month").agg(stated.alias("s"))
+            .select("company_id", "snapshot_month", "s.total", "s.national"))
+
+
 def rolling_share_12m(t: Tables) -> DataFrame:
     """Per company-month: pooled share over the trailing twelve calendar months."""
     sums = company_month_sums(t.snapshots).withColumn("n", month_number())

@@ -36,7 +36,7 @@ def _field(parts, i: int):
 def classified_lines(uploads: DataFrame) -> DataFrame:
     """Upload lines with typed fields, ``skip`` for empty and header lines, and
     ``reason``, the first check a non-skipped line fails (NULL when valid)."""
-    text = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), r"\r\z", "")
     rows = uploads.withColumn("text", text).withColumn("parts", F.split("text", ",", -1))
     header = F.coalesce(F.lower(F.trim(F.get(F.col("parts"), 0))) == "company_id", F.lit(False))
     rows = rows.select(

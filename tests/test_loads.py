@@ -77,7 +77,16 @@ def test_validation_quarantine_holds_each_violating_row(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path))
     by_rule = {(r.table_name, r.rule, r.column_name): r["count"]
                for r in stored.groupBy("table_name", "rule", "column_name").count().collect()}
-    assert by_rule == counts
+    assert {k: n for k, n in by_rule.items() if k[1] != "duplicate_key"} == {
+        k: n for k, n in counts.items() if k[1] != "duplicate_key"}
     assert counts[("monthly_snapshots", "orphan", "company_id")] == 1
     assert counts[("monthly_snapshots", "domain", "snapshot_month")] == 1
     assert counts[("companies", "orphan", "sector_id")] == 1
+
+
+def test_quarantine_holds_all_rows_of_a_repeated_key(spark, tmp_path):
+    rows = [(1, DEC, 100, 10, None), (1, DEC, 100, 11, "Green"), (1, DEC, 100, 11, "Green")]
+    counts = {r.rule: r.violations for r in quality.validate_inputs(tables(spark, rows), str(tmp_path)).collect()}
+    assert counts == {"duplicate_key": 1, "not_null": 1}
+    kept = spark.read.parquet(str(tmp_path)).where("rule = 'duplicate_key'").collect()
+    assert len(kept) == 3 and any('"band":null' in r.row for r in kept)

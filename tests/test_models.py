@@ -99,7 +99,7 @@ def test_band_drop_scores_every_company_once(t):
 
 
 def test_forecast_point_is_last_reported_value(t):
-    sums = trends.company_month_sums(t.snapshots).toPandas()
+    sums = trends.company_month_statement(t.snapshots).toPandas()
     last = sums.sort_values("snapshot_month").groupby("company_id").tail(1).set_index("company_id")
     got = models.headcount_forecast(t).toPandas().set_index("company_id")
     assert set(got.index) == set(last.index)
@@ -156,3 +156,19 @@ def test_transition_counts_equal_explicit_pairs(spark, request, which):
           AND x.band IN {bands_} AND y.band IN {bands_}
         GROUP BY 1, 2, 3""").fetchall()}
     assert got == expected
+
+
+def test_months_loaded_twice_count_once(spark):
+    import math
+
+    from bandwise.plans.scorecard import company_scorecard
+    from tests.builders import DEC, NOV, tables
+    rows = [(1, NOV, 90, 2, "Red"), (1, DEC, 100, 2, "Red"), (1, DEC, 100, 2, "Red"),
+            (2, DEC, 100, 4, "Red"), (2, DEC, 100, 3, "Red")]
+    t = tables(spark, rows)
+    forecast = {r.company_id: (r.total_forecast, r.national_forecast) for r in models.headcount_forecast(t).collect()}
+    assert forecast == {1: (100, 2), 2: (100, 4)}
+    # Green needs 10 of 100 staff.
+    assert {r.company_id: r.latest_hire_gap for r in company_scorecard(t).collect()} == {1: 8, 2: 6}
+    assert {r.log_total for r in models.company_month_features(t).where("snapshot_month = '2023-12-01'").collect()} == {
+        math.log1p(100)}

@@ -233,3 +233,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     split = t.with_tables(snapshots=t.snapshots.repartition(13), companies=t.companies.repartition(5))
     for report in (sectors.sector_benchmark, trends.best_worst_month, gaps.hire_gap):
         assert sorted(map(tuple, report(t).collect())) == sorted(map(tuple, report(split).collect()))
+
+
+def test_city_variants_ignore_any_white_space(spark):
+    companies = [(k, f"Co {k}", city, 1, "Small") for k, city in enumerate(["Ras Sarab", "Ras Sarab\t", "\u00a0ras  sarab"])]
+    row = quality.city_name_variants(tables(spark, companies=companies)).collect()
+    assert [(r.city_key, r.num_companies) for r in row] == [("ras sarab", 3)]
+
+
+def test_upload_line_loses_one_carriage_return(spark):
+    # A made-up line that ends in two.
+    line = "7,2023-12-01,100,10,Green\r\r"
+    text = uploads.classified_lines(tables(spark, uploads=[(1, "u.csv", 1, line, dt.datetime(2024, 1, 5))]).uploads)
+    assert text.first().text == line[:-1]
+
+
+def test_a_cluster_session_needs_a_shared_folder():
+    import pytest
+    from types import SimpleNamespace
+    from bandwise.session import shared_dir
+    remote = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None),
+                             sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(remote)
