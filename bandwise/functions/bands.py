@@ -37,15 +37,6 @@ def band_rank(band) -> Column:
     return rank
 
 
-def rank_band(rank) -> Column:
-    """The band label of a rank from :func:`band_rank`."""
-    rank = _col(rank)
-    label = None
-    for i, name in enumerate(BANDS, start=1):
-        label = F.when(rank == i, F.lit(name)) if label is None else label.when(rank == i, F.lit(name))
-    return label
-
-
 def is_compliant(band) -> Column:
     """True when the label is exactly Platinum, High Green or Green; never NULL."""
     return F.coalesce(_col(band).isin(COMPLIANT_BANDS), F.lit(False))

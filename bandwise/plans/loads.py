@@ -16,13 +16,10 @@ from bandwise.functions.bands import rule_band
 from bandwise.functions.exact import share_bp
 from bandwise.functions.validity import rejection_reason
 from bandwise.operators.enrich import DEFAULT_MONTH, as_date, in_month, sector_policy
-from bandwise.schema import GRADED
 from bandwise.session import fresh_dir
 from bandwise.sources.sinks import replace_partition, write_table
 from bandwise.sources.tables import Tables, read_tables
 
-GRADED_COLUMNS = GRADED.fieldNames()
-
 
 def snapshot_key(company="company_id", month="snapshot_month"):
     """``company_id * 1000000 + year * 100 + month``: unique per company-month
