@@ -8,8 +8,9 @@ equal by chance, estimates how similar two sets are, and pairs that pass are
 confirmed on their full sets.
 
 A band may bring thousands of sets together, so its pairs are not written out: each set is
-first compared with the band's smallest one, and then only sets of a band that are still in
-different groups are compared with each other.  No set, pair or partner is left out.
+first compared with the band's best connected one, mostly the text the others were copied
+from, and then only sets of a band that are still in different groups are compared with
+each other.  No set, pair or partner is left out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA = 1024
 # Over three standard deviations of an estimate at the threshold.
 ESTIMATE_MARGIN = 0.07
+# As many document ids, 8 bytes each, are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 22
 _FACTORS = (mix(np.arange(1, MINIMA + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -124,15 +127,20 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     set_id with its bands and the ``first_id`` of its documents."""
     close = lambda a, b: estimated_similarity(F.col(a), F.col(b)) >= SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
     banded = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("set_id").alias("leader")).where("members > 1")
-    members = stored(banded.join(shared.drop("members"), "band"), "band-members")
-    involved = stored(members.select("set_id").distinct().join(sets.select("set_id", "first_id"), "set_id"), "band-sets")
-    texts = docs.join(involved.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(banded.join(shared, "band"), "band-members")
+    reach = members.groupBy("set_id").agg(F.sum("members").alias("reach"))
+    involved = stored(reach.join(sets, "set_id"), "band-sets")
+    ids = involved.select(F.col("first_id").alias("doc_id")).distinct()
+    texts = docs.join(F.broadcast(ids) if involved.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     shingles = stored(list_shingles(texts).join(involved.select("set_id"), "set_id", "left_semi")
                       .dropDuplicates(["set_id"]), "shingle-sets")
 
     signed = lambda name: shingles.select(F.col("set_id").alias(name), F.col("minima").alias(f"of_{name}"))
-    led = members.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    leaders = members.join(involved.select("set_id", "reach"), "set_id").groupBy("band").agg(
+        F.max(F.struct("reach", "set_id"))["set_id"].alias("leader"))
+    led = members.join(leaders, "band").where("set_id != leader").select(
+        F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
     led = led.join(signed("a"), "a").join(signed("b"), "b").where(close("of_a", "of_b")).select("a", "b")
     links = confirm_links(led, shingles).checkpoint()
     groups = components(links)
@@ -140,11 +148,13 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     placed = (members.select("band", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = placed.join(mixed.select("band"), "band").join(shingles.select("set_id", "minima"), "set_id")
+    open_ = (placed.join(mixed.select("band"), "band").join(shingles.select("set_id", "minima"), "set_id")
+             .join(involved.select("set_id", "bands"), "set_id"))
     side = lambda name: open_.select("band", F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"),
-                                     F.col("minima").alias(f"of_{name}"))
+                                     F.col("minima").alias(f"of_{name}"), F.col("bands").alias(f"bands_{name}"))
+    # Two sets may share many bands; the first of those yields the pair.
     rest = side("a").join(side("b"), "band").where(F.col("a") < F.col("b")).where("root_a != root_b").where(
-        close("of_a", "of_b")).select("a", "b").distinct()
+        close("of_a", "of_b")).where("get(array_intersect(bands_a, bands_b), 0) = band").select("a", "b")
     more = confirm_links(rest, shingles).checkpoint()
     return groups if more.isEmpty() else components(links.unionByName(more))
 
