@@ -26,10 +26,12 @@ _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 
 
 def filing_rejections(t: Tables) -> DataFrame:
-    """Each distinct filing that fails a validity rule, with the first rule failed."""
-    return (distinct_filings(t.filings)
-            .select("filing_id", "company_id", "snapshot_month", rejection_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """Each distinct filing that fails a validity rule, with the first rule failed.
+
+    Repeated deliveries are identical, so only the few that fail are shuffled."""
+    return distinct_filings(
+        t.filings.select("filing_id", "company_id", "snapshot_month", rejection_reason().alias("reason"))
+        .where(F.col("reason").isNotNull()))
 
 
 def merge_filings_into_snapshots(t: Tables, out: str) -> DataFrame:
@@ -84,15 +86,19 @@ def filing_revisions(t: Tables) -> DataFrame:
         (F.col("l.national_headcount") - F.col("f.national_headcount")).alias("national_change"))
 
 
-def late_filings(t: Tables, deadline_days: int = 30) -> DataFrame:
-    """Company-months first filed after the deadline: ``deadline_days`` after
-    the end of the month."""
+def _first_filings(t: Tables, deadline_days: int) -> DataFrame:
+    """When each company-month was first filed and when it was due."""
     firsts = (t.filings.where(F.col("company_id").isNotNull() & F.col("snapshot_month").isNotNull())
               .groupBy(*KEY).agg(F.min("filed_at").alias("first_filed_at")))
     due_date = F.date_add(F.add_months(F.trunc("snapshot_month", "month"), 1), deadline_days)
-    rows = firsts.withColumn("due_date", due_date).withColumn(
+    return firsts.withColumn("due_date", due_date).withColumn(
         "due_at", F.col("due_date").cast("timestamp_ntz"))
-    return (rows.where(F.col("first_filed_at") > F.col("due_at"))
+
+
+def late_filings(t: Tables, deadline_days: int = 30) -> DataFrame:
+    """Company-months first filed after the deadline: ``deadline_days`` after
+    the end of the month."""
+    return (_first_filings(t, deadline_days).where(F.col("first_filed_at") > F.col("due_at"))
             .select(*KEY, "first_filed_at", "due_at",
                     F.datediff(F.to_date("first_filed_at"), "due_date").cast("long").alias("days_late")))
 
@@ -137,12 +143,12 @@ def filing_channel_quality(t: Tables) -> DataFrame:
     validity rule and their percent, and repeated deliveries, to see which
     intake path brings bad data."""
     month = F.trunc(F.to_date("filed_at"), "month").alias("filed_month")
-    per_channel = (t.filings.groupBy(month, "channel").agg(F.count("*").alias("deliveries"))
-                   .join(distinct_filings(t.filings)
-                         .groupBy(F.trunc(F.to_date("filed_at"), "month").alias("filed_month"), "channel")
-                         .agg(F.count("*").alias("filings"),
-                              F.count_if(rejection_reason().isNotNull()).alias("rejected_filings")),
-                         ["filed_month", "channel"]))
+    per_filing = (t.filings.where(F.col("filed_at").isNotNull() & F.col("channel").isNotNull())
+                  .groupBy("filing_id", month, "channel", rejection_reason().isNotNull().alias("rejected"))
+                  .agg(F.count("*").alias("deliveries")))
+    per_channel = per_filing.groupBy("filed_month", "channel").agg(
+        F.count("*").alias("filings"), F.count_if("rejected").alias("rejected_filings"),
+        F.sum("deliveries").alias("deliveries"))
     return per_channel.select(
         "filed_month", "channel", "filings", "rejected_filings",
         ratio_pct("rejected_filings", "filings").alias("rejected_pct"),
@@ -166,14 +172,9 @@ def correction_impact_by_month(t: Tables) -> DataFrame:
 def late_filing_rate_by_month(t: Tables, deadline_days: int = 30) -> DataFrame:
     """Per month: filed company-months and the percent first filed after the
     deadline (``deadline_days`` after the month ends)."""
-    filed = (t.filings.where(F.col("company_id").isNotNull() & F.col("snapshot_month").isNotNull())
-             .select(*KEY).distinct()
-             .groupBy("snapshot_month").agg(F.count("*").alias("company_months")))
-    late = late_filings(t, deadline_days).groupBy("snapshot_month").agg(
-        F.count("*").alias("late_company_months"))
-    return (filed.join(late, "snapshot_month", "left")
-            .select("snapshot_month", "company_months",
-                    F.coalesce("late_company_months", F.lit(0).cast("long")).alias("late_company_months"))
+    return (_first_filings(t, deadline_days).groupBy("snapshot_month")
+            .agg(F.count("*").alias("company_months"),
+                 F.count_if(F.col("first_filed_at") > F.col("due_at")).alias("late_company_months"))
             .withColumn("late_pct", ratio_pct("late_company_months", "company_months")))
 
 
