@@ -3,14 +3,21 @@
     python -m bandwise hire_gap --data s3://bucket/quota --out s3://bucket/reports/hire_gap
 
 The query name is that of a ``run_<name>`` function in one of the query
-modules.  Without ``--out`` the first rows are printed instead.
+modules.  Without ``--out`` the first rows are printed instead.  Reports on other months
+than the default ones take them as options, e.g. ``--month 2023-06-01``.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+import sys
 
+from bandwise.sources.tables import read_tables
+
+MONTHS = {"month": "month to report on", "prev": "earlier month to compare it with",
+          "start": "first month of a span", "end": "last month of a span"}
 MODULES = ["bandwise.plans.workforce", "bandwise.plans.bands", "bandwise.plans.gaps",
            "bandwise.plans.sectors", "bandwise.plans.trends", "bandwise.plans.grading",
            "bandwise.plans.filings", "bandwise.plans.quality", "bandwise.plans.loads",
@@ -28,6 +35,16 @@ def find_query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
+def report_on(name: str, months: dict[str, str]):
+    """A runner like :func:`find_query`'s for the report on the given ``months``."""
+    report = getattr(sys.modules[find_query(name).__module__], name, None)
+    takes = inspect.signature(report).parameters if report else {}
+    needed = [p for p in takes.values() if p.default is p.empty]
+    if len(needed) != 1 or not months.keys() <= takes.keys():
+        raise SystemExit(f"{name} does not take " + ", ".join(f"--{m}" for m in months))
+    return lambda spark, path: report(read_tables(spark, path), **months)
+
+
 def query_names() -> list[str]:
     names = []
     for module in MODULES:
@@ -41,15 +58,18 @@ def main(argv=None) -> None:
     parser.add_argument("--data", help="folder holding the input tables")
     parser.add_argument("--out", help="folder to write the result to, as Parquet")
     parser.add_argument("--list", action="store_true", help="list the query names")
+    for option, text in MONTHS.items():
+        parser.add_argument(f"--{option}", help=f"{text}, as its first day")
     args = parser.parse_args(argv)
     if args.list or not args.query:
         print("\n".join(query_names()))
         return
     if not args.data:
         parser.error("--data is required")
+    months = {option: getattr(args, option) for option in MONTHS if getattr(args, option)}
+    run = report_on(args.query, months) if months else find_query(args.query)
     from bandwise.session import build_session
-    spark = build_session()
-    result = find_query(args.query)(spark, args.data)
+    result = run(build_session(), args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
