@@ -5,7 +5,8 @@ kept, so any two texts that share ``SEED + WINDOW - 1`` words in a row share a s
 Each occurrence of a seed is matched with its first one, that in the smallest document, which
 keeps the matches linear however often a passage occurs.  The matches of two documents are
 chained where both positions grow, at a cost for gaps, with a Fenwick tree; chains are then
-aligned word by word and extended at both ends, which finds passages with small changes too.
+aligned word by word and extended at both ends, which finds passages with small changes too,
+and split where the texts differ.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SEED, WINDOW = 8, 16
 MIN_WORDS = 50
 GAP_COST = 0.1
 MISMATCH_COST = 3
+MAX_DROP = 30
+OWN_WORDS = 5
 PASSAGE = ("doc_id long, doc_key long, first_word long, end_word long, source_doc_id long, "
            "source_first_word long, source_end_word long, matched_words long")
 
@@ -95,25 +98,62 @@ def _reach(same: np.ndarray) -> int:
     return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
 
 
-def align_chain(words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> tuple[int, ...]:
-    """The passage a chain stands for: its bounds in both texts and its equal words."""
+def equal_words(words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the equal words along a chain, extended at both ends, are in both texts."""
     a, b = int(at[0]), int(source_at[0])
     n = min(a, b)
     left = _reach((words[a - n:a] == source[b - n:b])[::-1])
-    matched = int((words[a - left:a] == source[b - left:b]).sum())
+    runs = [(a - left, b - left, left)]
     for i, j, i2, j2 in zip(at.tolist(), source_at.tolist(), at[1:].tolist(), source_at[1:].tolist()):
-        n = min(i2 - i, j2 - j)
-        ahead = words[i:i + n] == source[j:j + n]
-        if i2 - i == j2 - j:
-            matched += int(ahead.sum())
-        else:  # words were added or left out: what agrees from either side counts
-            behind = words[i2 - n:i2] == source[j2 - n:j2]
-            matched += int((np.cumsum(ahead) + np.append(np.cumsum(behind[::-1])[::-1][1:], 0)).max())
-    a2, b2 = int(at[-1]), int(source_at[-1])
-    n = min(len(words) - a2, len(source) - b2)
-    same = words[a2:a2 + n] == source[b2:b2 + n]
-    right = _reach(same)
-    return a - left, a2 + right, b - left, b2 + right, matched + int(same[:right].sum())
+        n = k = min(i2 - i, j2 - j)
+        if i2 - i != j2 - j:  # words were added or left out: where most words agree on either side of it
+            ahead = np.cumsum(words[i:i + n] == source[j:j + n])
+            behind = np.cumsum((words[i2 - n:i2] == source[j2 - n:j2])[::-1])[::-1]
+            k = int((np.append(0, ahead) + np.append(behind, 0)).argmax())
+        runs += [(i, j, k), (i2 - n + k, j2 - n + k, n - k)]
+    a, b = int(at[-1]), int(source_at[-1])
+    n = min(len(words) - a, len(source) - b)
+    runs.append((a, b, _reach(words[a:a + n] == source[b:b + n])))
+    places, others = (np.concatenate([np.arange(r[side], r[side] + r[2]) for r in runs]) for side in (0, 1))
+    same = words[places] == source[others]
+    return places[same], others[same]
+
+
+def split_passages(places: np.ndarray, others: np.ndarray) -> list[slice]:
+    """Parts of the equal words of a chain that are passages: an equal word counts 1, one that
+    differs ``-MISMATCH_COST``, and a passage ends at its highest score once that has fallen
+    by more than ``MAX_DROP``.  So at least three in four of its words are equal."""
+    lost = np.maximum(np.diff(places), np.diff(others)) - 1
+    ends = np.append(np.flatnonzero(lost), len(places) - 1) + 1
+    sizes, costs = np.diff(ends, prepend=0).tolist(), (MISMATCH_COST * np.append(lost, 0)[ends - 1]).tolist()
+    ends, parts, k = [0, *ends.tolist()], [], 0
+    while k < len(sizes):
+        score, best, last = 0, 0, k
+        for m in range(k, len(sizes)):
+            score += sizes[m]
+            if score > best:
+                best, last = score, m
+            score -= costs[m]
+            if score <= 0 or best - score > MAX_DROP:
+                break
+        parts.append(slice(ends[k], ends[last + 1]))
+        k = last + 1
+    return parts
+
+
+def align_chain(words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, min_words: int) -> list[tuple]:
+    """The passages of ``min_words`` equal words that a chain stands for: bounds in both
+    texts, equal words, and the spans to cut, which spare ``OWN_WORDS`` or more on end
+    that only this text has."""
+    places, others = equal_words(words, source, at, source_at)
+    found = []
+    for part in split_passages(places, others):
+        p, q = places[part], others[part]
+        if len(p) >= min_words:
+            cuts = np.split(p, np.flatnonzero(np.diff(p) > OWN_WORDS) + 1)
+            found.append((int(p[0]), int(p[-1]) + 1, int(q[0]), int(q[-1]) + 1, len(p),
+                          [{"first_word": int(c[0]), "end_word": int(c[-1]) + 1} for c in cuts]))
+    return found
 
 
 def _chains(batches):
@@ -137,23 +177,25 @@ def _word_numbers(batches):
             [batch["doc_key"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), numbers)], ["doc_key", "words"])
 
 
-def _aligned(batches):
-    names = [f.split()[0] for f in PASSAGE.split(", ")]
-    for batch in batches:
-        lists = [batch[n] for n in ("words", "source_words", "at", "source_at")]
-        rows = [align_chain(*(x.values.to_numpy() for x in row)) for row in zip(*lists)]
-        a, a2, b, b2, matched = (pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 5))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["doc_key"], a, a2, batch["source_doc_id"], b, b2, matched], names)
+def _aligned(min_words: int):
+    spans = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())]))
 
+    def aligned(batches):
+        names = [f.split()[0] for f in PASSAGE.split(", ")] + ["cuts"]
+        for batch in batches:
+            lists = [batch[n] for n in ("words", "source_words", "at", "source_at")]
+            rows = [(k, *found) for k, row in enumerate(zip(*lists))
+                    for found in align_chain(*(x.values.to_numpy() for x in row), min_words)]
+            of, a, a2, b, b2, matched, cuts = zip(*rows) if rows else [()] * 7
+            of, a, a2, b, b2, matched = (pa.array(c, pa.int64()) for c in (of, a, a2, b, b2, matched))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(of), batch["doc_key"].take(of), a, a2, batch["source_doc_id"].take(of), b, b2,
+                 matched, pa.array(cuts, spans)], names)
+    return aligned
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per passage of a document that an earlier one, by doc_id, has too, with at
-    least ``min_words`` equal words: its words, from ``first_word`` up to ``end_word``, and
-    those of the source.
 
-    Documents without repeated passages have no row, and so have null, empty and short
-    texts.  Equal rows are one document; extra columns are left out."""
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """``repeated_passages`` with the spans to cut."""
     seeds = find_seeds(docs)
     place = F.struct("doc_id", "doc_key", "at")
     shared = seeds.groupBy("seed").agg(F.min(place).alias("source"), F.min("doc_key").alias("low"),
@@ -169,7 +211,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     words = stored(texts.mapInArrow(_word_numbers, "doc_key long, words array<int>").dropDuplicates(["doc_key"]), "words")
     source = words.select(F.col("doc_key").alias("source_key"), F.col("words").alias("source_words"))
     pairs = chains.join(words, "doc_key").join(source, "source_key")
-    return pairs.mapInArrow(_aligned, PASSAGE).where(F.col("matched_words") >= min_words)
+    return pairs.mapInArrow(_aligned(min_words), PASSAGE + ", cuts array<struct<first_word: long, end_word: long>>")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per passage of a document that an earlier one, by doc_id, has too, with at
+    least ``min_words`` equal words: its words, from ``first_word`` up to ``end_word``, and
+    those of the source.  Text that differs ends a passage, unless it is short.
+
+    Documents without repeated passages have no row, and so have null, empty and short
+    texts.  Equal rows are one document; extra columns are left out."""
+    return _passages(docs, min_words).drop("cuts")
 
 
 def _cut_words(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -190,10 +242,9 @@ def _cut_words(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every repeated passage left only in its first document, and with
-    ``n_chars`` corrected where there is such a column.  Documents of which nothing is
-    left go; all others stay."""
-    spans = repeated_passages(docs, min_words).groupBy("doc_key").agg(
-        F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
+    ``n_chars`` corrected where there is such a column.  Text between two passages stays.
+    Documents of which nothing is left go; all others stay."""
+    spans = _passages(docs, min_words).groupBy("doc_key").agg(F.flatten(F.collect_list("cuts")).alias("spans"))
     cut = F.arrow_udf(_cut_words, "string")
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), document_key().alias("doc_key"))
     changed = rows.join(spans, "doc_key", "left").select(

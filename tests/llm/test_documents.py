@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bandwise.llm import bpe, language_model, licenses, near_duplicates, packing, passages, quality, token_counts
-from tests.llm.rows import SCHEMA, documents, words_of
+from tests.llm.rows import SCHEMA, documents, sentence_words, words_of
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,15 @@ def test_repeated_passages_are_found_and_cut(docs, texts):
     assert cut[4] == texts[4] and 14 not in cut and 6 in cut
 
 
+def test_text_between_shared_passages_stays(spark):
+    header, footer, short = (sentence_words(k, n) for k, n in ((20, 60), (21, 60), (22, 7)))
+    bodies = {k: sentence_words(22 + k, 100) for k in (1, 2)}
+    rows = [(k, " ".join([*header, *bodies[k], *footer]), None, None) for k in bodies]
+    rows.append((3, " ".join([*header, *short, *footer]), None, None))
+    got = {r["doc_id"]: words_of(r["text"]) for r in passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: words_of(rows[0][1]), 2: words_of(" ".join(bodies[2])), 3: words_of(" ".join(short))}
+
+
 def test_quality_counts_match_plain_python(docs, texts):
     for row in quality.judge_documents(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row["doc_id"]])
