@@ -2,8 +2,9 @@
 
 Seeds are runs of ``SEED`` words.  Of every ``WINDOW`` neighbouring ones the smallest hash is
 kept, so any two texts that share ``SEED + WINDOW - 1`` words in a row share a seed there.
-Each occurrence of a seed is matched with its first one, that in the smallest document, which
-keeps the matches linear however often a passage occurs.  The matches of two documents are
+Each occurrence of a seed is matched with its first one, that in the smallest document, and
+with the one in the document before, which may share more of the passage; so the matches stay
+linear however often a passage occurs.  The matches of two documents are
 chained where both positions grow, at a cost for gaps, with a Fenwick tree; chains are then
 aligned word by word and extended at both ends, which finds passages with small changes too,
 and split where the texts differ.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwise.llm.tables import read_table, stored
@@ -59,6 +60,66 @@ def find_seeds(docs: DataFrame) -> DataFrame:
         seeds, "seed long, doc_id long, doc_key long, at int")
 
 
+def _neighbours(batches):
+    """Matches the seeds of one sorted partition with their first occurrence and with the
+    last one in the document before.  Rows of the partition's first seed are ``open``, as
+    earlier partitions may hold more of it; ``edge`` rows are what later ones need to know."""
+    place = ["doc_id", "doc_key", "at"]
+    carried = opening = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        skip = len(carried) if carried else 0
+        rows = pa.Table.from_batches([*(carried.to_batches() if carried else []), batch]).combine_chunks()
+        seed, doc, at = (rows[n].to_numpy() for n in ("seed", "doc_key", "at"))
+        opening = seed[0] if opening is None else opening
+        index = np.arange(len(seed))
+        new_seed = np.append(True, seed[1:] != seed[:-1])
+        new_doc = new_seed | np.append(True, doc[1:] != doc[:-1])
+        first = np.maximum.accumulate(np.where(new_seed, index, 0))
+        before = np.maximum.accumulate(np.where(new_doc, index, 0)) - 1
+        known = before >= first
+        again = np.append(False, ~new_doc[1:] & (at[1:] == at[:-1]))
+        keep = np.flatnonzero((index >= skip) & ~again & (known | (seed == opening)))
+        ends = np.unique([first[-1], before[-1] if known[-1] else first[-1], len(seed) - 1])
+        yield _matched(rows, keep, np.where(known, first, -1)[keep], np.where(known, before, -1)[keep], seed[keep] == opening, place)
+        carried = rows.take(pa.array(ends))
+    if carried:
+        none = np.full(len(carried), -1)
+        yield _matched(carried, np.arange(len(carried)), none, none, none < 0, place, edge=True)
+
+
+def _matched(rows: pa.Table, at: np.ndarray, first: np.ndarray, before: np.ndarray, open_: np.ndarray, place: list[str],
+             edge: bool = False) -> pa.RecordBatch:
+    def places(index):
+        taken = rows.select(place).take(pa.array(index, mask=index < 0)).combine_chunks()
+        return pa.StructArray.from_arrays([_column(taken, n) for n in place], place, mask=pa.array(index < 0))
+    return pa.RecordBatch.from_arrays(
+        [_column(rows.take(pa.array(at)), "seed"), places(at), places(first), places(before), pa.array(open_), pa.array(np.full(len(at), edge))],
+        ["seed", "place", "first", "before", "open", "edge"])
+
+
+def _column(rows: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(rows[name].chunks) if rows[name].num_chunks else pa.array([], rows.schema.field(name).type)
+
+
+def match_seeds(seeds: DataFrame) -> DataFrame:
+    """Each occurrence of a seed with its first one and with that in the document before.
+    Seeds are sorted by range, so one that occurs very often is spread over many tasks; the
+    few rows at the ends of the partitions then link them."""
+    order = ["seed", "doc_id", "doc_key", "at"]
+    place = "struct<doc_id: long, doc_key: long, at: int>"
+    found = stored(seeds.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _neighbours, f"seed long, place {place}, first {place}, before {place}, open boolean, edge boolean"), "matches")
+    edges = found.where("edge").groupBy("seed").agg(F.sort_array(F.collect_set("place")).alias("edges"))
+    rows = found.where("NOT edge")
+    linked = rows.where("open").join(F.broadcast(edges), "seed", "left").select(
+        "place", F.expr("filter(edges, e -> struct(e.doc_id, e.doc_key) < struct(place.doc_id, place.doc_key))").alias("edges"), "first", "before").select(
+        "place", F.least("first", F.get("edges", F.lit(0))).alias("first"), F.coalesce("before", F.array_max("edges")).alias("before"))
+    both = rows.where("NOT open").select("place", "first", "before").unionByName(linked)
+    return both.select("place", F.explode(F.array_distinct(F.array("first", "before"))).alias("source")).where("source IS NOT NULL")
+
+
 def chain_matches(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
     """Chains of matches, as positions in the given arrays.  A chain's score is the words
     its seeds cover less ``GAP_COST`` per word between them, on both sides.  With that cost
@@ -196,14 +257,11 @@ def _aligned(min_words: int):
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     """``repeated_passages`` with the spans to cut."""
-    seeds = find_seeds(docs)
-    place = F.struct("doc_id", "doc_key", "at")
-    shared = seeds.groupBy("seed").agg(F.min(place).alias("source"), F.min("doc_key").alias("low"),
-                                       F.max("doc_key").alias("high")).where("low != high").select("seed", "source")
-    matches = seeds.join(shared, "seed").where(F.col("doc_key") != F.col("source.doc_key"))
-    paired = matches.groupBy("doc_id", "doc_key", F.col("source.doc_id").alias("source_doc_id"),
-                             F.col("source.doc_key").alias("source_key")).agg(
-        F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches")).where(F.size("matches") > 1)
+    matches = match_seeds(stored(find_seeds(docs), "seeds"))
+    paired = matches.groupBy(*(F.col(f"{side}.{n}").alias(name) for side, n, name in (
+        ("place", "doc_id", "doc_id"), ("place", "doc_key", "doc_key"), ("source", "doc_id", "source_doc_id"),
+        ("source", "doc_key", "source_key")))).agg(
+        F.collect_list(F.struct(F.col("place.at").alias("at"), F.col("source.at").alias("source_at"))).alias("matches"))
     chains = stored(paired.mapInArrow(_chains, "doc_id long, doc_key long, source_doc_id long, source_key long, "
                                                "at array<long>, source_at array<long>"), "chains")
     involved = chains.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
@@ -211,7 +269,11 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     words = stored(texts.mapInArrow(_word_numbers, "doc_key long, words array<int>").dropDuplicates(["doc_key"]), "words")
     source = words.select(F.col("doc_key").alias("source_key"), F.col("words").alias("source_words"))
     pairs = chains.join(words, "doc_key").join(source, "source_key")
-    return pairs.mapInArrow(_aligned(min_words), PASSAGE + ", cuts array<struct<first_word: long, end_word: long>>")
+    found = pairs.mapInArrow(_aligned(min_words), PASSAGE + ", cuts array<struct<first_word: long, end_word: long>>")
+    longer_first = Window.partitionBy("doc_key").orderBy(
+        "first_word", F.desc("end_word"), F.desc("matched_words"), "source_doc_id", "source_first_word")
+    reached = F.max("end_word").over(longer_first.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", reached).where("reached IS NULL OR end_word > reached").drop("reached")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -220,7 +282,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     those of the source.  Text that differs ends a passage, unless it is short.
 
     Documents without repeated passages have no row, and so have null, empty and short
-    texts.  Equal rows are one document; extra columns are left out."""
+    texts.  Of passages within one another only the longest counts.  Equal rows are one
+    document; extra columns are left out."""
     return _passages(docs, min_words).drop("cuts")
 
 

@@ -85,6 +85,34 @@ def test_text_between_shared_passages_stays(spark):
     assert got == {1: words_of(rows[0][1]), 2: words_of(" ".join(bodies[2])), 3: words_of(" ".join(short))}
 
 
+def test_passages_are_found_though_earlier_documents_hold_parts(spark):
+    own = lambda k: sentence_words(40 + k, 40)
+    passage = sentence_words(30, 98)
+    parts = {1: passage[:49], 2: passage[49:], 3: passage, 4: passage}
+    rows = [(k, " ".join([*own(k), f"from{k}", *part, f"to{k}", *own(k + 10)]), None, None) for k, part in parts.items()]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["doc_id"], r["source_doc_id"], r["first_word"], r["end_word"]) for r in found] == [(4, 3, 41, 139)]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_seeds_match_their_first_and_previous_document(spark, partitions):
+    rows = sorted({(s, d, 10 * d, a) for s, d, a in zip(*np.random.default_rng(5).integers(0, (3, 40, 4), (300, 3)).T.tolist())})
+    expected = set()
+    for s, d, key, a in rows:
+        earlier = [r[1:] for r in rows if r[0] == s and r[1] < d]
+        expected |= {((d, key, a), e) for e in earlier[:1] + earlier[-1:]}
+    seeds = spark.createDataFrame(rows, "seed long, doc_id long, doc_key long, at int")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = [(tuple(r["place"]), tuple(r["source"])) for r in passages.match_seeds(seeds).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert set(got) == expected
+
+
 def test_quality_counts_match_plain_python(docs, texts):
     for row in quality.judge_documents(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[row["doc_id"]])
