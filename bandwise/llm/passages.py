@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bandwise.llm.tables import read_table, stored
 from bandwise.llm.words import text_slices, window_hashes, word_hashes, word_spans
 
-SEED, WINDOW = 8, 16
+SEED, WINDOW = 6, 10
 MIN_WORDS = 50
 GAP_COST = 0.1
 MISMATCH_COST = 3
@@ -111,20 +111,24 @@ def match_seeds(seeds: DataFrame) -> DataFrame:
     place = "struct<doc_id: long, doc_key: long, at: int>"
     found = stored(seeds.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _neighbours, f"seed long, place {place}, first {place}, before {place}, open boolean, edge boolean"), "matches")
-    edges = found.where("edge").groupBy("seed").agg(F.sort_array(F.collect_set("place")).alias("edges"))
+    edges = found.where("edge").groupBy("seed").agg(F.sort_array(F.collect_set("place")).alias("edges")).agg(
+        F.map_from_entries(F.collect_list(F.struct("seed", "edges")))).scalar()
     rows = found.where("NOT edge")
-    linked = rows.where("open").join(F.broadcast(edges), "seed", "left").select(
-        "place", F.expr("filter(edges, e -> struct(e.doc_id, e.doc_key) < struct(place.doc_id, place.doc_key))").alias("edges"), "first", "before").select(
-        "place", F.least("first", F.get("edges", F.lit(0))).alias("first"), F.coalesce("before", F.array_max("edges")).alias("before"))
+    earlier = lambda edges: F.filter(edges, lambda e: F.struct(e["doc_id"], e["doc_key"]) < F.struct("place.doc_id", "place.doc_key"))
+    linked = rows.where("open").select("place", "first", "before", F.try_element_at(edges, F.col("seed")).alias("edges")).select(
+        "place", F.least("first", F.get(earlier(F.slice("edges", 1, 1)), F.lit(0))).alias("first"),
+        F.coalesce("before", F.array_max(earlier("edges"))).alias("before"))
     both = rows.where("NOT open").select("place", "first", "before").unionByName(linked)
     return both.select("place", F.explode(F.array_distinct(F.array("first", "before"))).alias("source")).where("source IS NOT NULL")
 
 
 def chain_matches(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
-    """Chains of matches, as positions in the given arrays.  A chain's score is the words
+    """Chains of one or more matches, as positions in the given arrays.  A chain's score is the words
     its seeds cover less ``GAP_COST`` per word between them, on both sides.  With that cost
     split between the two ends of a gap, the best match to continue is a maximum over all
     smaller source positions, which the Fenwick tree holds."""
+    if len(at) == 1:
+        return [np.zeros(1, np.int64)]
     order = np.lexsort((-source_at, at))
     rank = (np.unique(source_at, return_inverse=True)[1] + 1).tolist()
     far = (GAP_COST * (at + source_at)).tolist()
@@ -148,7 +152,7 @@ def chain_matches(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
             used.add(i)
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
+        if chain:
             chains.append(np.array(chain[::-1]))
     return chains
 
@@ -230,6 +234,46 @@ def _chains(batches):
              pa.array([b for _, _, b in rows], pa.list_(pa.int64()))], [*kept, "at", "source_at"])
 
 
+def _surroundings(reach: int):
+    """One byte for each word, with ``reach`` more at both ends that depend on the document."""
+    def surroundings(batches):
+        for batch in text_slices(batches, "text"):
+            hashes, bounds = word_hashes(batch["text"])
+            marks = (hashes >> np.uint64(56)).astype(np.uint8).tobytes()
+            ends = [bytes([k & 255]) * reach for k in batch["doc_key"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(
+                [end + marks[a:b] + end for end, a, b in zip(ends, bounds, bounds[1:])], pa.binary())], ["doc_key", "marks"])
+    return surroundings
+
+
+def _enough_equal(min_words: int):
+    def enough(batches):
+        for batch in batches:
+            parts = batch["ours"].to_pylist()
+            ours, theirs = (np.frombuffer(b"".join(x), np.uint8) for x in (parts, batch["theirs"].to_pylist()))
+            total = np.append(0, np.cumsum(ours == theirs))
+            ends = np.cumsum([0, *map(len, parts)])
+            yield batch.filter(pa.array(np.diff(total[ends]) >= min_words)).drop_columns(["ours", "theirs"])
+    return enough
+
+
+def promising_chains(chains: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """Leaves out short chains without shifts that cannot be part of a passage, so that whole texts move
+    only for the others.  A passage that goes on for ``reach`` words from a match has
+    ``min_words`` equal ones there, as its score never falls by more than ``MAX_DROP``."""
+    reach = -(-((1 + MISMATCH_COST) * min_words + MAX_DROP) // MISMATCH_COST)
+    marks = stored(docs.select(document_key().alias("doc_key"), "text").mapInArrow(
+        _surroundings(reach), "doc_key long, marks binary").dropDuplicates(["doc_key"]), "marks")
+    span = F.element_at("at", -1) - F.get("at", F.lit(0))
+    short = (span < min_words) & F.forall(F.zip_with("at", "source_at", lambda a, b: a - b),
+                                          lambda d: d == F.get("at", F.lit(0)) - F.get("source_at", F.lit(0)))
+    around = lambda at: F.substring("marks", F.get(at, F.lit(0)).cast("int") + 1, (span + 2 * reach + SEED).cast("int"))
+    near = chains.where(short).join(marks, "doc_key").select(*chains.columns, around("at").alias("ours"))
+    near = near.join(marks.withColumnRenamed("doc_key", "source_key"), "source_key").select(
+        *chains.columns, "ours", around("source_at").alias("theirs"))
+    return chains.where(~short).unionByName(near.mapInArrow(_enough_equal(min_words), chains.schema))
+
+
 def _word_numbers(batches):
     for batch in text_slices(batches, "text"):
         hashes, bounds = word_hashes(batch["text"])
@@ -264,6 +308,7 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
         F.collect_list(F.struct(F.col("place.at").alias("at"), F.col("source.at").alias("source_at"))).alias("matches"))
     chains = stored(paired.mapInArrow(_chains, "doc_id long, doc_key long, source_doc_id long, source_key long, "
                                                "at array<long>, source_at array<long>"), "chains")
+    chains = stored(promising_chains(chains, docs, min_words), "promising-chains")
     involved = chains.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
     texts = docs.select(document_key().alias("doc_key"), "text").join(involved, "doc_key", "left_semi")
     words = stored(texts.mapInArrow(_word_numbers, "doc_key long, words array<int>").dropDuplicates(["doc_key"]), "words")

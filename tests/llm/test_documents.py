@@ -94,6 +94,16 @@ def test_passages_are_found_though_earlier_documents_hold_parts(spark):
     assert [(r["doc_id"], r["source_doc_id"], r["first_word"], r["end_word"]) for r in found] == [(4, 3, 41, 139)]
 
 
+def test_edited_passages_are_found(spark):
+    rows = []
+    for k in range(20):
+        passage = [f"{w}{i}" for i, w in enumerate(sentence_words(100 + k, 60))]
+        edited = [f"new{i}" if i % 12 == 6 else w for i, w in enumerate(passage)]
+        rows += [(2 * k + i, " ".join([*sentence_words(200 + 2 * k + i, 80), f"from{i}", *words]), None, None) for i, words in enumerate((passage, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["source_doc_id"], r["matched_words"]) for r in found} == {(2 * k + 1, 2 * k, 55) for k in range(20)}
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_seeds_match_their_first_and_previous_document(spark, partitions):
     rows = sorted({(s, d, 10 * d, a) for s, d, a in zip(*np.random.default_rng(5).integers(0, (3, 40, 4), (300, 3)).T.tolist())})
