@@ -1,7 +1,7 @@
 """Finding licence notices in texts by ordered signature rules.
 
 A signature is a regular expression for one way to name a licence, with a keyword
-that any match contains: only documents, lines and rules whose keyword occurs run an
+that any match, or what must stand before it, contains: only documents, parts and rules whose keyword occurs run an
 expression at all.  Where detections overlap, the one of higher priority wins, and of
 equal ones the longer, so "CC BY-NC 4.0" is not also reported as "CC BY".  Besides,
 the bare phrases of ``PHRASES`` count wherever their words follow one another.
@@ -23,13 +23,16 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 # Characters between words; words are digits, letters and anything beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every match of a phrase or signature holds one of these, or the word cc.
-_KEYWORDS = ("licen", "domain", "commons", "rights", "wtfpl", "cc0")
+# Every match of a phrase or signature holds one of these, or the word cc or mpl.
+_KEYWORDS = ("licen", "domain", "commons", "rights", "wtfpl", "cc0", "gpl", "bsd", "apache", "hereby", "redistribution",
+             "contributors", "plainly")
+# Words on either side of a part of a text that are matched with it; no notice is longer.
+_CONTEXT = 24
 
 
 @dataclass(frozen=True)
 class Signature:
-    """``pattern`` applies to a line in lower case with single spaces for all
+    """``pattern`` applies to text in lower case with single spaces for all
     separators; ``strength`` says how surely a match means the licence."""
 
     label: str
@@ -86,6 +89,34 @@ _VERSIONED = [
     ("mpl", "mozilla", r"mozilla public licen[cs]e", ("1.0", "1.1", "2.0")),
     ("epl", "eclipse", r"eclipse public licen[cs]e", ("1.0", "2.0")),
 ]
+# Short names in running text: label, keyword, pattern.
+_SHORT = [
+    ("gpl", "gpl", r"(gnu )?gpl"), ("lgpl", "lgpl", r"(gnu )?lgpl"), ("agpl", "agpl", r"(gnu )?agpl"),
+    ("bsd-2-clause", "2 clause", r"bsd 2 clause|2 clause bsd|two clause bsd"),
+    ("bsd-3-clause", "3 clause", r"bsd 3 clause|3 clause bsd|three clause bsd"),
+    ("bsd-4-clause", "4 clause", r"bsd 4 clause|4 clause bsd|four clause bsd"), ("0bsd", "0bsd", r"0bsd"),
+]
+_SHORT_VERSIONED = [("gpl", ("1", "2", "3")), ("lgpl", ("2", "2.1", "3")), ("agpl", ("1", "3")), ("mpl", ("1.0", "1.1", "2.0"))]
+# Sentences of the licences themselves: label, keyword, pattern.
+_BODIES = [
+    ("mit", "hereby granted", r"permission is hereby granted( free of charge( to any person( obtaining a copy)?)?)?"),
+    ("bsl", "person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby granted", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms( with or without modification)?"),
+    ("bsd-3-clause", "contributors", r"neither the names? of (\S+ ){1,10}nor the names of (its|the|other) contributors"),
+    ("zlib", "plainly marked", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("wtfpl", "you want to", r"do what the fuck you want to public licen[cs]e"),
+]
+# SPDX identifiers besides those of versioned titles; each is its label.
+_SPDX = (
+    "0bsd afl-3.0 apsl-2.0 artistic-1.0 artistic-2.0 blueoak-1.0.0 bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause "
+    "bsd-3-clause-clear bsd-4-clause bsl-1.0 busl-1.1 cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 cecill-b cecill-c cpl-1.0 curl "
+    "ecl-2.0 elastic-2.0 eupl-1.1 eupl-1.2 ftl gfdl-1.1 gfdl-1.2 gfdl-1.3 hpnd icu ijg isc libpng-2.0 lppl-1.3c mit mit-0 "
+    "ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 openssl osl-3.0 php-3.01 postgresql psf-2.0 python-2.0 ruby sspl-1.0 "
+    "unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1").split()
+# What stands before an identifier, other ones of the same expression included.
+_SPDX_START = r"(?<=\bspdx licen[cs]e identifier ([a-z0-9 ]{1,60} (or|and) )?)"
 # Creative Commons: elements of a licence and how its long name spells them.
 _COMMONS = {
     "by": "attribution", "by-sa": "attribution share ?alike", "by-nc": "attribution non ?commercial",
@@ -94,15 +125,22 @@ _COMMONS = {
 
 
 def default_signatures() -> list[Signature]:
-    """Titles, then titles with a version, then short and long Creative Commons names
-    and SPDX identifiers with and without a version; later ones have priority."""
+    """Titles, short names and sentences of licences, names with a version, short and long
+    Creative Commons names, and SPDX identifiers with and without a version.  Versions have
+    priority over plain names, and identifiers over both."""
+    spdx = lambda name: _SPDX_START + r"\b" + name.replace("-", " ").replace(".", " ") + r"\b"
     rules = [Signature(label, word, rf"\b({pattern})\b", 1, 0.7) for label, word, pattern in _TITLES]
+    rules += [Signature(label, word, rf"\b({pattern})\b", 1, 0.7) for label, word, pattern in _SHORT]
+    rules += [Signature(label, word, rf"\b({pattern})\b", 1, 0.9) for label, word, pattern in _BODIES]
+    rules += [Signature(label, "spdx", spdx(label), 3, 1.0) for label in _SPDX]
+    for label, versions in _SHORT_VERSIONED:
+        rules += [Signature(f"{label}-{v}", label, rf"\b(gnu )?{label} ?(version |v ?)?{v.replace('.', ' ')}\b", 2, 0.9) for v in versions]
     for label, word, pattern, versions in _VERSIONED:
         rules.append(Signature(label, word, rf"\b{pattern}\b", 1, 0.7))
         for version in versions:
             number = version.replace(".", " ")
             rules.append(Signature(f"{label}-{version}", word, rf"\b{pattern} (version |v ?)?{number}\b", 2, 1.0))
-            rules.append(Signature(f"{label}-{version}", label, rf"\bspdx licen[cs]e identifier {label} {number}\b", 3, 1.0))
+            rules.append(Signature(f"{label}-{version}", "spdx", spdx(f"{label}-{version}"), 3, 1.0))
     for element, name in _COMMONS.items():
         short = f"cc {element}".replace("-", " ")
         for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0"):
@@ -110,13 +148,15 @@ def default_signatures() -> list[Signature]:
             label = f"cc-{element}-{version}".rstrip("-")
             priority, strength = (2, 1.0) if version else (1, 0.7)
             rules.append(Signature(label, "cc by", rf"\b{short}{tail}\b", priority, strength))
+            if version:
+                rules.append(Signature(label, "spdx", spdx(label), 3, 1.0))
             rules.append(Signature(label, "commons", rf"\bcreative commons {name}{tail}\b", priority, strength))
     return rules
 
 
 def _may_name_license(low: Column) -> Column:
     """The prefilter: whether a text in lower case can hold any notice."""
-    named = F.contains(low, F.lit("cc")) & low.rlike(r"\bcc\b")
+    named = (F.contains(low, F.lit("cc")) & low.rlike(r"\bcc\b")) | (F.contains(low, F.lit("mpl")) & low.rlike(r"\bmpl(v?[0-9]|\b)"))
     for word in reversed(_KEYWORDS):
         named = F.contains(low, F.lit(word)) | named
     return named
@@ -137,8 +177,20 @@ def phrase_places(words: str) -> Column:
                   " x -> x.label IS NOT NULL)")
 
 
-def signature_matches(lines: str, signatures: list[Signature]) -> Column:
-    """All matches in an array column of lines, those that another one outranks left out."""
+def text_parts(words: str) -> Column:
+    """Cuts an array column of words into parts of ``_CONTEXT`` words, each with as many
+    words on both sides: ``line``, and from where to where in it matches of the part start.
+    Only parts that may name a licence are kept, and equal ones once."""
+    n = _CONTEXT
+    part = (f"transform(filter(sequence(0, size({words}), {n}), i -> i < size({words})), i -> struct("
+            f"array_join(slice({words}, greatest(i - {n}, 0) + 1, least(i, {n}) + {2 * n}), ' ') AS line, "
+            f"if(i = 0, 0, length(array_join(slice({words}, greatest(i - {n}, 0) + 1, {n}), ' ')) + 1) AS low, "
+            f"length(array_join(slice({words}, greatest(i - {n}, 0) + 1, least(i, {n}) + {n}), ' ')) AS high))")
+    return F.array_distinct(F.filter(F.expr(part), lambda p: _may_name_license(p["line"])))
+
+
+def signature_matches(parts: str, signatures: list[Signature]) -> Column:
+    """All matches in an array column of text parts, those that another one outranks left out."""
     rules = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in vars(s).items())) for s in signatures))
 
     def matches(line: Column, rule: Column) -> Column:
@@ -156,28 +208,29 @@ def signature_matches(lines: str, signatures: list[Signature]) -> Column:
         overlap = (other["start"] < m["end"]) & (m["start"] < other["end"])
         return overlap & ((other["priority"] > m["priority"]) | ((other["priority"] == m["priority"]) & inside))
 
-    def of_line(line: Column) -> Column:
+    def of_part(part: Column) -> Column:
+        line = part["line"]
         known = F.filter(rules, lambda r: F.contains(line, r["keyword"]))
         found = F.flatten(F.transform(known, lambda r: matches(line, r)))
-        return F.filter(found, lambda m: ~F.exists(found, lambda other: outranked(m, other)))
-    return F.flatten(F.transform(lines, of_line))
+        return F.filter(found, lambda m: (m["start"] >= part["low"]) & (m["start"] < part["high"])
+                        & ~F.exists(found, lambda other: outranked(m, other)))
+    return F.flatten(F.transform(parts, of_part))
 
 
 def scan_licenses(docs: DataFrame, signatures: list[Signature] | None = None) -> DataFrame:
     """Per document, its number of words, the ``places`` of phrases and the signature
     ``matches``.  A null or empty text has none; repeated rows each get a row, extra
-    columns are left out.  A line that repeats in its document is matched once."""
+    columns are left out.  Notices may run over several lines."""
     signatures = default_signatures() if signatures is None else signatures
     text = F.coalesce("text", F.lit(""))
     named = F.col("named")
-    lines = F.filter(F.array_distinct(F.split(_lower(F.col("text")), "\n")), _may_name_license)
     return (docs.select("doc_id", text.alias("text"), F.lower(text).alias("low"))
             .select("doc_id", "text", _may_name_license(F.col("low")).alias("named"))
             .select("doc_id", F.size(F.array_remove(F.split("text", SEPARATORS), "")).cast("long").alias("n_words"),
-                    F.when(named, F.array_remove(F.split(_lower(F.col("text")), SEPARATORS), "")).alias("words"),
-                    F.when(named, F.transform(lines, lambda x: F.trim(F.regexp_replace(x, SEPARATORS, " ")))).alias("lines"))
+                    F.when(named, F.array_remove(F.split(_lower(F.col("text")), SEPARATORS), "")).alias("words"))
+            .select("doc_id", "n_words", "words", text_parts("words").alias("parts"))
             .select("doc_id", "n_words", F.coalesce(phrase_places("words"), F.expr("array()")).alias("places"),
-                    F.coalesce(signature_matches("lines", signatures), F.expr("array()")).alias("matches")))
+                    F.coalesce(signature_matches("parts", signatures), F.expr("array()")).alias("matches")))
 
 
 def run_license_notices(spark: SparkSession, path: str) -> DataFrame:

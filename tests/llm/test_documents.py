@@ -146,6 +146,18 @@ def test_licenses(spark):
     assert got[4]["n_words"] == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: BSD-3-Clause", {"bsd-3-clause"}),
+    ("SPDX-License-Identifier: ISC", {"isc"}), ("SPDX-License-Identifier: MIT OR Apache-2.0", {"mit", "apache-2.0"}),
+    ("released under GPLv3", {"gpl-3"}), ("under MPL-2.0", {"mpl-2.0"}), ("a simple example", set()),
+    ("Permission is hereby granted, free of charge, to any person", {"mit"}),
+    ("Redistribution and use in source\nand binary forms", {"bsd"}),
+    ("x " * 22 + "GNU Lesser General Public\nLicense, version 2.1", {"lgpl-2.1"})])
+def test_license_names_and_sentences(spark, text, labels):
+    got = licenses.scan_licenses(spark.createDataFrame([(1, text, None, None)], SCHEMA)).first()
+    assert {m["label"] for m in got["matches"]} == labels
+
+
 def test_encoding_matches_the_tokenizer_and_decodes(docs, texts, tokenizer):
     encoded = bpe.encode_documents(docs, bpe.tokenizer_json())
     for row in encoded.collect():
