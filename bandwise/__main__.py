@@ -4,7 +4,10 @@
 
 The query name is that of a ``run_<name>`` function in one of the query
 modules.  Without ``--out`` the first rows are printed instead.  Reports on other months
-than the default ones take them as options, e.g. ``--month 2023-06-01``.
+than the default ones take them as options, e.g. ``--month 2023-06-01``.  Jobs that keep a
+table of their own take its folder too:
+
+    python -m bandwise close_month --data /data/quota --table /data/closed --month 2023-06-01
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ MONTHS = {"month": "month to report on", "prev": "earlier month to compare it wi
           "start": "first month of a span", "end": "last month of a span"}
 MODULES = ["bandwise.plans.workforce", "bandwise.plans.bands", "bandwise.plans.gaps",
            "bandwise.plans.sectors", "bandwise.plans.trends", "bandwise.plans.grading",
-           "bandwise.plans.filings", "bandwise.plans.quality", "bandwise.plans.loads",
+           "bandwise.plans.filings", "bandwise.plans.history", "bandwise.plans.drivers", "bandwise.plans.peers", "bandwise.plans.quality", "bandwise.plans.loads",
            "bandwise.plans.approx", "bandwise.plans.models", "bandwise.plans.scorecard",
            "bandwise.plans.suite",
            "bandwise.sources.uploads", "bandwise.streaming.filings"]
@@ -35,14 +38,15 @@ def find_query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
-def report_on(name: str, months: dict[str, str]):
-    """A runner like :func:`find_query`'s for the report on the given ``months``."""
+def report_on(name: str, options: dict[str, str]):
+    """A runner like :func:`find_query`'s for the report or job with the given ``options``."""
     report = getattr(sys.modules[find_query(name).__module__], name, None)
     takes = inspect.signature(report).parameters if report else {}
-    needed = [p for p in takes.values() if p.default is p.empty]
-    if len(needed) != 1 or not months.keys() <= takes.keys():
-        raise SystemExit(f"{name} does not take " + ", ".join(f"--{m}" for m in months))
-    return lambda spark, path: report(read_tables(spark, path), **months)
+    needed = [p.name for p in takes.values() if p.default is p.empty and p.name not in options]
+    if len(needed) != 1 or not options.keys() <= takes.keys():
+        wrong = [f"does not take --{o}" for o in options if o not in takes] + [f"needs --{n}" for n in needed[1:]]
+        raise SystemExit(f"{name} " + ", ".join(wrong))
+    return lambda spark, path: report(read_tables(spark, path), **options)
 
 
 def query_names() -> list[str]:
@@ -60,14 +64,15 @@ def main(argv=None) -> None:
     parser.add_argument("--list", action="store_true", help="list the query names")
     for option, text in MONTHS.items():
         parser.add_argument(f"--{option}", help=f"{text}, as its first day")
+    parser.add_argument("--table", help="folder of the table that the job keeps")
     args = parser.parse_args(argv)
     if args.list or not args.query:
         print("\n".join(query_names()))
         return
     if not args.data:
         parser.error("--data is required")
-    months = {option: getattr(args, option) for option in MONTHS if getattr(args, option)}
-    run = report_on(args.query, months) if months else find_query(args.query)
+    options = {option: getattr(args, option) for option in [*MONTHS, "table"] if getattr(args, option)}
+    run = report_on(args.query, options) if options else find_query(args.query)
     from bandwise.session import build_session
     result = run(build_session(), args.data)
     if args.out:

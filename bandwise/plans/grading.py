@@ -1,8 +1,8 @@
 """Grading snapshot rows by the sector rule, and auditing stored bands.
 
-The rule band is recomputed from the counts on every run, so a change of the
-sector thresholds regrades all history: nothing derived is stored with the
-rows.  See :func:`bandwise.functions.bands.rule_band` for the rule.
+The rule band is recomputed from the counts on every run.  ``classify_band`` grades all
+history by today's thresholds; ``policy_history_grading`` grades each month by those in
+force then, so a new set of thresholds changes no earlier grade.  See :func:`bandwise.functions.bands.rule_band` for the rule.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from bandwise.functions import sqltext as q
 from bandwise.functions.bands import rule_band
 from bandwise.functions.exact import threshold_bp
 from bandwise.operators.enrich import DEFAULT_MONTH, attach_company_sectors, in_month
+from bandwise.operators.policy import with_policy
 from bandwise.sources.tables import Tables, read_tables
 
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
@@ -26,6 +27,14 @@ def classify_band(t: Tables) -> DataFrame:
                        rule_band().alias("rule_band"))
 
 
+def policy_history_grading(t: Tables) -> DataFrame:
+    """Every snapshot row of a known company with the threshold set its sector had in that
+    month and the band under it; both NULL where the sector had none."""
+    return with_policy(t.snapshots, t.companies, t.policies).select(
+        "company_id", "snapshot_month", "total_headcount", "national_headcount", "policy_id",
+        rule_band().alias("rule_band"))
+
+
 def band_consistency(t: Tables) -> DataFrame:
     """Gradable rows whose stored label is not exactly their rule band."""
     rows = attach_company_sectors(
@@ -72,6 +81,10 @@ def run_classify_band(spark: SparkSession, path: str) -> DataFrame:
     return classify_band(read_tables(spark, path))
 
 
+def run_policy_history_grading(spark: SparkSession, path: str) -> DataFrame:
+    return policy_history_grading(read_tables(spark, path))
+
+
 def run_band_consistency(spark: SparkSession, path: str) -> DataFrame:
     return band_consistency(read_tables(spark, path))
 
@@ -92,6 +105,23 @@ SELECT s.company_id, s.snapshot_month, s.total_headcount, s.national_headcount,
 {_WIDE}
 """
 
+POLICY_HISTORY_GRADING_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS rn FROM monthly_snapshots),
+choice AS (
+  SELECT s.*, p.policy_id, p.yellow_threshold, p.green_threshold, p.high_green_threshold,
+         row_number() OVER (PARTITION BY s.rn ORDER BY p.effective_from DESC NULLS LAST, p.policy_id DESC) AS pick
+  FROM numbered s
+  JOIN companies c ON c.company_id = s.company_id
+  LEFT JOIN sector_policies p ON p.sector_id = c.sector_id
+       AND date_trunc('month', p.effective_from) <= date_trunc('month', s.snapshot_month)
+       AND (p.effective_to IS NULL OR date_trunc('month', p.effective_to) >= date_trunc('month', s.snapshot_month))
+  WHERE c.sector_id IN (SELECT sector_id FROM sector_policies))
+SELECT company_id, snapshot_month, total_headcount, national_headcount, policy_id,
+       CASE WHEN policy_id IS NOT NULL THEN {q.rule_band("national_headcount", "total_headcount", "yellow_threshold",
+                                                         "green_threshold", "high_green_threshold")} END AS rule_band
+FROM choice WHERE pick = 1
+"""
+
 BAND_CONSISTENCY_SQL = f"""
 SELECT * FROM (
   SELECT s.company_id, s.snapshot_month, s.total_headcount, s.national_headcount, s.band,

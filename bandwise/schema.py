@@ -14,6 +14,13 @@ SECTORS = _struct(
     ("high_green_threshold", DoubleType()),
 )
 
+SECTOR_POLICIES = _struct(
+    ("policy_id", LongType()), ("sector_id", LongType()),
+    ("effective_from", DateType()), ("effective_to", DateType()),
+    ("yellow_threshold", DoubleType()), ("green_threshold", DoubleType()),
+    ("high_green_threshold", DoubleType()),
+)
+
 COMPANIES = _struct(
     ("company_id", LongType()), ("company_name", StringType()), ("city", StringType()),
     ("sector_id", LongType()), ("size_cat", StringType()),
@@ -44,6 +51,7 @@ GRADED = _struct(
 # Parquet file of each input table, by its short name.
 TABLE_FILES = {
     "sectors": "sectors",
+    "policies": "sector_policies",
     "companies": "companies",
     "snapshots": "monthly_snapshots",
     "filings": "headcount_filings",
@@ -52,6 +60,7 @@ TABLE_FILES = {
 
 TABLE_SCHEMAS = {
     "sectors": SECTORS,
+    "policies": SECTOR_POLICIES,
     "companies": COMPANIES,
     "snapshots": SNAPSHOTS,
     "filings": FILINGS,

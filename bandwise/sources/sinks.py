@@ -34,6 +34,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 def replace_partition(df: DataFrame, path: str, column: str, value) -> DataFrame:
     """Replaces the rows of one partition ``column = value`` of the table at
     ``path`` by ``df`` (rows of that partition only); other partitions stay.
+    The table is created if there is none.
 
     It is a static-partition ``INSERT OVERWRITE`` through a catalog table over
     the same folder, so the partition is emptied even when ``df`` has no rows,
@@ -50,7 +51,6 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> DataFrame
     spark.sql(f"CREATE TABLE {name} ({cols}, `{column}` {part.dataType.simpleString()}) "
               f"USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         view = f"{name}_rows"
         df.select(*[f.name for f in fields]).createOrReplaceTempView(view)
         literal = f"{part.dataType.simpleString().upper()} '{value}'"

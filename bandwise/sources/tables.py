@@ -17,8 +17,8 @@ def table_path(path: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Reads one input table (``sectors``, ``companies``, ``snapshots``,
-    ``filings`` or ``uploads``) with its declared schema."""
+    """Reads one input table (``sectors``, ``policies``, ``companies``,
+    ``snapshots``, ``filings`` or ``uploads``) with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(path, name))
 
 

@@ -101,6 +101,26 @@ def upload_file_summary(t: Tables) -> DataFrame:
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
 
 
+def reconcile_uploads(t: Tables) -> DataFrame:
+    """Every valid upload line with what the filing feed says of its company-month: 'agrees' if
+    any filing has both its counts, 'differs' if there are only others, else 'missing'.
+
+    The feed is first reduced to its distinct statements and then to its company-months, so a
+    company that resends in bulk adds no rows to the joins, and each line joins at most one row.
+    """
+    key, counts = ["company_id", "snapshot_month"], ["total_headcount", "national_headcount"]
+    stated = t.filings.groupBy(*key, *counts).agg(F.lit(True).alias("agrees"))
+    filed = t.filings.groupBy(*key).agg(F.lit(True).alias("filed"))
+    return (parse_filing_uploads(t).join(filed, key, "left").join(stated, key + counts, "left")
+            .select("line_id", "file_name", *key, *counts,
+                    F.when(F.col("agrees"), "agrees").when(F.col("filed"), "differs")
+                    .otherwise("missing").alias("status")))
+
+
+def run_reconcile_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return reconcile_uploads(read_tables(spark, path))
+
+
 def run_upload_file_summary(spark: SparkSession, path: str) -> DataFrame:
     return upload_file_summary(read_tables(spark, path))
 
@@ -133,6 +153,17 @@ WHERE n = 5 AND regexp_full_match(v[1], '-?[0-9]+') AND regexp_full_match(v[3],
   AND TRY_CAST(v[4] AS BIGINT) <= TRY_CAST(v[3] AS BIGINT)
 """
 
+RECONCILE_UPLOADS_SQL = f"""
+SELECT u.line_id, u.file_name, u.company_id, u.snapshot_month, u.total_headcount, u.national_headcount,
+       CASE WHEN count(f.filing_id) = 0 THEN 'missing'
+            WHEN count(*) FILTER (WHERE f.total_headcount = u.total_headcount
+                                    AND f.national_headcount = u.national_headcount) > 0 THEN 'agrees'
+            ELSE 'differs' END AS status
+FROM ({PARSE_FILING_UPLOADS_SQL}) u
+LEFT JOIN headcount_filings f ON f.company_id = u.company_id AND f.snapshot_month = u.snapshot_month
+GROUP BY ALL
+"""
+
 UPLOAD_FILE_SUMMARY_SQL = r"""
 WITH l AS (
   SELECT file_name, uploaded_at,

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from bandwise.schema import COMPANIES, FILINGS, SECTORS, SNAPSHOTS, UPLOADS
+from bandwise.schema import COMPANIES, FILINGS, SECTOR_POLICIES, SECTORS, SNAPSHOTS, UPLOADS
 from bandwise.sources.tables import Tables
 
 # Sector policies used by the rule tests: (id, name, code, yellow, green, high green).
@@ -22,7 +22,8 @@ def month(y, m, d=1):
     return dt.date(y, m, d)
 
 
-def tables(spark, snapshots=(), companies=None, sectors=POLICY, filings=(), uploads=()):
+def tables(spark, snapshots=(), companies=None, sectors=POLICY, filings=(), uploads=(),
+           policies=()):
     """Tables from row tuples.  Snapshot rows are (company, month, total,
     national, band); without ``companies`` every snapshot company is a Small
     company of sector 1 named after its id."""
@@ -31,6 +32,7 @@ def tables(spark, snapshots=(), companies=None, sectors=POLICY, filings=(), uplo
         companies = [(c, f"Co {c}", "City", 1, "Small") for c in ids]
     return Tables(
         sectors=spark.createDataFrame(list(sectors), SECTORS),
+        policies=spark.createDataFrame(list(policies), SECTOR_POLICIES),
         companies=spark.createDataFrame(list(companies), COMPANIES),
         snapshots=spark.createDataFrame(list(snapshots), SNAPSHOTS),
         filings=spark.createDataFrame(list(filings), FILINGS),

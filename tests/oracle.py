@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["sectors", "companies", "monthly_snapshots", "headcount_filings", "filing_uploads"]
+TABLES = ["sectors", "sector_policies", "companies", "monthly_snapshots", "headcount_filings", "filing_uploads"]
 
 _DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",

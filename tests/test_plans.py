@@ -6,14 +6,15 @@ import inspect
 import pytest
 
 from bandwise import read_tables
-from bandwise.plans import approx, bands, filings, gaps, grading, quality, sectors, trends, workforce
+from bandwise.plans import approx, bands, drivers, filings, gaps, grading, history, peers, quality, sectors, trends, workforce
+from bandwise.sources import uploads
 
 ONE_MONTH = [workforce.headcount_snapshot, workforce.workforce_by_city, workforce.largest_employers,
              workforce.workforce_by_sector, bands.company_bands, bands.band_distribution,
              bands.compliance_summary, bands.sector_band_matrix, bands.share_histogram,
              gaps.hire_gap, gaps.hire_gap_with_growth, gaps.hire_gap_by_sector,
              gaps.top_hire_gap_per_sector, gaps.downgrade_risk, sectors.sector_benchmark,
-             sectors.sector_median_share, approx.approx_sector_share_quantiles]
+             sectors.sector_median_share, peers.peer_benchmark, approx.approx_sector_share_quantiles]
 
 WHOLE_TABLE = [bands.band_distribution_history, gaps.hire_gap_trend, gaps.downgrade_risk_history,
                grading.classify_band, grading.band_consistency, sectors.noncompliance_by_sector,
@@ -30,7 +31,10 @@ WHOLE_TABLE = [bands.band_distribution_history, gaps.hire_gap_trend, gaps.downgr
                filings.late_filing_rate_by_month, quality.duplicate_company_months,
                quality.duplicate_company_names, quality.city_name_variants, quality.panel_grid,
                quality.load_summary, approx.approx_distinct_companies_by_city,
-               approx.approx_headcount_quantiles_by_size]
+               approx.approx_headcount_quantiles_by_size, grading.policy_history_grading,
+               history.company_band_periods, history.month_as_closed, history.compliance_vintages,
+               drivers.share_change_drivers, drivers.compliance_drivers, drivers.recovery_curve,
+               uploads.reconcile_uploads]
 
 SLOW_PATHS = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

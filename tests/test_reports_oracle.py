@@ -3,7 +3,8 @@ regular tables and on the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from bandwise.plans import bands, gaps, grading, scorecard, sectors, trends, workforce
+from bandwise.plans import bands, drivers, gaps, grading, history, peers, scorecard, sectors, trends, workforce
+from bandwise.sources import uploads
 from tests.oracle import assert_matches
 
 CASES = [
@@ -49,6 +50,16 @@ CASES = [
     (trends.run_company_entries_exits, trends.COMPANY_ENTRIES_EXITS_SQL),
     (trends.run_share_trend_slope, trends.SHARE_TREND_SLOPE_SQL),
     (scorecard.run_company_scorecard, scorecard.COMPANY_SCORECARD_SQL),
+    (grading.run_policy_history_grading, grading.POLICY_HISTORY_GRADING_SQL),
+    (history.run_company_band_periods, history.COMPANY_BAND_PERIODS_SQL),
+    (history.run_close_month, history.CLOSE_MONTH_SQL),
+    (history.run_compliance_vintages, history.COMPLIANCE_VINTAGES_SQL),
+    (drivers.run_share_change_drivers, drivers.SHARE_CHANGE_DRIVERS_SQL),
+    (drivers.run_compliance_drivers, drivers.COMPLIANCE_DRIVERS_SQL),
+    (drivers.run_recovery_curve, drivers.RECOVERY_CURVE_SQL),
+    (peers.run_peer_benchmark, peers.PEER_BENCHMARK_SQL),
+    (peers.run_hire_gap_concentration, peers.HIRE_GAP_CONCENTRATION_SQL),
+    (uploads.run_reconcile_uploads, uploads.RECONCILE_UPLOADS_SQL),
 ]
 
 
