@@ -26,6 +26,7 @@ GAP_COST = 0.1
 MISMATCH_COST = 3
 MAX_DROP = 30
 OWN_WORDS = 5
+CHAINS_PER_COPY = 10_000
 PASSAGE = ("doc_id long, doc_key long, first_word long, end_word long, source_doc_id long, "
            "source_first_word long, source_end_word long, matched_words long")
 
@@ -234,52 +235,39 @@ def _chains(batches):
              pa.array([b for _, _, b in rows], pa.list_(pa.int64()))], [*kept, "at", "source_at"])
 
 
-def _surroundings(reach: int):
-    """One byte for each word, with ``reach`` more at both ends that depend on the document."""
-    def surroundings(batches):
-        for batch in text_slices(batches, "text"):
-            hashes, bounds = word_hashes(batch["text"])
-            marks = (hashes >> np.uint64(56)).astype(np.uint8).tobytes()
-            ends = [bytes([k & 255]) * reach for k in batch["doc_key"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(
-                [end + marks[a:b] + end for end, a, b in zip(ends, bounds, bounds[1:])], pa.binary())], ["doc_key", "marks"])
-    return surroundings
-
-
-def _enough_equal(min_words: int):
-    def enough(batches):
-        for batch in batches:
-            parts = batch["ours"].to_pylist()
-            ours, theirs = (np.frombuffer(b"".join(x), np.uint8) for x in (parts, batch["theirs"].to_pylist()))
-            total = np.append(0, np.cumsum(ours == theirs))
-            ends = np.cumsum([0, *map(len, parts)])
-            yield batch.filter(pa.array(np.diff(total[ends]) >= min_words)).drop_columns(["ours", "theirs"])
-    return enough
-
-
-def promising_chains(chains: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
-    """Leaves out short chains without shifts that cannot be part of a passage, so that whole texts move
-    only for the others.  A passage that goes on for ``reach`` words from a match has
-    ``min_words`` equal ones there, as its score never falls by more than ``MAX_DROP``."""
-    reach = -(-((1 + MISMATCH_COST) * min_words + MAX_DROP) // MISMATCH_COST)
-    marks = stored(docs.select(document_key().alias("doc_key"), "text").mapInArrow(
-        _surroundings(reach), "doc_key long, marks binary").dropDuplicates(["doc_key"]), "marks")
-    span = F.element_at("at", -1) - F.get("at", F.lit(0))
-    short = (span < min_words) & F.forall(F.zip_with("at", "source_at", lambda a, b: a - b),
-                                          lambda d: d == F.get("at", F.lit(0)) - F.get("source_at", F.lit(0)))
-    around = lambda at: F.substring("marks", F.get(at, F.lit(0)).cast("int") + 1, (span + 2 * reach + SEED).cast("int"))
-    near = chains.where(short).join(marks, "doc_key").select(*chains.columns, around("at").alias("ours"))
-    near = near.join(marks.withColumnRenamed("doc_key", "source_key"), "source_key").select(
-        *chains.columns, "ours", around("source_at").alias("theirs"))
-    return chains.where(~short).unionByName(near.mapInArrow(_enough_equal(min_words), chains.schema))
-
-
-def _word_numbers(batches):
+def _word_codes(batches):
     for batch in text_slices(batches, "text"):
         hashes, bounds = word_hashes(batch["text"])
-        numbers = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_key"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), numbers)], ["doc_key", "words"])
+        codes = (hashes >> np.uint64(48)).astype("<u2").tobytes()
+        yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(
+            [codes[2 * a:2 * b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())], ["doc_key", "codes"])
+
+
+def with_nearby_words(chains: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Chains with the words around them in both texts, two bytes each: ``ours`` from word
+    ``our_start`` on, ``theirs`` from ``their_start``.
+
+    Whole texts never travel, and only the codes of documents with chains are kept.  A text that
+    very many others copy from is repeated, so that its chains can spread over many tasks."""
+    involved = chains.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
+    codes = docs.select(document_key().alias("doc_key"), "text").mapInArrow(_word_codes, "doc_key long, codes binary")
+    codes = stored(codes.join(involved, "doc_key", "left_semi").dropDuplicates(["doc_key"]), "word-codes")
+    copied = (chains.groupBy("source_key").agg(F.count("*").alias("chains")).where(F.col("chains") > CHAINS_PER_COPY)
+              .select("source_key", F.ceil(F.col("chains") / CHAINS_PER_COPY).alias("copies")))
+
+    def around(at: str, start: str) -> Column:
+        size = F.element_at(at, -1) - F.col(start) + SEED + reach
+        return F.substring("codes", (2 * F.col(start) + 1).cast("int"), (2 * size).cast("int"))
+
+    start = lambda at: F.greatest(F.get(at, F.lit(0)) - reach, F.lit(0).cast("long"))
+    placed = (chains.withColumn("our_start", start("at")).withColumn("their_start", start("source_at"))
+              .join(copied, "source_key", "left")
+              .withColumn("copy", F.pmod("doc_key", F.coalesce("copies", F.lit(1).cast("long")))).drop("copies"))
+    sources = codes.withColumnRenamed("doc_key", "source_key").join(copied, "source_key", "left").select(
+        "source_key", "codes", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("copies", F.lit(1).cast("long")) - 1)).alias("copy"))
+    theirs = placed.join(sources, ["source_key", "copy"]).select(
+        *chains.columns, "our_start", "their_start", around("source_at", "their_start").alias("theirs"))
+    return theirs.join(codes, "doc_key").select(*theirs.columns, around("at", "our_start").alias("ours"))
 
 
 def _aligned(min_words: int):
@@ -288,9 +276,15 @@ def _aligned(min_words: int):
     def aligned(batches):
         names = [f.split()[0] for f in PASSAGE.split(", ")] + ["cuts"]
         for batch in batches:
-            lists = [batch[n] for n in ("words", "source_words", "at", "source_at")]
-            rows = [(k, *found) for k, row in enumerate(zip(*lists))
-                    for found in align_chain(*(x.values.to_numpy() for x in row), min_words)]
+            rows = []
+            lists = [batch[n] for n in ("ours", "theirs", "at", "source_at", "our_start", "their_start")]
+            for k, (ours, theirs, at, source_at, start, source_start) in enumerate(zip(*lists)):
+                start, source_start = start.as_py(), source_start.as_py()
+                for a, a2, b, b2, matched, cuts in align_chain(
+                        np.frombuffer(ours.as_buffer(), "<u2"), np.frombuffer(theirs.as_buffer(), "<u2"),
+                        at.values.to_numpy() - start, source_at.values.to_numpy() - source_start, min_words):
+                    rows.append((k, a + start, a2 + start, b + source_start, b2 + source_start, matched,
+                                 [{name: word + start for name, word in cut.items()} for cut in cuts]))
             of, a, a2, b, b2, matched, cuts = zip(*rows) if rows else [()] * 7
             of, a, a2, b, b2, matched = (pa.array(c, pa.int64()) for c in (of, a, a2, b, b2, matched))
             yield pa.RecordBatch.from_arrays(
@@ -300,7 +294,12 @@ def _aligned(min_words: int):
 
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """``repeated_passages`` with the spans to cut."""
+    """``repeated_passages`` with the spans to cut.
+
+    A chain is followed for ``reach`` words beyond its matches.  A passage that goes on for that
+    long from a match has ``min_words`` equal ones there, as its score never falls by more than
+    ``MAX_DROP``; what lies further on has matches of its own."""
+    reach = -(-((1 + MISMATCH_COST) * min_words + MAX_DROP) // MISMATCH_COST)
     matches = match_seeds(stored(find_seeds(docs), "seeds"))
     paired = matches.groupBy(*(F.col(f"{side}.{n}").alias(name) for side, n, name in (
         ("place", "doc_id", "doc_id"), ("place", "doc_key", "doc_key"), ("source", "doc_id", "source_doc_id"),
@@ -308,13 +307,8 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
         F.collect_list(F.struct(F.col("place.at").alias("at"), F.col("source.at").alias("source_at"))).alias("matches"))
     chains = stored(paired.mapInArrow(_chains, "doc_id long, doc_key long, source_doc_id long, source_key long, "
                                                "at array<long>, source_at array<long>"), "chains")
-    chains = stored(promising_chains(chains, docs, min_words), "promising-chains")
-    involved = chains.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
-    texts = docs.select(document_key().alias("doc_key"), "text").join(involved, "doc_key", "left_semi")
-    words = stored(texts.mapInArrow(_word_numbers, "doc_key long, words array<int>").dropDuplicates(["doc_key"]), "words")
-    source = words.select(F.col("doc_key").alias("source_key"), F.col("words").alias("source_words"))
-    pairs = chains.join(words, "doc_key").join(source, "source_key")
-    found = pairs.mapInArrow(_aligned(min_words), PASSAGE + ", cuts array<struct<first_word: long, end_word: long>>")
+    found = with_nearby_words(chains, docs, reach).mapInArrow(
+        _aligned(min_words), PASSAGE + ", cuts array<struct<first_word: long, end_word: long>>")
     longer_first = Window.partitionBy("doc_key").orderBy(
         "first_word", F.desc("end_word"), F.desc("matched_words"), "source_doc_id", "source_first_word")
     reached = F.max("end_word").over(longer_first.rowsBetween(Window.unboundedPreceding, -1))
