@@ -34,18 +34,16 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _VALUE = mix(_LOWER + 1)
 _IN_WORD = ~np.isin(np.arange(256), list(SPACES))
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    size = max(2 * BLOCK, 1 << (n - 1).bit_length())
-    if size not in _powers:
-        runs = [np.full(size, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64))]
-        for run in runs:
-            run[0] = 1
-        _powers[size] = tuple(np.multiply.accumulate(run) for run in runs)
-    return _powers[size]
+def _power_table(base: int) -> np.ndarray:
+    """Powers of an odd base modulo 2**64."""
+    run = np.full(BLOCK, base, np.uint64)
+    run[0] = 1
+    return np.multiply.accumulate(run)
+
+
+_POWER, _INVERSE = _power_table(_BASE), _power_table(pow(_BASE, -1, 1 << 64))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +70,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 16 *
 
 
 def _block_end(data: np.ndarray, bounds: np.ndarray, start: int) -> int:
-    """Where a block from ``start`` ends: at a text's end or beside white space."""
+    """Where a block from ``start`` ends: at a text's end or after white space.  It is
+    empty if one word fills it."""
     end = start + BLOCK
     if end >= bounds[-1]:
         return int(bounds[-1])
@@ -80,11 +79,21 @@ def _block_end(data: np.ndarray, bounds: np.ndarray, start: int) -> int:
     if text_end > start:
         return text_end
     gaps = np.flatnonzero(~_IN_WORD[data[start:end]])
-    if len(gaps):
-        return start + int(gaps[-1]) + 1
-    limit = int(bounds[np.searchsorted(bounds, end, "right")])  # one very long word
-    gaps = np.flatnonzero(~_IN_WORD[data[end:limit]])
-    return end + int(gaps[0]) if len(gaps) else limit
+    return start + int(gaps[-1]) + 1 if len(gaps) else start
+
+
+def _long_word(data: np.ndarray, start: int, text_end: int) -> tuple[np.uint64, int]:
+    """Hash and end of a word of any length, read block by block."""
+    total, at = 0, start
+    while at < text_end:
+        block = data[at:min(at + BLOCK, text_end)]
+        gaps = np.flatnonzero(~_IN_WORD[block])
+        block = block[:gaps[0]] if len(gaps) else block
+        total += int((_VALUE[block] * _POWER[:len(block)]).sum()) * pow(_BASE, at - start, 1 << 64)
+        at += len(block)
+        if len(gaps):
+            break
+    return mix(np.array([total % (1 << 64)], np.uint64)), at
 
 
 def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,6 +103,13 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     at = int(bounds[0])
     while at < bounds[-1]:
         stop = _block_end(data, bounds, at)
+        if stop == at:
+            value, stop = _long_word(data, at, int(bounds[np.searchsorted(bounds, at, "right")]))
+            hashes.append(value)
+            starts.append(np.array([at]))
+            ends.append(np.array([stop]))
+            at = stop
+            continue
         block = data[at:stop]
         inside = _IN_WORD[block]
         first, last = inside.copy(), inside.copy()
@@ -105,10 +121,9 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         first[heads] = inside[heads]
         last[heads - 1] = inside[heads - 1]
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
-        power, inverse = _power_tables(len(block))
         total = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_VALUE[block] * power[:len(block)], out=total[1:])
-        hashes.append(mix((total[last] - total[first]) * inverse[first]))
+        np.cumsum(_VALUE[block] * _POWER[:len(block)], out=total[1:])
+        hashes.append(mix((total[last] - total[first]) * _INVERSE[first]))
         starts.append(first + at)
         ends.append(last + at)
         at = stop
