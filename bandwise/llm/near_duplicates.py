@@ -30,8 +30,10 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA = 1024
 # Over three standard deviations of an estimate at the threshold.
 ESTIMATE_MARGIN = 0.07
-# As many document ids, 8 bytes each, are sent to every executor; more are joined by a shuffle.
-BROADCAST_IDS = 1 << 22
+# As many row keys, 8 bytes each, are sent to every executor; more are joined by a shuffle.
+BROADCAST_KEYS = 1 << 22
+# Sets of a band that one task compares with others.
+BLOCK_MEMBERS = 4096
 _FACTORS = (mix(np.arange(1, MINIMA + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -75,18 +77,24 @@ def _sets(column: pa.Array):
         yield shingles, int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by all their columns; equal rows are one document."""
+    columns = [docs[c] for c in docs.columns]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))
+
+
 def sign_documents(docs: DataFrame) -> DataFrame:
     """Per document, the size of its set, the set's number (null if empty) and its bands."""
     def sign(batches):
         for batch in text_slices(batches, "text"):
             sets = list(_sets(batch["text"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array([len(s) for s, _ in sets], pa.int64()),
+                [batch["doc_id"], batch["row_key"], pa.array([len(s) for s, _ in sets], pa.int64()),
                  pa.array([k if len(s) else None for s, k in sets], pa.int64()),
                  _lists([band_keys(s) if len(s) else _NO_KEYS for s, _ in sets])],
-                ["doc_id", "text_key", "n_shingles", "set_id", "bands"])
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>")
+                ["doc_id", "row_key", "n_shingles", "set_id", "bands"])
+    return docs.select("doc_id", row_key(docs).alias("row_key"), "text").mapInArrow(
+        sign, "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>")
 
 
 _NO_KEYS = np.empty(0, np.int64)
@@ -122,17 +130,41 @@ def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(100 * F.col("shared") >= SIMILARITY_PERCENT * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def few_enough(keys: DataFrame) -> DataFrame:
+    """``keys``, a column of numbers, to be sent to every executor if they are few."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def cross_group_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a band but not their group; ``placed`` has ``band``,
+    ``set_id``, its group ``root`` and the columns to compare.
+
+    Members of a band's largest group are never paired with each other: only the others
+    look for partners, in blocks of the band, so that a band of any size is spread over tasks."""
+    groups = placed.groupBy("band", "root").agg(F.count("*").alias("members"))
+    bands = groups.groupBy("band").agg(F.max(F.struct("members", "root"))["root"].alias("largest"),
+                                       F.ceil(F.sum("members") / BLOCK_MEMBERS).alias("blocks"), F.count("*").alias("groups"))
+    open_ = placed.join(bands.where("groups > 1"), "band")
+    compared = [c for c in placed.columns if c not in ("band", "root", "set_id")]
+    side = lambda rows, name: rows.select("band", "block", F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"),
+                                          F.col("largest").alias(f"largest_{name}"), *(F.col(c).alias(f"{c}_{name}") for c in compared))
+    few = open_.where("root != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    all_ = open_.withColumn("block", F.pmod("set_id", "blocks"))
+    pairs = side(few, "a").join(side(all_, "b"), ["band", "block"]).where("root_a != root_b")
+    # Two sets outside the largest group meet twice.
+    return pairs.where("root_b = largest_b OR a < b")
+
+
 def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every set linked to another one; ``sets`` has one row per
-    set_id with its bands and the ``first_id`` of its documents."""
+    set_id with its bands and the ``row_key`` of one of its documents."""
     close = lambda a, b: estimated_similarity(F.col(a), F.col(b)) >= SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(shared, "band"), "band-members")
     reach = members.groupBy("set_id").agg(F.sum("members").alias("reach"))
     involved = stored(reach.join(sets, "set_id"), "band-sets")
-    ids = involved.select(F.col("first_id").alias("doc_id")).distinct()
-    texts = docs.join(F.broadcast(ids) if involved.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    texts = docs.select("text", row_key(docs).alias("row_key")).join(few_enough(involved.select("row_key")), "row_key", "left_semi")
     shingles = stored(list_shingles(texts).join(involved.select("set_id"), "set_id", "left_semi")
                       .dropDuplicates(["set_id"]), "shingle-sets")
 
@@ -147,46 +179,57 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     placed = (members.select("band", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = (placed.join(mixed.select("band"), "band").join(shingles.select("set_id", "minima"), "set_id")
-             .join(involved.select("set_id", "bands"), "set_id"))
-    side = lambda name: open_.select("band", F.col("set_id").alias(name), F.col("root").alias(f"root_{name}"),
-                                     F.col("minima").alias(f"of_{name}"), F.col("bands").alias(f"bands_{name}"))
+    placed = placed.join(shingles.select("set_id", "minima"), "set_id").join(involved.select("set_id", "bands"), "set_id")
     # Two sets may share many bands; the first of those yields the pair.
-    rest = side("a").join(side("b"), "band").where(F.col("a") < F.col("b")).where("root_a != root_b").where(
-        close("of_a", "of_b")).where("get(array_intersect(bands_a, bands_b), 0) = band").select("a", "b")
-    more = confirm_links(rest, shingles).checkpoint()
+    rest = cross_group_pairs(placed).where(close("minima_a", "minima_b")).where(
+        "get(array_intersect(bands_a, bands_b), 0) = band").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = confirm_links(rest.distinct(), shingles).checkpoint()
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 
+def _group_documents(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` its ``row_key``, ``n_shingles`` and ``first``, the document of its
+    group with the smallest doc_id (null without shingles).  A missing doc_id comes last."""
+    signed = stored(sign_documents(docs), "signed-documents")
+    one = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min(one).alias("first"), F.first("bands").alias("bands"))
+    sets = stored(sets.select("set_id", "first", "first.row_key", "bands"), "document-sets")
+    groups = link_sets(sets, docs)
+    rooted = sets.select("set_id", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id"))
+    # A root has a row of its own, so the smallest id of a group meets in a partial minimum.
+    named = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    labels = rooted.select("set_id", "root").join(named, "root").select("set_id", "first")
+    return signed.select("doc_id", "row_key", "n_shingles", "set_id").join(labels, "set_id", "left").drop("set_id")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Per document, its number of shingles and the smallest doc_id among all documents it
     is linked to, through any number of links.
 
     A null text, or one without words, has no shingles and is linked with nothing.  Repeated
     rows each get a row.  A null doc_id never names a group.  Extra columns are left out."""
-    signed = stored(sign_documents(docs), "signed-documents")
-    sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    sets = stored(sets, "document-sets")
-    groups = link_sets(sets, docs.select("doc_id", "text"))
-    rooted = sets.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
-    # A root has a row of its own, so the smallest id of a group meets in a partial minimum.
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(named, "root").select("set_id", "component_id")
-    return signed.select("doc_id", "text_key", "n_shingles", "set_id").join(labels, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _group_documents(docs.select("doc_id", "text")).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_first_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest
-    doc_id, with all its columns."""
-    dropped = link_documents(docs).where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
-        "doc_id", "text_key").distinct()
-    rest = docs.join(dropped, [docs["doc_id"].eqNullSafe(dropped["doc_id"]),
-                               F.xxhash64(docs["text"]) == dropped["text_key"]], "left_anti")
-    return rest.dropDuplicates()
+    doc_id, with all its columns.  Of documents that share a doc_id or have none, one stays too.
+    Documents without words stay, but equal rows only once.
+
+    Texts stay where they are as long as the keys of the rows to drop are few enough to be
+    sent to every executor."""
+    grouped = stored(_group_documents(docs).select("row_key", F.col("first.row_key").alias("kept_key")), "grouped-documents")
+    dropped = grouped.where("row_key != kept_key").select("row_key").distinct()
+    repeated = grouped.where("kept_key IS NULL OR row_key = kept_key").groupBy("row_key").count().where("count > 1").select("row_key")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), row_key(docs).alias("row_key"))
+    rest = rows.join(few_enough(dropped), "row_key", "left_anti")
+    if not repeated.isEmpty():
+        rest = rest.join(repeated, "row_key", "left_anti").unionByName(
+            rest.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return rest.select("document.*")
 
 
 def run_near_duplicates(spark: SparkSession, path: str) -> DataFrame:

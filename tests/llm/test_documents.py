@@ -3,14 +3,17 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from bandwise.llm import bpe, language_model, licenses, near_duplicates, packing, passages, quality, token_counts
+from bandwise.llm import bpe, language_model, licenses, near_duplicates, packing, passages, quality, token_counts, words
+from bandwise.llm.words import word_hashes, word_spans
 from tests.llm.rows import SCHEMA, documents, sentence_words, words_of
 
 
@@ -60,6 +63,32 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(k for k in sets if smallest[k] == k)
 
 
+def near_copies(base, n):
+    """``n`` texts that differ from ``base`` in one word each."""
+    return [" ".join([*base[:k], f"changed{k}", *base[k + 1:]]) for k in range(10, 10 + n)]
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    a, b, c, d = near_copies(sentence_words(60, 300), 4)
+    other = near_copies(sentence_words(61, 300), 2)
+    rows = [(5, a, "x", None), (5, b, "y", None), (None, c, None, None), (None, d, None, None), (None, other[0], None, None),
+            (None, other[1], None, None), (7, "", None, "z"), (7, "", None, "z"), (7, "", "z", None)]
+    got = near_duplicates.keep_first_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    kept = [tuple(r) for r in got]
+    assert sorted(map(str, kept)) == sorted(map(str, [r for r in rows[:2] if r in kept] + [
+        r for r in rows[4:6] if r in kept] + [rows[6], rows[8]]))
+    assert len(kept) == 4
+
+
+def test_pairs_between_groups_of_a_band_grow_with_the_band(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 50)
+    groups = {k: 1 if k < 290 else 2 if k < 296 else k for k in range(300)}
+    placed = spark.createDataFrame([(9, k, root, k % 7) for k, root in groups.items()] + [(8, k, 1, 0) for k in range(290)],
+                                   "band long, set_id long, root long, mark long")
+    got = [tuple(sorted((r.a, r.b))) for r in near_duplicates.cross_group_pairs(placed).collect()]
+    assert len(got) == len(set(got)) and set(got) == {(a, b) for a in groups for b in groups if a < b and groups[a] != groups[b]}
+
+
 def test_chains_of_links_become_one_group(spark):
     from bandwise.llm.graph import components
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 200)], "a long, b long")
@@ -235,3 +264,35 @@ def test_likelihood_base_is_exact_and_held_out_text_gains(spark, docs, texts):
     rows = [(k, " ".join(f"{'ab'[k % 2]}{draw.randint(0, 40)}" for _ in range(80)), None, None) for k in range(400)]
     scored = language_model.score_documents(spark.createDataFrame(rows, SCHEMA)).where("held_out").collect()
     assert sum(r["score"] for r in scored) > 0.95 * sum(r["base_score"] for r in scored)
+
+
+def test_a_very_long_word_takes_little_memory():
+    word = "ab" * (5 << 19) + "c"
+    text = f"x {word} y\n{word.upper()} z"
+    column = pa.array(["before", text, word, None, "x"])
+    tracemalloc.start()
+    hashes, bounds = word_hashes(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bounds.tolist() == [0, 1, 6, 7, 7, 8]
+    assert hashes[2] == hashes[4] == hashes[6] and hashes[1] == hashes[7] and len(set(hashes.tolist())) == 5
+    assert peak < 16 << 20
+
+
+def test_long_words_hash_like_short_ones(monkeypatch):
+    text = pa.array(["one twenty-three a " * 5, "four", "five  six"])
+    expected = [x.tolist() for x in word_spans(text)]
+    monkeypatch.setattr(words, "BLOCK", 4)
+    assert [x.tolist() for x in word_spans(text)] == expected
+
+
+def test_scripts_without_word_spaces_are_not_junk(spark):
+    lines = "\n".join("\u4eca\u5929\u5929\u6c14" * 20 + chr(0x4e00 + k) + "\u3002" for k in range(60))
+    junk = "\n".join(f"{'q' * 80}{k}" for k in range(60))
+    rows = spark.createDataFrame([(1, lines, None, None), (2, junk, None, None)], SCHEMA)
+    assert [r["doc_id"] for r in quality.keep_good_documents(rows).collect()] == [1]
+
+
+def test_cascade_keeps_what_the_full_verdict_keeps(docs):
+    judged = {r["doc_id"] for r in quality.judge_documents(docs).where("kept").collect()}
+    assert {r["doc_id"] for r in quality.keep_good_documents(docs).collect()} == judged != set()
