@@ -154,9 +154,13 @@ def default_signatures() -> list[Signature]:
     return rules
 
 
+# Where a word starts and ends; unlike for ``\\b``, an underscore is no part of it.
+_START, _END = "(?<![a-z0-9])", "(?![a-z0-9])"
+
+
 def _may_name_license(low: Column) -> Column:
     """The prefilter: whether a text in lower case can hold any notice."""
-    named = (F.contains(low, F.lit("cc")) & low.rlike(r"\bcc\b")) | (F.contains(low, F.lit("mpl")) & low.rlike(r"\bmpl(v?[0-9]|\b)"))
+    named = (F.contains(low, F.lit("cc")) & low.rlike(rf"{_START}cc{_END}")) | (F.contains(low, F.lit("mpl")) & low.rlike(rf"{_START}mpl(v?[0-9]|{_END})"))
     for word in reversed(_KEYWORDS):
         named = F.contains(low, F.lit(word)) | named
     return named

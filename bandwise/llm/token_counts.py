@@ -17,6 +17,8 @@ from bandwise.llm.bpe import FragmentEncoder, encoder
 from bandwise.llm.words import text_slices
 
 LEAF_FRAGMENTS = 64
+# A leaf of more stretches than that is split.
+SPLIT_STRETCHES = 4
 TREE = "chars array<long>, tokens array<long>"
 
 
@@ -30,6 +32,7 @@ class TokenTree:
                  tokens: np.ndarray | None = None):
         self.worker = worker
         self.encoded_chars = 0
+        self.reach = max(map(len, worker.specials), default=1) - 1
         if chars is None:
             self._build(text)
             return
@@ -38,14 +41,37 @@ class TokenTree:
         self.leaves = [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def _build(self, text: str) -> None:
-        raw = text.encode()
-        data = np.frombuffer(raw, np.uint8)
-        at, ids = self.worker.fragments(data) if raw else ([0], [b""])
+        self._arrange(*self._stretches(text))
+        self.encoded_chars += len(text)
+
+    def _stretches(self, text: str) -> tuple[list[str], list[int]]:
+        """Cuts a text into stretches of ``LEAF_FRAGMENTS`` fragments and counts their tokens.
+        Strings of special tokens are fragments of their own."""
+        raw, at, ids = text.encode(), [], []
+
+        def add(start: int, stop: int, marks: list[bytes]) -> None:
+            if marks:
+                for part in raw[start:stop].split(marks[0]):
+                    add(start, start + len(part), marks[1:])
+                    start += len(part)
+                    if start < stop:
+                        at.append(start)
+                        ids.append(self.worker.specials[marks[0]])
+                        start += len(marks[0])
+            elif start < stop:
+                starts, found = self.worker.fragments(np.frombuffer(raw, np.uint8, stop - start, start))
+                at.extend(start + k for k in starts)
+                ids.extend(found)
+
+        add(0, len(raw), [m for m in self.worker.specials if m in raw])
         starts = at[::LEAF_FRAGMENTS]
-        self.leaves = [raw[a:b].decode() for a, b in zip(starts, [*starts[1:], len(raw)])]
-        counts = np.add.reduceat(np.array([len(x) // 4 for x in ids]), range(0, len(ids), LEAF_FRAGMENTS))
-        half = 1 << (len(starts) - 1).bit_length()
-        self.leaves += [""] * (half - len(starts))
+        return ([raw[a:b].decode() for a, b in zip(starts, [*starts[1:], len(raw)])],
+                [sum(map(len, ids[k:k + LEAF_FRAGMENTS])) // 4 for k in range(0, len(ids), LEAF_FRAGMENTS)])
+
+    def _arrange(self, leaves: list[str], counts: list[int]) -> None:
+        """Builds the sums above the given leaves."""
+        half = 1 << max(0, len(leaves) - 1).bit_length()
+        self.leaves = leaves + [""] * (half - len(leaves))
         self.chars, self.tokens = np.zeros(2 * half, np.int64), np.zeros(2 * half, np.int64)
         self.chars[half:] = [len(x) for x in self.leaves]
         self.tokens[half:half + len(counts)] = counts
@@ -53,7 +79,6 @@ class TokenTree:
             for tree in (self.chars, self.tokens):
                 tree[half // 2:half] = tree[half:2 * half:2] + tree[half + 1:2 * half:2]
             half //= 2
-        self.encoded_chars += len(text)
 
     @property
     def text(self) -> str:
@@ -70,18 +95,36 @@ class TokenTree:
         return node - half, position
 
     def _set(self, leaf: int, text: str) -> None:
-        node = leaf + len(self.leaves)
-        chars = len(text) - self.chars[node]
-        tokens = len(self.worker.encode(text.encode())) // 4 - self.tokens[node]
-        self.leaves[leaf] = text
+        """Gives a leaf another text.  One that has outgrown its size is split, for which the
+        tree is arranged anew, but nothing else is encoded."""
+        stretches, counts = self._stretches(text)
         self.encoded_chars += len(text)
+        half = len(self.leaves)
+        if len(stretches) > SPLIT_STRETCHES:
+            known = self.tokens[half:].tolist()
+            rest = [(t, n) for t, n in zip(self.leaves[leaf + 1:], known[leaf + 1:]) if t]
+            before = [(t, n) for t, n in zip(self.leaves[:leaf], known) if t]
+            leaves, tokens = zip(*before, *zip(stretches, counts), *rest)
+            return self._arrange(list(leaves), list(tokens))
+        node = leaf + half
+        chars, tokens = len(text) - self.chars[node], sum(counts) - self.tokens[node]
+        self.leaves[leaf] = text
         while node:
             self.chars[node] += chars
             self.tokens[node] += tokens
             node //= 2
 
+    def _beside(self, leaf: int, step: int) -> str:
+        """The text next to a border, as much as a special token may reach over it."""
+        text = ""
+        while 0 <= leaf < len(self.leaves) and len(text) < self.reach:
+            text = text + self.leaves[leaf] if step > 0 else self.leaves[leaf] + text
+            leaf += step
+        return text[:self.reach] if step > 0 else text[-self.reach:]
+
     def _neighbour(self, leaf: int, step: int) -> int | None:
-        """The next leaf with text, if its border to ``leaf`` is no forced cut."""
+        """The next leaf with text, if its border to ``leaf`` is no forced cut or lies in the
+        string of a special token."""
         other = leaf + step
         while 0 <= other < len(self.leaves) and not self.leaves[other]:
             other += step
@@ -90,7 +133,11 @@ class TokenTree:
         left, right = sorted((leaf, other))
         border = (self.leaves[left][-1:] + self.leaves[right][:1]).encode()
         cuts = self.worker.cuts(np.frombuffer(border, np.uint8))
-        return None if len(self.leaves[left][-1:].encode()) in cuts else other
+        if len(self.leaves[left][-1:].encode()) not in cuts:
+            return other
+        before, after = self._beside(left, -1), self._beside(right, 1)
+        crossed = any(m in before[1 - len(m):] + after[:len(m) - 1] for m in map(bytes.decode, self.worker.specials) if len(m) > 1)
+        return other if crossed else None
 
     def replace(self, start: int, stop: int, new: str) -> None:
         """Puts ``new`` in place of the characters from ``start`` to ``stop``."""
@@ -127,7 +174,7 @@ def build_trees(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``text`` and the tree of every document, its token count being
     ``tokens[1]``.  A null text counts as empty, with no tokens; repeated rows stay."""
     def build(batches):
-        worker = encoder(definition, False)
+        worker = encoder(definition)
         for batch in text_slices(batches, "text"):
             texts = [t or "" for t in batch["text"].to_pylist()]
             trees = [TokenTree(worker, t) for t in texts]
@@ -143,7 +190,7 @@ def apply_edits(trees: DataFrame, definition: str) -> DataFrame:
     says how much text was encoded again.  Null edits change nothing; offsets beyond
     the text mean its end."""
     def edit(batches):
-        worker = encoder(definition, False)
+        worker = encoder(definition)
         for batch in text_slices(batches, "text"):
             done = []
             for text, chars, tokens, edits in zip(batch["text"].to_pylist(), batch["chars"], batch["tokens"],

@@ -224,12 +224,12 @@ def test_patterns_leave_little_padding():
     assert 1024 * sequences <= 1.02 * sum(k * n for k, n in histogram.items())
 
 
-def test_edits_keep_token_counts_exact(monkeypatch):
+def test_edits_keep_token_counts_exact(monkeypatch, tokenizer):
     import random
     draw = random.Random(7)
     monkeypatch.setattr(token_counts, "LEAF_FRAGMENTS", 2)
-    worker = bpe.encoder(bpe.tokenizer_json(), False)
-    parts = ["a", "'s", "'", "\n", " ", "  ", "é", " the", "ll", "re", "!", "1", "中", "😀", "<|endoftext|>"]
+    worker = bpe.encoder(bpe.tokenizer_json())
+    parts = ["<|endof", "text|>", "a", "'s", "'", "\n", " ", "  ", "é", " the", "ll", "re", "!", "1", "中", "😀", "<|endoftext|>"]
     make = lambda n: "".join(draw.choice(parts) for _ in range(n))
     for _ in range(300):
         text = make(draw.randint(0, 40))
@@ -240,7 +240,23 @@ def test_edits_keep_token_counts_exact(monkeypatch):
             text = text[:a] + new + text[b:]
             tree.replace(a, b, new)
             assert (tree.text, tree.chars[1]) == (text, len(text))
-            assert tree.tokens[1] == len(token_counts.TokenTree(worker, text).worker.encode(text.encode())) // 4
+            assert tree.tokens[1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_large_insertions_leave_small_stretches(tokenizer):
+    tree = token_counts.TokenTree(bpe.encoder(bpe.tokenizer_json()), "start <|endoftext|> end")
+    assert tree.tokens[1] == 4 - 1 + len(tokenizer.encode(" end", add_special_tokens=False).ids)
+    tree.replace(6, 6, "many more words, " * 9000)
+    before = tree.encoded_chars
+    tree.replace(80_000, 80_001, "x")
+    assert tree.encoded_chars - before < 2000
+    assert tree.tokens[1] == len(tokenizer.encode(tree.text, add_special_tokens=False).ids)
+
+
+def test_underscores_separate_the_words_of_a_notice(spark):
+    rows = spark.createDataFrame([(1, "released under cc_by for all"), (2, "as CC_BY"), (3, "accc by"), (4, "under mpl_2_0")], "doc_id long, text string")
+    found = {r["doc_id"]: (len(r["places"]), len(r["matches"])) for r in licenses.scan_licenses(rows).collect()}
+    assert found[1][0] == found[2][0] == 1 and found[3] == (0, 0) and found[4][1] == 1
 
 
 def test_likelihood_base_is_exact_and_held_out_text_gains(spark, docs, texts):
