@@ -28,7 +28,8 @@ def _below_green(rows: DataFrame) -> DataFrame:
 
 def hire_gap(t: Tables, month=DEFAULT_MONTH) -> DataFrame:
     """Yellow and Red rows of a month with the national staff needed for Green
-    at the current total and the replacements that takes, largest gap first."""
+    at the current total and the replacements that takes, largest gap first.
+    Both are NULL if a count is missing."""
     rows = _below_green(attach_company_sectors(
         in_month(t.snapshots, month), t.companies, t.sectors, ("company_name", "city"),
         ("sector_name", "green_bp")))
@@ -36,7 +37,8 @@ def hire_gap(t: Tables, month=DEFAULT_MONTH) -> DataFrame:
         "company_id", "company_name", "city", "sector_name", "total_headcount",
         "national_headcount", bp_pct(share_bp()).alias("current_pct"),
         (F.col("green_bp") / 100).cast("double").alias("green_pct"), "band",
-        national_needed("total_headcount", "green_bp").alias("national_needed"),
+        F.when(F.col("national_headcount").isNotNull(),
+               national_needed("total_headcount", "green_bp")).alias("national_needed"),
         replacement_gap("total_headcount", "national_headcount", "green_bp").alias("hire_gap"))
         .orderBy(F.desc_nulls_last("hire_gap"), "company_id"))
 
@@ -188,7 +190,7 @@ HIRE_GAP_SQL = f"""
 SELECT s.company_id, c.company_name, c.city, k.sector_name, s.total_headcount,
        s.national_headcount, {q.bp_pct(_SHARE)} AS current_pct,
        CAST({_GREEN} AS DOUBLE) / 100 AS green_pct, s.band,
-       CAST({_NEEDED} AS BIGINT) AS national_needed, CAST({_GAP} AS BIGINT) AS hire_gap
+       CASE WHEN s.national_headcount IS NOT NULL THEN CAST({_NEEDED} AS BIGINT) END AS national_needed, CAST({_GAP} AS BIGINT) AS hire_gap
 {_WIDE}
 WHERE s.snapshot_month = DATE '2023-12-01' AND s.band IN ('Yellow', 'Red')
 """

@@ -27,7 +27,7 @@ def validate_inputs(t: Tables, quarantine: str | None = None) -> DataFrame:
     violations = tagged(input_violations(t.sectors, t.companies, t.snapshots))
     if quarantine:
         violations.write.mode("overwrite").partitionBy("table_name").parquet(quarantine)
-        violations = t.spark.read.parquet(quarantine)
+        violations = t.spark.read.schema(violations.schema).parquet(quarantine)
     return (violations.groupBy("table_name", "rule", "column_name")
             .agg(F.when(F.col("rule") == "duplicate_key", F.count_distinct("key"))
                  .otherwise(F.count("*")).alias("violations")))

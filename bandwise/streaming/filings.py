@@ -13,9 +13,12 @@ The sink writes each micro-batch to a folder named by its batch id.  A batch
 that is replayed after a stop replaces its own folder, so nothing is lost or
 counted twice, and writing a batch costs what the batch holds, whatever the
 table has grown to.  The current row of a key is that of its latest batch; band
-counts, the trend and downgrade alerts are computed from the current rows when
-read, so a replaced filing counts nowhere.  :func:`compact` merges the batches
-so far into one folder, from time to time, to keep reading cheap.
+counts and the trend are computed from the current rows when read, so a replaced
+filing counts nowhere.  Every ``COMPACT_EVERY`` batches the job merges them into
+one folder and removes what it merged before, so that a stream can run for years.
+
+Downgrade alerts are a table of their own: each micro-batch upserts the alerts of the
+company-months it changed, and those of the months after, which are compared with them.
 
 Invalid filings go, with their reason, to a quarantine written by a second,
 stateless query with its own checkpoint.  Daily intake counts run as a third
@@ -38,6 +41,8 @@ from bandwise.schema import FILINGS
 from bandwise.session import fresh_dir, shared_dir
 from bandwise.sources.tables import read_table, table_path
 
+# Batches after which a stream merges its table into one folder.
+COMPACT_EVERY = 50
 INTAKE_KEY = ["filed_date", "channel", "filing_id", "company_id"]
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 
@@ -85,6 +90,10 @@ class StreamTables:
     def intake(self) -> str:
         return f"{self.root}/intake"
 
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/alerts"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -128,9 +137,52 @@ def compact(spark: SparkSession, table: str, key: list[str]) -> None:
         latest_rows(spark, table, key).write.mode("overwrite").parquet(f"{table}/merged={upto}")
 
 
-def _batches_to(table: str):
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _batches_to(table: str, key: list[str]):
+    """A writer of micro-batches that compacts the table as it grows.  It only removes folders it
+    has written itself, and those only once a second merge has replaced them, so that a
+    reader that has just started on them can finish."""
+    written: list[str] = []
+    merged: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id <= max(_complete(spark, table, "merged"), default=-1):
+            return  # a replay of a batch that has been merged already
+        folder = f"{table}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, table, key)
+            while merged:
+                _remove(spark, merged.pop())
+            merged.extend([*written, f"{table}/merged={batch_id}"])
+            written.clear()
+    return write
+
+
+def _alerts_to(out: StreamTables, companies: DataFrame, sectors: DataFrame):
+    """A writer that keeps the current filings and upserts the alerts they change.  Every
+    company-month concerned gets a row, ``active`` or not, so a replay writes the same."""
+    write_current, write_alerts = _batches_to(out.current, KEY), _batches_to(out.alerts, KEY)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        spark = batch.sparkSession
+        write_current(batch, batch_id)
+        # The batch as written, which need not be computed again.
+        folder = _complete(spark, out.current, "batch").get(batch_id)
+        changed = spark.read.parquet(folder) if folder else batch
+        step = lambda n: changed.select("company_id", F.add_months("snapshot_month", n).alias("snapshot_month"))
+        concerned = step(0).unionByName(step(1)).distinct()
+        current = latest_rows(spark, out.current, KEY)
+        near = current.join(concerned.unionByName(step(-1)).distinct(), KEY, "left_semi")
+        alerts = concerned.join(downgrade_alerts(near, companies, sectors), KEY, "left")
+        write_alerts(alerts.join(current.select(*KEY), KEY, "left_semi")
+                     .withColumn("active", F.col("band").isNotNull()), batch_id)
     return write
 
 
@@ -145,7 +197,7 @@ def start_current_filings(stream: DataFrame, out: StreamTables, available_now: b
     """Starts the current-filings query and the quarantine query; returns both."""
     shared_dir(stream.sparkSession)
     updates = _trigger(current_filing_updates(stream).writeStream.outputMode("update")
-                       .foreachBatch(_batches_to(out.current))
+                       .foreachBatch(_batches_to(out.current, KEY))
                        .option("checkpointLocation", out.checkpoint("current")),
                        available_now, processing_time)
     rejected = stream.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
@@ -155,12 +207,27 @@ def start_current_filings(stream: DataFrame, out: StreamTables, available_now: b
     return [updates.start(), quarantine.start(out.quarantine)]
 
 
+def start_downgrade_alerts(stream: DataFrame, companies: DataFrame, sectors: DataFrame, out: StreamTables,
+                           available_now: bool = True, processing_time: str | None = None):
+    """Starts the alert query, which keeps its own current filings under ``out``; returns it."""
+    shared_dir(stream.sparkSession)
+    return _trigger(current_filing_updates(stream).writeStream.outputMode("update")
+                    .foreachBatch(_alerts_to(out, companies, sectors))
+                    .option("checkpointLocation", out.checkpoint("alerts")),
+                    available_now, processing_time).start()
+
+
+def active_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
+    """The alerts that hold now."""
+    return latest_rows(spark, out.alerts, KEY).where("active").drop("active")
+
+
 def start_filing_intake(stream: DataFrame, out: StreamTables, available_now: bool = True,
                         processing_time: str | None = None):
     """Starts the daily intake query; returns it."""
     shared_dir(stream.sparkSession)
     return _trigger(intake_updates(stream).writeStream.outputMode("update")
-                    .foreachBatch(_batches_to(out.intake))
+                    .foreachBatch(_batches_to(out.intake, INTAKE_KEY))
                     .option("checkpointLocation", out.checkpoint("intake")),
                     available_now, processing_time).start()
 
@@ -228,8 +295,10 @@ def run_stream_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stream_downgrade_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return downgrade_alerts(run_stream_filings_upsert(spark, path), read_table(spark, path, "companies"),
-                            read_table(spark, path, "sectors"))
+    out = StreamTables(fresh_dir(spark, "stream"))
+    start_downgrade_alerts(filing_stream(spark, table_path(path, "filings")), read_table(spark, path, "companies"),
+                           read_table(spark, path, "sectors"), out).awaitTermination()
+    return active_alerts(spark, out)
 
 
 def run_stream_filing_intake(spark: SparkSession, path: str) -> DataFrame:

@@ -256,3 +256,14 @@ def test_a_cluster_session_needs_a_shared_folder():
                              sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(remote)
+
+
+def test_hire_gap_is_unknown_if_a_count_is(spark):
+    rows = [(1, DEC, 100, None, "Red"), (2, DEC, None, 3, "Red"), (3, DEC, 100, 3, "Red")]
+    got = _by_company(gaps.hire_gap(tables(spark, rows)), "national_needed", "hire_gap")
+    assert got == {1: (None, None), 2: (None, None), 3: (10, 7)}
+
+
+def test_clean_tables_have_no_violations(spark, tmp_path):
+    t = tables(spark, [(1, DEC, 100, 10, "Green")])
+    assert quality.validate_inputs(t, str(tmp_path / "quarantine")).collect() == []

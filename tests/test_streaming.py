@@ -66,7 +66,7 @@ def test_restarts_lose_and_double_nothing(spark, odd):
 
 def test_interrupted_and_replayed_batches_lose_nothing(spark, tmp_path):
     table = str(tmp_path)
-    write = fs._batches_to(table)
+    write = fs._batches_to(table, ["k"])
     rows = lambda *values: spark.createDataFrame(values, "k long, v long")
     write(rows((1, 10), (2, 20)), 0)
     write(rows((2, 21), (3, 30)), 1)
@@ -144,3 +144,41 @@ def test_correction_after_restart_retracts_alert_and_counts(spark):
     # Six deliveries on 5 January over both runs: four filings, filing 2 delivered three times.
     assert intake[dt.date(2024, 1, 5)] == (6, 4, 2, 2)
     assert intake[dt.date(2024, 1, 25)] == (1, 1, 0, 1)
+
+
+def test_alerts_are_upserted_by_batch(spark):
+    import datetime as dt
+    from tests.builders import tables
+    from tests.test_history import companies, filing
+    nov, dec = dt.date(2023, 11, 1), dt.date(2023, 12, 1)
+    t = tables(spark, companies=companies(1, 2))
+    scratch, arrivals = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="arrivals-")
+    out = fs.StreamTables(tempfile.mkdtemp(prefix="stream-"))
+    steps = [
+        ([filing(1, 1, dec, 100, 3), filing(2, 2, nov, 100, 12), filing(3, 2, dec, 100, 12)], set()),
+        # The month before arrives late and turns December into a fall.
+        ([filing(4, 1, nov, 100, 12)], {(1, dec, "Green", "Red", 1)}),
+        ([filing(5, 2, dec, 100, 7, hour=1)], {(1, dec, "Green", "Red", 1), (2, dec, "Green", "Yellow", 5)}),
+        # A correction takes the first alert back.
+        ([filing(6, 1, dec, 100, 50, hour=1)], {(2, dec, "Green", "Yellow", 5)})]
+    for k, (rows, expected) in enumerate(steps):
+        os.link(_feed_file(spark, scratch, f"s{k}", rows), os.path.join(arrivals, f"s{k}.parquet"))
+        fs.start_downgrade_alerts(fs.filing_stream(spark, arrivals), t.companies, t.sectors, out).awaitTermination()
+        assert {tuple(r) for r in fs.active_alerts(spark, out).collect()} == expected
+    # Only what a batch concerns was written with it.
+    last = spark.read.parquet(max(fs._complete(spark, out.alerts, "batch").items())[1])
+    assert {r.company_id for r in last.collect()} == {1}
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fs, "COMPACT_EVERY", 4)
+    table, expected = str(tmp_path), {}
+    write = fs._batches_to(table, ["k"])
+    for k in range(30):
+        write(spark.createDataFrame([(k % 7, k)], "k long, v long").coalesce(1), k)
+        expected[k % 7] = k
+    assert len(os.listdir(table)) <= 3 * 4
+    assert dict(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == expected
+    # A writer started anew replays the last merged batch without harm.
+    fs._batches_to(table, ["k"])(spark.createDataFrame([(27 % 7, 27)], "k long, v long"), 27)
+    assert dict(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == expected
