@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwise.llm.graph import components
-from bandwise.llm.tables import read_table, stored
+from bandwise.llm.tables import few_enough, read_table, stored
 from bandwise.llm.words import mix, text_slices, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -30,8 +30,6 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA = 1024
 # Over three standard deviations of an estimate at the threshold.
 ESTIMATE_MARGIN = 0.07
-# As many row keys, 8 bytes each, are sent to every executor; more are joined by a shuffle.
-BROADCAST_KEYS = 1 << 22
 # Sets of a band that one task compares with others.
 BLOCK_MEMBERS = 4096
 _FACTORS = (mix(np.arange(1, MINIMA + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -130,11 +128,6 @@ def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(100 * F.col("shared") >= SIMILARITY_PERCENT * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def few_enough(keys: DataFrame) -> DataFrame:
-    """``keys``, a column of numbers, to be sent to every executor if they are few."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-
-
 def cross_group_pairs(placed: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share a band but not their group; ``placed`` has ``band``,
     ``set_id``, its group ``root`` and the columns to compare.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bandwise.llm.tables import read_table, stored
+from bandwise.llm.tables import few_enough, read_table, stored
 from bandwise.llm.words import text_slices, window_hashes, word_hashes, word_spans
 
 SEED, WINDOW = 6, 10
@@ -252,8 +252,9 @@ def with_nearby_words(chains: DataFrame, docs: DataFrame, reach: int) -> DataFra
     involved = chains.select(F.explode(F.array("doc_key", "source_key")).alias("doc_key")).distinct()
     codes = docs.select(document_key().alias("doc_key"), "text").mapInArrow(_word_codes, "doc_key long, codes binary")
     codes = stored(codes.join(involved, "doc_key", "left_semi").dropDuplicates(["doc_key"]), "word-codes")
-    copied = (chains.groupBy("source_key").agg(F.count("*").alias("chains")).where(F.col("chains") > CHAINS_PER_COPY)
-              .select("source_key", F.ceil(F.col("chains") / CHAINS_PER_COPY).alias("copies")))
+    copied = stored(chains.groupBy("source_key").agg(F.count("*").alias("chains")).where(F.col("chains") > CHAINS_PER_COPY)
+              .select("source_key", F.ceil(F.col("chains") / CHAINS_PER_COPY).alias("copies")), "often-copied")
+    copied = few_enough(copied)
 
     def around(at: str, start: str) -> Column:
         size = F.element_at(at, -1) - F.col(start) + SEED + reach
@@ -270,12 +271,43 @@ def with_nearby_words(chains: DataFrame, docs: DataFrame, reach: int) -> DataFra
     return theirs.join(codes, "doc_key").select(*theirs.columns, around("at", "our_start").alias("ours"))
 
 
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All codes of a column of words, and the bounds of each row's."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 2
+    return np.frombuffer(data, "<u2") if data else np.empty(0, np.uint16), bounds
+
+
+def may_hold_passage(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
+    """Which chains can be a passage.  Where all matches have one distance, only words at that
+    distance are ever compared, and at least ``min_words`` of them must be equal."""
+    if not len(batch):
+        return np.zeros(0, bool)
+    at, source_at = batch["at"], batch["source_at"]
+    ends = at.offsets.to_numpy().astype(np.int64)
+    base, source_base = int(ends[0]), int(source_at.offsets[0].as_py())
+    shift = at.values.to_numpy()[base:ends[-1]] - source_at.values.to_numpy()[source_base:source_base + ends[-1] - base]
+    ends -= base
+    straight = np.logical_and.reduceat(shift == np.repeat(shift[ends[:-1]], np.diff(ends)), ends[:-1])
+    ours, bounds = _codes(batch["ours"])
+    theirs, source_bounds = _codes(batch["theirs"])
+    # How much later the same place is in our words than in theirs.
+    later = shift[ends[:-1]] - batch["our_start"].to_numpy() + batch["their_start"].to_numpy()
+    first, source_first = bounds[:-1] + np.maximum(later, 0), source_bounds[:-1] + np.maximum(-later, 0)
+    size = np.where(straight, np.maximum(np.minimum(bounds[1:] - first, source_bounds[1:] - source_first), 0), 0)
+    stops = np.cumsum(size)
+    step = np.arange(stops[-1]) - np.repeat(stops - size, size)
+    equal = np.append(0, np.cumsum(ours[np.repeat(first, size) + step] == theirs[np.repeat(source_first, size) + step]))
+    return ~straight | (equal[stops] - equal[stops - size] >= min_words)
+
+
 def _aligned(min_words: int):
     spans = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())]))
 
     def aligned(batches):
         names = [f.split()[0] for f in PASSAGE.split(", ")] + ["cuts"]
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold_passage(batch, min_words)))
             rows = []
             lists = [batch[n] for n in ("ours", "theirs", "at", "source_at", "our_start", "their_start")]
             for k, (ours, theirs, at, source_at, start, source_start) in enumerate(zip(*lists)):

@@ -133,6 +133,27 @@ def test_edited_passages_are_found(spark):
     assert {(r["doc_id"], r["source_doc_id"], r["matched_words"]) for r in found} == {(2 * k + 1, 2 * k, 55) for k in range(20)}
 
 
+def test_only_chains_without_a_passage_are_left_out():
+    draw = np.random.default_rng(8)
+    rows = {n: [] for n in ("ours", "theirs", "at", "source_at", "our_start", "their_start")}
+    expected = []
+    for k in range(400):
+        a, b = draw.integers(0, 999, (2, 90)).astype("<u2")
+        i, j, n = draw.integers(0, 30, 3)
+        b[j:j + 20 + n] = a[i:i + 20 + n]
+        at, source_at = np.array([i, i + 9]), np.array([j, j + 9 + (k % 5 == 0)])
+        for name, value in zip(rows, (a.tobytes(), b.tobytes(), at + 7, source_at + 3, 7, 3)):
+            rows[name].append(value)
+        expected.append(bool(passages.align_chain(a, b, at, source_at, 40)))
+    lists = pa.list_(pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), (
+        pa.binary(), pa.binary(), lists, lists, pa.int64(), pa.int64()))], list(rows))
+    for start, size in ((0, 400), (37, 200)):
+        kept = passages.may_hold_passage(batch.slice(start, size), 40).tolist()
+        found = expected[start:start + size]
+        assert all(k or not e for k, e in zip(kept, found)) and 0 < sum(found) <= sum(kept) < 0.8 * size
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_seeds_match_their_first_and_previous_document(spark, partitions):
     rows = sorted({(s, d, 10 * d, a) for s, d, a in zip(*np.random.default_rng(5).integers(0, (3, 40, 4), (300, 3)).T.tolist())})
