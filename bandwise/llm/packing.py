@@ -78,12 +78,22 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[fl
     return float(best[size]), counts[lengths]
 
 
-def starting_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _product(matrix: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """``matrix @ pattern`` for a pattern of few lengths.  Plain sums, as the threads of a
+    linear algebra library can stand still for good in a process that has forked, and
+    starting Spark from Python forks it."""
+    used = np.flatnonzero(pattern)
+    return (matrix[:, used] * pattern[used]).sum(axis=1)
+
+
+def starting_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A first solution: full patterns that favour long pieces, each used until one
     of its lengths is exhausted.  Every pattern exhausts another length, so together
-    they form a basis."""
+    they form a basis; its inverse comes third.  No pattern holds a length exhausted
+    before it, so each row of the inverse follows from those found earlier."""
     left, live = demand.copy(), np.ones(len(lengths), bool)
     columns, uses = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths))
+    inverse = np.zeros_like(columns)
     prices = lengths * (1 + 3 * lengths / size)
     while live.any():
         open_ = np.flatnonzero(live)
@@ -91,10 +101,13 @@ def starting_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tup
         lasts = np.full(len(open_), np.inf)
         np.divide(left[open_], pattern, out=lasts, where=pattern > 0)
         spent = open_[lasts.argmin()]
+        inverse[spent] = -_product(inverse.T, columns[spent])
+        inverse[spent, spent] = 1
         columns[open_, spent], uses[spent] = pattern, lasts.min()
+        inverse[spent] /= columns[spent, spent]
         left[open_] -= lasts.min() * pattern
         live[spent] = False
-    return columns, uses
+    return columns, uses, inverse
 
 
 def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int,
@@ -102,9 +115,8 @@ def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int,
     """Patterns (columns, counts per length) and how often to use each, as the
     linear program has it.  Any state of the program is a whole packing, so ending
     after ``proposals`` new patterns costs padding, never a piece."""
-    columns, uses = starting_patterns(lengths, demand, size)
-    inverse = np.linalg.inv(columns)
-    fewest = lengths @ demand / size
+    columns, uses, inverse = starting_patterns(lengths, demand, size)
+    fewest = (lengths * demand).sum() / size
     for _ in range(proposals):
         prices = inverse.sum(axis=0)
         if uses.sum() <= (1 + gap) * fewest:
@@ -112,7 +124,7 @@ def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int,
         value, pattern = best_pattern(lengths, prices, size)
         if value <= 1 + gap:
             break
-        step = inverse @ pattern
+        step = _product(inverse, pattern)
         ratio = np.full(len(step), np.inf)
         np.divide(uses, step, out=ratio, where=step > 1e-9)
         out = int(ratio.argmin())

@@ -3,9 +3,12 @@
 import hashlib
 import math
 import re
+import subprocess
+import sys
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -245,6 +248,15 @@ def test_patterns_leave_little_padding():
     assert 1024 * sequences <= 1.02 * sum(k * n for k, n in histogram.items())
 
 
+def test_patterns_are_found_in_a_process_that_has_forked():
+    program = ("import subprocess\nfrom bandwise.llm.packing import plan_slots\n"
+               "subprocess.run(['true'], preexec_fn=int)\n"
+               "print(all(plan_slots({k: 3 for k in range(1, n)}) for n in (60, 120, 180, 240)))")
+    done = subprocess.run([sys.executable, "-c", program], cwd=Path(packing.__file__).parents[2],
+                          capture_output=True, text=True, timeout=60)
+    assert done.stdout == "True\n", done.stderr
+
+
 def test_edits_keep_token_counts_exact(monkeypatch, tokenizer):
     import random
     draw = random.Random(7)
