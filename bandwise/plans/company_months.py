@@ -74,9 +74,9 @@ def fill_missing_months(t: Tables) -> DataFrame:
                          *map(on_line, _COUNTS), (F.col("k") > 0).alias("estimated"))
 
 
-def _median(values: Column) -> Column:
-    """The median of a short array that has no NULL; of an even number, the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
+def _median(ordered: Column) -> Column:
+    """The median of a sorted array that has no NULL; of an even number, the mean of the middle two."""
+    n = F.size(ordered)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / F.lit(2.0)
 
 
@@ -88,15 +88,21 @@ def unusual_headcounts(t: Tables, limit: float = 10, months: int = 12, least_mon
     month once judged is judged alike later."""
     before = Window.partitionBy("company_id").orderBy("month_number").rangeBetween(-months, -1)
     filed = latest_valid_filings(t.filings, _COUNTS).withColumn("month_number", month_number())
-    measures = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(c).alias("value"), F.col(f"past_{c}").alias("past"))
-                         for name, c in (("total", "total_headcount"), ("national", "national_headcount"))))
-    rows = (filed.withColumns({f"past_{c}": F.collect_list(c).over(before) for c in _COUNTS})
+    found = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(c).alias("value"), F.sort_array(f"past_{c}").alias("past"))
+                      for name, c in (("total", "total_headcount"), ("national", "national_headcount"))))
+    # Each step works on the values of the one before.  As columns, Spark would put their
+    # formulas into each other and compute a median anew wherever it is used.
+    found = F.transform(found, lambda m: m.withField("usual", _median(m["past"])))
+    # A spread is at least 1, so most months are settled by their distance alone.
+    found = F.filter(found, lambda m: F.abs(m["value"] - m["usual"]) > limit)
+    found = F.transform(found, lambda m: m.withField(
+        "distances", F.sort_array(F.transform(m["past"], lambda v: F.abs(v - m["usual"])))))
+    found = F.transform(found, lambda m: m.withField("spread", F.greatest(_median(m["distances"]), F.lit(1.0))))
+    found = F.filter(found, lambda m: F.abs(m["value"] - m["usual"]) > limit * m["spread"])
+    return (filed.withColumns({f"past_{c}": F.collect_list(c).over(before) for c in _COUNTS})
             .where(F.size("past_total_headcount") >= least_months)
-            .select(*KEY, "filing_id", F.inline(measures)).withColumn("usual", _median(F.col("past"))))
-    distances = F.transform("past", lambda v: F.abs(v - F.col("usual")))
-    rows = rows.withColumn("spread", F.greatest(_median(distances), F.lit(1.0)))
-    return rows.where(F.abs(F.col("value") - F.col("usual")) > limit * F.col("spread")).select(
-        *KEY, "measure", "filing_id", "value", "usual", "spread")
+            .select(*KEY, "filing_id", F.explode(found).alias("m"))
+            .select(*KEY, "m.measure", "filing_id", "m.value", "m.usual", "m.spread"))
 
 
 def run_build_company_months(spark: SparkSession, path: str) -> DataFrame:

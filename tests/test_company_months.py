@@ -37,6 +37,12 @@ def test_a_slipped_digit_is_flagged_by_earlier_months_only(spark):
     assert cm.unusual_headcounts(tables(spark, filings=filings[1:])).collect() == []
 
 
+def test_medians_are_worked_out_once(spark):
+    plan = cm.unusual_headcounts(tables(spark, filings=[filing(1, 1, DEC, 10, 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    # Past totals, past national counts and the distances from their median are sorted.
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 3
+
+
 def test_an_update_equals_a_new_build(spark, tmp_path):
     policies = [policy(1, 1, month(2020, 1), None, 0.05, 0.1, 0.2)]
     loaded = [(1, NOV, 100, 9, "Red"), (1, NOV, 90, 9, "Red"), (1, DEC, 100, 12, "Green"), (2, DEC, 10, 4, None)]
