@@ -45,6 +45,14 @@ from bandwise.sources.tables import read_table, table_path
 COMPACT_EVERY = 50
 INTAKE_KEY = ["filed_date", "channel", "filing_id", "company_id"]
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
+# The state grows with every filing ever seen.  RocksDB keeps it on the executors' disks; Spark's
+# default would hold all of it as objects on their heaps.
+_STATE = "spark.sql.streaming.stateStore."
+STATE_SETTINGS = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def filing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -192,6 +200,19 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _start(writer, spark: SparkSession):
+    """Starts a stream with its state on disk.  Settings that the session has made itself
+    hold; the others are only there while the stream takes its copy of them."""
+    missing = [k for k in STATE_SETTINGS if spark.conf.get(k, None) is None]
+    for k in missing:
+        spark.conf.set(k, STATE_SETTINGS[k])
+    try:
+        return writer.start()
+    finally:
+        for k in missing:
+            spark.conf.unset(k)
+
+
 def start_current_filings(stream: DataFrame, out: StreamTables, available_now: bool = True,
                           processing_time: str | None = None):
     """Starts the current-filings query and the quarantine query; returns both."""
@@ -204,17 +225,18 @@ def start_current_filings(stream: DataFrame, out: StreamTables, available_now: b
     quarantine = _trigger(rejected.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", out.checkpoint("quarantine")),
                           available_now, processing_time)
-    return [updates.start(), quarantine.start(out.quarantine)]
+    return [_start(updates, stream.sparkSession), quarantine.start(out.quarantine)]
 
 
 def start_downgrade_alerts(stream: DataFrame, companies: DataFrame, sectors: DataFrame, out: StreamTables,
                            available_now: bool = True, processing_time: str | None = None):
     """Starts the alert query, which keeps its own current filings under ``out``; returns it."""
     shared_dir(stream.sparkSession)
-    return _trigger(current_filing_updates(stream).writeStream.outputMode("update")
-                    .foreachBatch(_alerts_to(out, companies, sectors))
-                    .option("checkpointLocation", out.checkpoint("alerts")),
-                    available_now, processing_time).start()
+    alerts = _trigger(current_filing_updates(stream).writeStream.outputMode("update")
+                      .foreachBatch(_alerts_to(out, companies, sectors))
+                      .option("checkpointLocation", out.checkpoint("alerts")),
+                      available_now, processing_time)
+    return _start(alerts, stream.sparkSession)
 
 
 def active_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -226,10 +248,11 @@ def start_filing_intake(stream: DataFrame, out: StreamTables, available_now: boo
                         processing_time: str | None = None):
     """Starts the daily intake query; returns it."""
     shared_dir(stream.sparkSession)
-    return _trigger(intake_updates(stream).writeStream.outputMode("update")
-                    .foreachBatch(_batches_to(out.intake, INTAKE_KEY))
-                    .option("checkpointLocation", out.checkpoint("intake")),
-                    available_now, processing_time).start()
+    intake = _trigger(intake_updates(stream).writeStream.outputMode("update")
+                      .foreachBatch(_batches_to(out.intake, INTAKE_KEY))
+                      .option("checkpointLocation", out.checkpoint("intake")),
+                      available_now, processing_time)
+    return _start(intake, stream.sparkSession)
 
 
 def await_all(queries) -> None:

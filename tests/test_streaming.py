@@ -182,3 +182,16 @@ def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
     # A writer started anew replays the last merged batch without harm.
     fs._batches_to(table, ["k"])(spark.createDataFrame([(27 % 7, 27)], "k long, v long"), 27)
     assert dict(map(tuple, fs.latest_rows(spark, table, ["k"]).collect())) == expected
+
+
+def test_state_is_kept_on_disk(spark, odd, tmp_path):
+    before = {k: spark.conf.get(k, None) for k in fs.STATE_SETTINGS}
+    stream, out = fs.filing_stream(spark, f"{odd}/headcount_filings.parquet"), fs.StreamTables(str(tmp_path))
+    lookups = read_table(spark, odd, "companies"), read_table(spark, odd, "sectors")
+    queries = [fs.start_current_filings(stream, out)[0], fs.start_downgrade_alerts(stream, *lookups, out),
+               fs.start_filing_intake(stream, out)]
+    fs.await_all(queries)
+    for query in queries:
+        for state in query.lastProgress["stateOperators"]:
+            assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert {k: spark.conf.get(k, None) for k in fs.STATE_SETTINGS} == before
