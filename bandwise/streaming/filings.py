@@ -133,6 +133,8 @@ def latest_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
         part = spark.read.parquet(folder).withColumn("batch", F.lit(number).cast("long"))
         rows = part if rows is None else rows.unionByName(part)
     columns = [c for c in rows.columns if c not in (*key, "batch")]
+    if len(parts) == 1:
+        return rows.select(*key, *columns)  # a folder holds a key once
     return (rows.groupBy(*key).agg(F.max(F.struct("batch", *columns)).alias("latest"))
             .select(*key, *(f"latest.{c}" for c in columns)))
 

@@ -195,3 +195,12 @@ def test_state_is_kept_on_disk(spark, odd, tmp_path):
         for state in query.lastProgress["stateOperators"]:
             assert any(name.startswith("rocksdb") for name in state["customMetrics"])
     assert {k: spark.conf.get(k, None) for k in fs.STATE_SETTINGS} == before
+
+
+def test_a_single_folder_is_read_without_grouping(spark, tmp_path):
+    write, plan = fs._batches_to(str(tmp_path), ["k"]), lambda: fs.latest_rows(spark, str(tmp_path), ["k"])._jdf.queryExecution().toString()
+    write(spark.createDataFrame([(1, 10), (None, 20)], "k long, v long"), 0)
+    assert "Aggregate" not in plan()
+    write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
+    assert "Aggregate" in plan()
+    assert set(map(tuple, fs.latest_rows(spark, str(tmp_path), ["k"]).collect())) == {(1, 11), (None, 20)}
