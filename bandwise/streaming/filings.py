@@ -296,9 +296,9 @@ def downgrade_alerts(current: DataFrame, companies: DataFrame, sectors: DataFram
 
 
 def filing_intake(spark: SparkSession, out: StreamTables) -> DataFrame:
-    """Deliveries, filings and companies per day and channel."""
+    """Deliveries, filings and companies per day and channel; the table has one row per filing."""
     return (latest_rows(spark, out.intake, INTAKE_KEY).groupBy("filed_date", "channel").agg(
-        F.sum("deliveries").alias("deliveries"), F.count_distinct("filing_id").alias("filings"),
+        F.sum("deliveries").alias("deliveries"), F.count("*").alias("filings"),
         F.count_distinct("company_id").alias("companies"))
         .select("filed_date", "channel", "deliveries", "filings",
                 (F.col("deliveries") - F.col("filings")).alias("repeated_deliveries"), "companies"))

@@ -204,3 +204,13 @@ def test_a_single_folder_is_read_without_grouping(spark, tmp_path):
     write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
     assert "Aggregate" in plan()
     assert set(map(tuple, fs.latest_rows(spark, str(tmp_path), ["k"]).collect())) == {(1, 11), (None, 20)}
+
+
+def test_intake_counts_distinct_values_of_one_column(spark, tmp_path):
+    out = fs.StreamTables(str(tmp_path))
+    row = spark.sql("SELECT DATE '2024-01-05' AS filed_date, 'api' AS channel, 1L AS filing_id, 7L AS company_id, 3L AS deliveries")
+    fs._batches_to(out.intake, fs.INTAKE_KEY)(row, 0)
+    intake = fs.filing_intake(spark, out)
+    assert tuple(intake.first())[2:] == (3, 1, 2, 1)
+    # For two columns Spark copies every row.
+    assert "Expand" not in intake._jdf.queryExecution().optimizedPlan().toString()
