@@ -27,12 +27,11 @@ def company_scorecard(t: Tables) -> DataFrame:
     reported month's rule band and replacement hire gap (0 when Green or
     better), and the longest run of consecutive
     non-compliant months (0 when none)."""
-    rows = attach_company_sectors(t.snapshots, t.companies, t.sectors,
-                                  ("company_name",), ("sector_name",))
-    history = rows.groupBy("company_id", "company_name", "sector_name").agg(
+    history = t.snapshots.groupBy("company_id").agg(
         F.count("*").alias("observations"),
         F.count_if(is_compliant("band")).alias("compliant_rows"),
         F.count_distinct(F.when(is_first_of_month(), F.col("snapshot_month"))).alias("months_reported"))
+    history = attach_company_sectors(history, t.companies, t.sectors, ("company_name",), ("sector_name",))
     latest = (company_month_statement(t.snapshots).groupBy("company_id")
               .agg(F.max(F.struct("snapshot_month", "total", "national")).alias("l"))
               .select("company_id", F.col("l.snapshot_month").alias("latest_month"),

@@ -172,3 +172,10 @@ def test_months_loaded_twice_count_once(spark):
     assert {r.company_id: r.latest_hire_gap for r in company_scorecard(t).collect()} == {1: 8, 2: 6}
     assert {r.log_total for r in models.company_month_features(t).where("snapshot_month = '2023-12-01'").collect()} == {
         math.log1p(100)}
+
+
+def test_scorecard_reduces_rows_before_it_joins_names(spark):
+    from bandwise.plans.scorecard import company_scorecard
+    from tests.builders import NOV, tables
+    plan = company_scorecard(tables(spark, [(1, NOV, 100, 9, "Red")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "company_name" in line]
