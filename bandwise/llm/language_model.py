@@ -44,11 +44,12 @@ def document_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     the documents' bounds in them."""
     hashes, starts, ends, bounds = word_spans(column)
     data, _ = utf8(column)
-    wide = np.concatenate([[0], np.cumsum(data >= 0x80, dtype=np.int32)])
+    # From one word to the next there is only white space besides, which is never wide.
+    wide = np.maximum.reduceat(data[:ends[-1]], starts) >= 0x80 if len(starts) else np.zeros(0, bool)
     last = data[ends - 1]
     kind = np.select([last == ord("."), last == ord(","), last >= 0x80, ~np.isin(last | 32, range(97, 123))],
                      [1, 2, 3, 4], 0)
-    spelling = (kind + 5 * (wide[ends] > wide[starts])).astype(np.int64)
+    spelling = (kind + 5 * wide).astype(np.int64)
     return np.insert(hashes, bounds[1:], END), np.insert(spelling, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
@@ -115,7 +116,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def first_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Small input weights, and outputs that start from the words' frequencies."""
+    """Small input weights, and outputs that start from the words' frequencies.  The last row of
+    an output's weights does not depend on the state."""
     draw = np.random.default_rng(0).standard_normal
     head, starts = vocabulary.head, vocabulary.class_starts
     counts = np.zeros(head)
@@ -123,70 +125,73 @@ def first_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     classes = np.append(np.add.reduceat(counts + 1, starts[:-1]), 10 ** -vocabulary.rare_logs)
     weights = {
         "input": draw((head + _SPELLINGS, 3 * STATE)) * 0.3, "gates": draw((STATE, 3 * STATE)) / np.sqrt(STATE),
-        "class": np.zeros((STATE, len(classes))), "class_bias": np.log(classes / classes.sum()),
-        "word": np.zeros((STATE, head)), "word_bias": np.log(counts + 1)}
+        "class": np.vstack([np.zeros((STATE, len(classes))), np.log(classes / classes.sum())]),
+        "word": np.vstack([np.zeros((STATE, head)), np.log(counts + 1)])}
     return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, written over ``x``, and the logarithm of their common divisor."""
-    top = x.max(axis=1, keepdims=True)
-    np.exp(np.subtract(x, top, out=x), out=x)
-    total = x.sum(axis=1, keepdims=True)
-    x /= total
-    return x, (np.log(total) + top)[:, 0]
-
-
 class Model:
+    """Holds a state as one column per text, so that numpy works on long rows."""
+
     def __init__(self, vocabulary: Vocabulary, weights: dict[str, np.ndarray]):
         self.starts = vocabulary.class_starts
         self.class_of = np.append(np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts)),
-                                  len(self.starts) - 1 + np.arange(_SPELLINGS))
+                                  len(self.starts) - 1 + np.arange(_SPELLINGS)).astype(np.uint16)
         self.weights = {k: v.copy() for k, v in weights.items()}
         self.squares = {k: np.full(v.shape, 1e-6, np.float32) for k, v in weights.items()}
 
     def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after ``words``, and what its gradient needs."""
-        read = self.weights["input"][words]
-        back = state @ self.weights["gates"]
-        gates = np.tanh(0.5 * (read[:, :2 * STATE] + back[:, :2 * STATE])) * 0.5 + 0.5
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(read[:, 2 * STATE:] + reset * back[:, 2 * STATE:])
-        return new + keep * (state - new), keep, reset, new, back[:, 2 * STATE:]
+        read = np.ascontiguousarray(self.weights["input"][words].T)
+        back = self.weights["gates"].T @ state
+        gates = np.tanh(0.5 * (read[:2 * STATE] + back[:2 * STATE])) * 0.5 + 0.5
+        keep, reset = gates[:STATE], gates[STATE:]
+        new = np.tanh(read[2 * STATE:] + reset * back[2 * STATE:])
+        return new + keep * (state - new), keep, reset, new, back[2 * STATE:]
+
+    def choose(self, name: str, part: slice, inputs: np.ndarray, chosen: np.ndarray, learn: bool):
+        """The log probability of what was ``chosen`` from a ``part`` of an output; with ``learn``
+        also the states' gradient, after the weights have taken their step."""
+        weights, rows = self.weights[name][:, part], np.arange(len(chosen))
+        odds = inputs @ weights
+        result = odds[rows, chosen]
+        with np.errstate(over="ignore"):
+            np.exp(odds, out=odds)
+        ones = np.ones(odds.shape[1], np.float32)
+        total = odds @ ones
+        if not (total.min() > 1e-30 and total.max() < 1e30):  # too small or large for exp: relative to the largest
+            odds = inputs @ weights
+            top = odds.max(axis=1)
+            np.exp(odds - top[:, None], out=odds)
+            total, result = odds @ ones, result - top
+        result -= np.log(total)
+        if not learn:
+            return result, None
+        odds[rows, chosen] -= total
+        share = 1 / total[:, None]
+        slope = odds @ weights[:STATE].T * share
+        self.learn(name, (inputs * share).T @ odds, np.s_[:, part])
+        return result, slope
 
     def predict(self, states: np.ndarray, words: np.ndarray, learn: bool = False):
         """The log probability of each word; with ``learn`` also the states' gradient, after
         the output weights have taken their step."""
-        w, of = self.weights, self.class_of[words]
-        rows = np.arange(len(words))
-        logits = states @ w["class"] + w["class_bias"]
-        result = logits[rows, of]
-        share, divisor = _softmax(logits)
-        result -= divisor
-        slope = None
-        if learn:
-            share[rows, of] -= 1
-            slope = share @ w["class"].T
-            self.learn("class", states.T @ share)
-            self.learn("class_bias", share.sum(axis=0))
+        of = self.class_of[words]
         order = np.argsort(of, kind="stable")
-        bounds = np.searchsorted(of[order], np.arange(len(self.starts)))
-        for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            first, last = self.starts[k:k + 2]
+        of, words = of[order], words[order]
+        inputs = np.ones((len(words), STATE + 1), np.float32)
+        inputs[:, :STATE] = states.T[order]
+        logs, slope = self.choose("class", np.s_[:], inputs, of, learn)
+        bounds = np.searchsorted(of, np.arange(len(self.starts)))
+        for a, b, first, last in zip(bounds, bounds[1:], self.starts, self.starts[1:]):
             if a == b or last - first == 1:
                 continue
-            at = order[a:b]
-            inside, rows = states[at], np.arange(b - a)
-            logits = inside @ w["word"][:, first:last] + w["word_bias"][first:last]
-            chosen = logits[rows, words[at] - first]
-            share, divisor = _softmax(logits)
-            result[at] += chosen - divisor
+            inside, steeper = self.choose("word", np.s_[first:last], inputs[a:b], words[a:b] - first, learn)
+            logs[a:b] += inside
             if learn:
-                share[rows, words[at] - first] -= 1
-                slope[at] += share @ w["word"][:, first:last].T
-                self.learn("word", inside.T @ share, np.s_[:, first:last])
-                self.learn("word_bias", share.sum(axis=0), np.s_[first:last])
-        return result, slope
+                slope[a:b] += steeper
+        back = np.argsort(order)
+        return logs[back], slope[back].T if learn else None
 
     def learn(self, name: str, gradient: np.ndarray, part=np.s_[:]) -> None:
         """A step against the gradient, shorter where earlier ones were large."""
@@ -201,26 +206,27 @@ class Model:
             states.append(state)
             state, *trace = self.step(state, row)
             traces.append(trace)
-            state = state * (row != end)[:, None]
-        _, slopes = self.predict(np.concatenate(states), words.ravel(), learn=True)
-        slopes = slopes.reshape(len(words), -1, STATE)
+            state = state * (row != end)
+        _, slopes = self.predict(np.concatenate(states, axis=1), words.ravel(), learn=True)
+        slopes = np.ascontiguousarray(slopes.reshape(STATE, *words.shape).swapaxes(0, 1))
         back, gates, inputs = np.zeros_like(state), self.weights["gates"], []
         total = np.zeros_like(gates)
         for t in range(len(words) - 1, -1, -1):
             keep, reset, new, mixed = traces[t]
-            back = back * (words[t] != end)[:, None]
+            back = back * (words[t] != end)
             d_new = back * (1 - keep) * (1 - new * new)
             d_keep = back * (states[t] - new) * keep * (1 - keep)
             d_reset = d_new * mixed * reset * (1 - reset)
-            inputs.append(np.concatenate([d_keep, d_reset, d_new], axis=1))
-            d_gates = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            total += states[t].T @ d_gates
-            back = back * keep + d_gates @ gates.T + slopes[t]
+            inputs.append(np.concatenate([d_keep, d_reset, d_new]))
+            d_gates = np.concatenate([d_keep, d_reset, d_new * reset])
+            total += states[t] @ d_gates.T
+            back = back * keep + gates @ d_gates + slopes[t]
         self.learn("gates", total)
         read = words[::-1].ravel()
         order = np.argsort(read, kind="stable")
         first = np.flatnonzero(np.diff(read[order], prepend=-1))
-        self.learn("input", np.add.reduceat(np.concatenate(inputs)[order], first), read[order][first])
+        by_word = np.ascontiguousarray(np.concatenate(inputs, axis=1).T)[order]
+        self.learn("input", np.add.reduceat(by_word, first), read[order][first])
         return state
 
 
@@ -235,7 +241,7 @@ def train_task(vocabulary: Vocabulary, weights: dict, batches) -> tuple[dict, in
         steps = -(-len(words) // lanes)
         # Documents lie end to end in the lanes; ends fill up the last one.
         table = np.append(words, np.full(lanes * steps - len(words), end)).reshape(lanes, steps).T
-        state = np.zeros((lanes, STATE), np.float32)
+        state = np.zeros((STATE, lanes), np.float32)
         for at in range(0, steps, WINDOW):
             state = model.train_window(state, np.ascontiguousarray(table[at:at + WINDOW]), end)
         seen += len(words)
@@ -273,14 +279,14 @@ def score_words(model: Model, words: np.ndarray, bounds: np.ndarray) -> np.ndarr
     starts, sizes = bounds[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
     result = np.zeros(len(sizes))
-    state, waiting, size = np.zeros((len(sizes), STATE), np.float32), [], 0
+    state, waiting, size = np.zeros((STATE, len(sizes)), np.float32), [], 0
     for t, n in enumerate(active.tolist()):
         read = words[starts[:n] + t]
-        state = state[:n]
+        state = state[:, :n]
         waiting.append((state, read))
         size += n
         if size >= 1 << 14 or t == len(active) - 1:
-            logs, _ = model.predict(np.concatenate([s for s, _ in waiting]), np.concatenate([w for _, w in waiting]))
+            logs, _ = model.predict(np.concatenate([s for s, _ in waiting], axis=1), np.concatenate([w for _, w in waiting]))
             lane = np.concatenate([np.arange(len(w)) for _, w in waiting])
             result += np.bincount(lane, logs, len(result))
             waiting, size = [], 0

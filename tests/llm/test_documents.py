@@ -292,6 +292,18 @@ def test_underscores_separate_the_words_of_a_notice(spark):
     assert found[1][0] == found[2][0] == 1 and found[3] == (0, 0) and found[4][1] == 1
 
 
+def test_words_of_a_slice_need_memory_for_that_slice_only():
+    texts = pa.array(["some words é"] * 400_000)
+    tracemalloc.start()
+    try:
+        hashes, spelling, _ = language_model.document_words(texts[1000:1010])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(hashes) == 40 and spelling[:4].tolist() == [0, 0, 8, 0]
+    assert most < 2_000_000
+
+
 def test_likelihood_base_is_exact_and_held_out_text_gains(spark, docs, texts):
     rows = {r["doc_id"]: r for r in language_model.score_documents(docs).collect()}
     tokens = {k: [*words_of(t), None] for k, t in texts.items()}
