@@ -12,6 +12,8 @@ and split where the texts differ.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -160,14 +162,24 @@ def chain_matches(at: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
 
 def _reach(same: np.ndarray) -> int:
     """How far to extend over words that are the ``same`` or not."""
+    if same.all():
+        return len(same)
     score = np.cumsum(np.where(same, 1, -MISMATCH_COST))
-    return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
+    return int(score.argmax()) + 1 if score.max() > 0 else 0
 
 
 def equal_words(words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the equal words along a chain, extended at both ends, are in both texts."""
     a, b = int(at[0]), int(source_at[0])
     n = min(a, b)
+    last = int(at[-1])
+    if last - a == int(source_at[-1]) - b and (len(at) < 3 or (at - source_at == a - b).all()):
+        # All matches have one distance, so one comparison does for the whole chain.
+        size = min(len(words) - a, len(source) - b)
+        same = words[a - n:a + size] == source[b - n:b + size]
+        start, end = n - _reach(same[:n][::-1]), n + last - a
+        places = np.flatnonzero(same[start:end + _reach(same[end:])]) + (a - n + start)
+        return places, places + (b - a)
     left = _reach((words[a - n:a] == source[b - n:b])[::-1])
     runs = [(a - left, b - left, left)]
     for i, j, i2, j2 in zip(at.tolist(), source_at.tolist(), at[1:].tolist(), source_at[1:].tolist()):
@@ -189,10 +201,11 @@ def split_passages(places: np.ndarray, others: np.ndarray) -> list[slice]:
     """Parts of the equal words of a chain that are passages: an equal word counts 1, one that
     differs ``-MISMATCH_COST``, and a passage ends at its highest score once that has fallen
     by more than ``MAX_DROP``.  So at least three in four of its words are equal."""
-    lost = np.maximum(np.diff(places), np.diff(others)) - 1
-    ends = np.append(np.flatnonzero(lost), len(places) - 1) + 1
-    sizes, costs = np.diff(ends, prepend=0).tolist(), (MISMATCH_COST * np.append(lost, 0)[ends - 1]).tolist()
-    ends, parts, k = [0, *ends.tolist()], [], 0
+    lost = np.maximum(places[1:] - places[:-1], others[1:] - others[:-1]) - 1
+    gaps = np.flatnonzero(lost)
+    ends = [0, *(gaps + 1).tolist(), len(places)]
+    sizes, costs = [b - a for a, b in zip(ends, ends[1:])], [*(MISMATCH_COST * lost[gaps]).tolist(), 0]
+    parts, k = [], 0
     while k < len(sizes):
         score, best, last = 0, 0, k
         for m in range(k, len(sizes)):
@@ -213,12 +226,15 @@ def align_chain(words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at
     that only this text has."""
     places, others = equal_words(words, source, at, source_at)
     found = []
+    if len(places) < min_words:
+        return found
     for part in split_passages(places, others):
         p, q = places[part], others[part]
         if len(p) >= min_words:
-            cuts = np.split(p, np.flatnonzero(np.diff(p) > OWN_WORDS) + 1)
+            breaks = np.flatnonzero(p[1:] - p[:-1] > OWN_WORDS)
+            cuts = zip([int(p[0]), *p[breaks + 1].tolist()], [*p[breaks].tolist(), int(p[-1])])
             found.append((int(p[0]), int(p[-1]) + 1, int(q[0]), int(q[-1]) + 1, len(p),
-                          [{"first_word": int(c[0]), "end_word": int(c[-1]) + 1} for c in cuts]))
+                          [{"first_word": first, "end_word": last + 1} for first, last in cuts]))
     return found
 
 
@@ -278,6 +294,12 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, "<u2") if data else np.empty(0, np.uint16), bounds
 
 
+def _parts(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The values of each row, one after the other."""
+    bounds = bounds.tolist()
+    return (values[a:b] for a, b in zip(bounds, bounds[1:]))
+
+
 def may_hold_passage(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
     """Which chains can be a passage.  Where all matches have one distance, only words at that
     distance are ever compared, and at least ``min_words`` of them must be equal."""
@@ -309,12 +331,11 @@ def _aligned(min_words: int):
         for batch in batches:
             batch = batch.filter(pa.array(may_hold_passage(batch, min_words)))
             rows = []
-            lists = [batch[n] for n in ("ours", "theirs", "at", "source_at", "our_start", "their_start")]
+            lists = [_parts(*_codes(batch[n])) for n in ("ours", "theirs")]
+            lists += [_parts(batch[n].values.to_numpy(), batch[n].offsets.to_numpy()) for n in ("at", "source_at")]
+            lists += [batch[n].to_pylist() for n in ("our_start", "their_start")]
             for k, (ours, theirs, at, source_at, start, source_start) in enumerate(zip(*lists)):
-                start, source_start = start.as_py(), source_start.as_py()
-                for a, a2, b, b2, matched, cuts in align_chain(
-                        np.frombuffer(ours.as_buffer(), "<u2"), np.frombuffer(theirs.as_buffer(), "<u2"),
-                        at.values.to_numpy() - start, source_at.values.to_numpy() - source_start, min_words):
+                for a, a2, b, b2, matched, cuts in align_chain(ours, theirs, at - start, source_at - source_start, min_words):
                     rows.append((k, a + start, a2 + start, b + source_start, b2 + source_start, matched,
                                  [{name: word + start for name, word in cut.items()} for cut in cuts]))
             of, a, a2, b, b2, matched, cuts = zip(*rows) if rows else [()] * 7

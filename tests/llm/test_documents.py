@@ -292,6 +292,22 @@ def test_underscores_separate_the_words_of_a_notice(spark):
     assert found[1][0] == found[2][0] == 1 and found[3] == (0, 0) and found[4][1] == 1
 
 
+def test_a_chain_of_one_distance_is_compared_once():
+    class Counted(np.ndarray):
+        comparisons = 0
+
+        def __eq__(self, other):
+            Counted.comparisons += 1
+            return np.asarray(self) == np.asarray(other)
+    source = np.arange(300, dtype=np.uint16)
+    text = np.concatenate([np.full(7, 999, np.uint16), source])
+    text[[60, 61, 130]] = 999
+    source_at = np.arange(20, 200, 10)
+    places, others = passages.equal_words(text.view(Counted), source, source_at + 7, source_at)
+    assert others.tolist() == [k for k in range(300) if k not in (53, 54, 123)]
+    assert (places == others + 7).all() and Counted.comparisons == 1
+
+
 def test_words_of_a_slice_need_memory_for_that_slice_only():
     texts = pa.array(["some words é"] * 400_000)
     tracemalloc.start()
