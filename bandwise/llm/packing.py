@@ -34,6 +34,7 @@ GAP = 0.001
 PROPOSALS = 200
 _PIECES = ("doc_id long, start long, length int, ids_crc32 long, doc_tokens long, "
            "task int, number long")
+_SLOT = pa.schema({"length": pa.int32(), "low": pa.int64(), "high": pa.int64(), "first": pa.int64(), "offset": pa.int64()})
 
 
 def cut_documents(docs: DataFrame, definition: str, size: int = SIZE, end_id: int = 0) -> DataFrame:
@@ -200,8 +201,9 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SIZE, end_id: i
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     counts = stored(counts.withColumn("before", F.coalesce(F.sum("pieces").over(before), F.lit(0))), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
-    slots = spark.createDataFrame(plan_slots(histogram, size),
-                                  "length int, low long, high long, first long, offset long")
+    # As an Arrow table the plan needs no Python workers to become rows.
+    slots = spark.createDataFrame(pa.Table.from_pylist(
+        [dict(zip(_SLOT.names, slot)) for slot in plan_slots(histogram, size)], _SLOT))
     ranked = (pieces.join(counts.drop("pieces"), ["length", "task"])
               .withColumn("rank", F.col("number") + F.col("before")))
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= low AND rank < high").withColumn(

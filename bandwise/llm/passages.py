@@ -400,11 +400,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     ``n_chars`` corrected where there is such a column.  Text between two passages stays.
     Documents of which nothing is left go; all others stay."""
     spans = _passages(docs, min_words).groupBy("doc_key").agg(F.flatten(F.collect_list("cuts")).alias("spans"))
-    cut = F.arrow_udf(_cut_words, "string")
+    # Spark would cut every text twice, for the filter and for the result, if it took the function for repeatable.
+    cut = F.arrow_udf(_cut_words, "string").asNondeterministic()
+    repeats = F.when(F.col("spans").isNotNull(), F.col("document.text"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), document_key().alias("doc_key"))
     changed = rows.join(spans, "doc_key", "left").select(
         "document", "spans", F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(
-            cut(F.col("document.text"), F.col("spans"))).alias("rest"))
+            cut(repeats, F.col("spans"))).alias("rest"))
     column = {"text": F.col("rest"), "n_chars": F.char_length("rest")}
     return changed.where(F.col("spans").isNull() | F.col("rest").rlike(r"[^\x20\x09-\x0D]")).select(*(
         (F.when(F.col("spans").isNull(), F.col("document")[c]).otherwise(column[c].cast(docs.schema[c].dataType))

@@ -108,6 +108,11 @@ def test_repeated_passages_are_found_and_cut(docs, texts):
     assert cut[4] == texts[4] and 14 not in cut and 6 in cut
 
 
+def test_passages_are_cut_once_per_text(docs):
+    plan = passages.remove_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_text_between_shared_passages_stays(spark):
     header, footer, short = (sentence_words(k, n) for k, n in ((20, 60), (21, 60), (22, 7)))
     bodies = {k: sentence_words(22 + k, 100) for k in (1, 2)}
@@ -236,6 +241,11 @@ def test_packing_holds_every_id_once(docs, texts, tokenizer):
         assert end <= packing.SIZE
 
 
+def test_packing_plan_needs_no_python_workers(docs):
+    plan = packing.pack_documents(docs, bpe.tokenizer_json())._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_patterns_leave_little_padding():
     draw = np.random.default_rng(5)
     histogram = dict(Counter(draw.integers(1, 1024, 3000).tolist()))
