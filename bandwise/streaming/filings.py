@@ -43,6 +43,8 @@ from bandwise.sources.tables import read_table, table_path
 
 # Batches after which a stream merges its table into one folder.
 COMPACT_EVERY = 50
+# Bytes of the feed for each partition of a stream's state.
+STATE_SHARE = 16 << 20
 INTAKE_KEY = ["filed_date", "channel", "filing_id", "company_id"]
 _THRESHOLDS = ("yellow_bp", "green_bp", "high_green_bp")
 # The state grows with every filing ever seen.  RocksDB keeps it on the executors' disks; Spark's
@@ -53,6 +55,7 @@ STATE_SETTINGS = {
     f"{_STATE}rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def filing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,6 +70,17 @@ def filing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def state_partitions(spark: SparkSession, path: str) -> int:
+    """Partitions for the state of a stream over the filings at ``path``: as many as keep the
+    share of each, and so its task, the same however large the feed is, and no fewer than the
+    session's.  A stream keeps the number of its first run; one that starts on a small feed and
+    is to grow large should be given more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = sum(files.getContentSummary(f.getPath()).getLength() for f in files.globStatus(path) or [])
+    return max(int(spark.conf.get(_PARTITIONS)), -(-size // STATE_SHARE))
+
+
 def current_filing_updates(stream: DataFrame) -> DataFrame:
     """Per company-month, the current valid filing and the number of distinct
     valid filings so far; emitted in update mode as keys change."""
@@ -202,22 +216,30 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def _start(writer, spark: SparkSession):
-    """Starts a stream with its state on disk.  Settings that the session has made itself
-    hold; the others are only there while the stream takes its copy of them."""
-    missing = [k for k in STATE_SETTINGS if spark.conf.get(k, None) is None]
-    for k in missing:
-        spark.conf.set(k, STATE_SETTINGS[k])
+def _start(writer, spark: SparkSession, partitions: int | None):
+    """Starts a stream with its state on disk, in ``partitions`` parts or as many as the session
+    shuffles to.  Settings for the store that the session has made itself hold; what is set here
+    is only there while the stream takes its copy."""
+    settings = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    if partitions:
+        settings[_PARTITIONS] = str(partitions)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        for k in missing:
-            spark.conf.unset(k)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_current_filings(stream: DataFrame, out: StreamTables, available_now: bool = True,
-                          processing_time: str | None = None):
-    """Starts the current-filings query and the quarantine query; returns both."""
+                          processing_time: str | None = None, partitions: int | None = None):
+    """Starts the current-filings query, its state in ``partitions`` parts, and the quarantine
+    query; returns both."""
     shared_dir(stream.sparkSession)
     updates = _trigger(current_filing_updates(stream).writeStream.outputMode("update")
                        .foreachBatch(_batches_to(out.current, KEY))
@@ -227,18 +249,19 @@ def start_current_filings(stream: DataFrame, out: StreamTables, available_now: b
     quarantine = _trigger(rejected.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", out.checkpoint("quarantine")),
                           available_now, processing_time)
-    return [_start(updates, stream.sparkSession), quarantine.start(out.quarantine)]
+    return [_start(updates, stream.sparkSession, partitions), quarantine.start(out.quarantine)]
 
 
 def start_downgrade_alerts(stream: DataFrame, companies: DataFrame, sectors: DataFrame, out: StreamTables,
-                           available_now: bool = True, processing_time: str | None = None):
+                           available_now: bool = True, processing_time: str | None = None,
+                           partitions: int | None = None):
     """Starts the alert query, which keeps its own current filings under ``out``; returns it."""
     shared_dir(stream.sparkSession)
     alerts = _trigger(current_filing_updates(stream).writeStream.outputMode("update")
                       .foreachBatch(_alerts_to(out, companies, sectors))
                       .option("checkpointLocation", out.checkpoint("alerts")),
                       available_now, processing_time)
-    return _start(alerts, stream.sparkSession)
+    return _start(alerts, stream.sparkSession, partitions)
 
 
 def active_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -247,14 +270,14 @@ def active_alerts(spark: SparkSession, out: StreamTables) -> DataFrame:
 
 
 def start_filing_intake(stream: DataFrame, out: StreamTables, available_now: bool = True,
-                        processing_time: str | None = None):
+                        processing_time: str | None = None, partitions: int | None = None):
     """Starts the daily intake query; returns it."""
     shared_dir(stream.sparkSession)
     intake = _trigger(intake_updates(stream).writeStream.outputMode("update")
                       .foreachBatch(_batches_to(out.intake, INTAKE_KEY))
                       .option("checkpointLocation", out.checkpoint("intake")),
                       available_now, processing_time)
-    return _start(intake, stream.sparkSession)
+    return _start(intake, stream.sparkSession, partitions)
 
 
 def await_all(queries) -> None:
@@ -305,8 +328,8 @@ def filing_intake(spark: SparkSession, out: StreamTables) -> DataFrame:
 
 
 def run_stream_filings_upsert(spark: SparkSession, path: str) -> DataFrame:
-    out = StreamTables(fresh_dir(spark, "stream"))
-    await_all(start_current_filings(filing_stream(spark, table_path(path, "filings")), out))
+    out, feed = StreamTables(fresh_dir(spark, "stream")), table_path(path, "filings")
+    await_all(start_current_filings(filing_stream(spark, feed), out, partitions=state_partitions(spark, feed)))
     return current_filings(spark, out)
 
 
@@ -320,15 +343,16 @@ def run_stream_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stream_downgrade_alerts(spark: SparkSession, path: str) -> DataFrame:
-    out = StreamTables(fresh_dir(spark, "stream"))
-    start_downgrade_alerts(filing_stream(spark, table_path(path, "filings")), read_table(spark, path, "companies"),
-                           read_table(spark, path, "sectors"), out).awaitTermination()
+    out, feed = StreamTables(fresh_dir(spark, "stream")), table_path(path, "filings")
+    start_downgrade_alerts(filing_stream(spark, feed), read_table(spark, path, "companies"),
+                           read_table(spark, path, "sectors"), out,
+                           partitions=state_partitions(spark, feed)).awaitTermination()
     return active_alerts(spark, out)
 
 
 def run_stream_filing_intake(spark: SparkSession, path: str) -> DataFrame:
-    out = StreamTables(fresh_dir(spark, "stream"))
-    start_filing_intake(filing_stream(spark, table_path(path, "filings")), out).awaitTermination()
+    out, feed = StreamTables(fresh_dir(spark, "stream")), table_path(path, "filings")
+    start_filing_intake(filing_stream(spark, feed), out, partitions=state_partitions(spark, feed)).awaitTermination()
     return filing_intake(spark, out)
 
 

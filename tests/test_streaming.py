@@ -214,3 +214,15 @@ def test_intake_counts_distinct_values_of_one_column(spark, tmp_path):
     assert tuple(intake.first())[2:] == (3, 1, 2, 1)
     # For two columns Spark copies every row.
     assert "Expand" not in intake._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__.removeprefix("run_") for c in CASES])
+def test_state_is_split_by_the_size_of_the_feed(spark, odd, monkeypatch, run, sql):
+    size, started, start = os.path.getsize(f"{odd}/headcount_filings.parquet"), [], fs._start
+    monkeypatch.setattr(fs, "STATE_SHARE", size // 11 + 1)
+    monkeypatch.setattr(fs, "_start", lambda *args: started.append(start(*args)) or started[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) < 11
+    assert_matches(run(spark, odd), odd, sql)
+    assert {s["numShufflePartitions"] for q in started for s in q.lastProgress["stateOperators"]} == {11}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
