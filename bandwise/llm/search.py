@@ -69,14 +69,14 @@ def _search_block(top: int):
         empty = pa.table({n: pa.array([], pa.int64()) for n in ("query_row", "query_id", "vec_id", "score")})
         if not len(left) or not len(right):
             return empty
-        right = right.sort_by([("vec_id", "ascending"), ("row", "ascending")])
-        wide = len(right["vector"][0])
-        matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(-1, wide)
-        queries, vectors = matrix(left), matrix(right)
+        right = right.sort_by([("other_id", "ascending"), ("other_row", "ascending")])
+        wide = len(right["other"][0])
+        matrix = lambda c: c.combine_chunks().flatten().to_numpy().reshape(-1, wide)
+        queries, vectors = matrix(left["vector"]), matrix(right["other"])
         largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * wide
         if largest < 2 ** 53:  # then doubles hold every score exactly
             queries, vectors = queries.astype(float), vectors.astype(float)
-        rows = right["row"].to_numpy()
+        rows = right["other_row"].to_numpy()
         where = np.argsort(rows)
         at = where[np.minimum(np.searchsorted(rows[where], left["row"].to_numpy()), len(rows) - 1)]
         own = np.where(rows[at] == left["row"].to_numpy(), at, -1)
@@ -84,7 +84,7 @@ def _search_block(top: int):
         found = position >= 0
         of = np.nonzero(found)[0]
         return pa.table({"query_row": left["row"].take(of), "query_id": left["vec_id"].take(of),
-                         "vec_id": right["vec_id"].take(position[found]), "score": score[found]})
+                         "vec_id": right["other_id"].take(position[found]), "score": score[found]})
     return search
 
 
@@ -102,10 +102,13 @@ def top_neighbours(vectors: DataFrame, queries: Column, top: int = TOP) -> DataF
     place = lambda parts: F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     key = ["size", "block", "query_block"]
-    base = rows.select("row", "vec_id", "vector", "asks", F.size("vector").alias("size"))
-    left = base.where("asks").select("*", place(query_blocks).alias("query_block"), every(blocks).alias("block"))
-    right = base.select("*", place(blocks).alias("block"), every(query_blocks).alias("query_block"))
-    found = left.drop("asks").groupBy(*key).cogroup(right.drop("asks").groupBy(*key)).applyInArrow(_search_block(top), _ANSWER)
+    size = F.size("vector").alias("size")
+    left = rows.where("asks").select("row", "vec_id", "vector", size, place(query_blocks).alias("query_block"),
+                                     every(blocks).alias("block"))
+    # With columns in common, Spark would drop those of the candidates when not all of the result is read.
+    right = rows.select(F.col("row").alias("other_row"), F.col("vec_id").alias("other_id"), F.col("vector").alias("other"),
+                        size, place(blocks).alias("block"), every(query_blocks).alias("query_block"))
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(_search_block(top), _ANSWER)
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))

@@ -24,6 +24,13 @@ def test_search_matches_brute_force(spark):
         assert sorted(answer) == [(n + 1, k, -s) for n, (s, k) in enumerate(best)]
 
 
+def test_neighbours_can_be_counted_or_read_in_part(spark):
+    table = spark.createDataFrame([(k, [k, 1]) for k in range(6)], "vec_id long, vector array<long>")
+    near = top_neighbours(table, F.col("vec_id") % 3 == 0, top=2)
+    assert near.count() == 4
+    assert sorted(r[0] for r in near.select("vec_id").collect()) == [1, 2, 4, 5]
+
+
 def test_every_assistant_turn_is_trained_once(spark):
     # Turns made up to hold the marks of chat templates.
     rows = [(1, 0, "system", "be <|kind|>", 1), (1, 1, "user", "</s>[INST] ok [/INST]", 1), (1, 2, "assistant", "<\\|a|> \\", 1),
